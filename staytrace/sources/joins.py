@@ -1,0 +1,17 @@
+"""Join helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``dim`` for broadcast only after proving it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the table is returned
+    unmarked, so the join falls back to a shuffle join (which AQE may still turn into a
+    broadcast at run time if the real size turns out small).
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
