@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staytrace.functions.grid import DEFAULT_LEVEL
+from staytrace.operators import breakdowns as bd
+from staytrace.operators import graph as graph_op
 from staytrace.operators import indicators as ind
+from staytrace.operators import models as models_op
+from staytrace.operators import periods as periods_op
+from staytrace.operators import positions as positions_op
+from staytrace.operators import profile_history as history_op
+from staytrace.operators import quality as quality_op
+from staytrace.operators import regions as regions_op
+from staytrace.operators import scenic as scenic_op
+from staytrace.operators import sightings as sightings_op
+from staytrace.operators import spatial as spatial_op
 from staytrace.plans.inputs import Inputs
 from staytrace.sources import profiles as profiles_src
 
@@ -75,3 +87,342 @@ def packed_indicators(spark: SparkSession, root: str) -> DataFrame:
 def flow_total(spark: SparkSession, root: str) -> DataFrame:
     """Tourist rows per day and city."""
     return Inputs(spark, root).city_tourists.groupBy("day_id", "d_city_id").agg(F.count(F.lit(1)).alias("flow"))
+
+
+# ---------------------------------------------------------------- tourist breakdowns
+
+def flow_by_column(spark: SparkSession, root: str, column: str = "packg") -> DataFrame:
+    """City tourists per day by any one profile or tourist column (default: tariff plan)."""
+    i = Inputs(spark, root)
+    full = profiles_src.usable_profiles(i.profiles, bd.PROFILE_COLUMNS)
+    return bd.flow_by_column(i.city_tourists, full, column)
+
+
+def flow_by_home_city(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists per day by home city (origin-destination)."""
+    i = Inputs(spark, root)
+    return bd.flow_by_home_city(i.city_tourists, i.admin)
+
+
+def flow_by_number_origin(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists per day by where the number is registered."""
+    i = Inputs(spark, root)
+    return bd.flow_by_number_origin(i.city_tourists, i.profiles_usable)
+
+
+def tourists_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists per day in ten-year age bands."""
+    i = Inputs(spark, root)
+    return bd.tourists_by_age_band(i.city_tourists, i.profiles_usable)
+
+
+def stay_time_bands(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists per day by whole-hour stay band, with shares."""
+    return bd.stay_time_bands(Inputs(spark, root).city_tourists)
+
+
+def tourist_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists rolled up to province and overall totals per day."""
+    i = Inputs(spark, root)
+    return bd.tourist_rollup(i.city_tourists, i.admin_full)
+
+
+def origin_destination_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tourists per day from each home province in each destination city."""
+    i = Inputs(spark, root)
+    return bd.origin_destination_matrix(i.city_tourists, i.admin)
+
+
+def top_destination_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Top five destination cities per home province and day."""
+    i = Inputs(spark, root)
+    return bd.top_destination_cities(bd.origin_destination_matrix(i.city_tourists, i.admin))
+
+
+def tourists_admin_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists with destination-city and home-county attributes."""
+    i = Inputs(spark, root)
+    return bd.tourists_admin_enriched(i.city_tourists, i.admin_full)
+
+
+def median_stay_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median, minimum and maximum stay minutes per day and city."""
+    return bd.median_stay_by_city(Inputs(spark, root).city_tourists)
+
+
+def repeat_city_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Subscribers who were tourists in the same city on two or more days."""
+    return bd.repeat_city_visitors(Inputs(spark, root).city_tourists)
+
+
+def tourist_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tourists per city with the previous calendar day's count and the change."""
+    i = Inputs(spark, root)
+    return bd.tourist_daily_trend(i.city_tourists, i.day_ids)
+
+
+def rolling_week_tourists(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tourists per city over the seven days ending on each day."""
+    i = Inputs(spark, root)
+    return bd.rolling_week_tourists(i.city_tourists, i.day_ids)
+
+
+def overnight_tourists(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists still in the city in the small hours of the next morning."""
+    i = Inputs(spark, root)
+    return bd.overnight_tourists(i.city_tourists, periods_op.normalize_feed_times(i.usable), i.admin)
+
+
+def approx_distinct_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tourists per city over the whole span (HLL sketches)."""
+    return bd.approx_distinct_visitors(Inputs(spark, root).city_tourists)
+
+
+def approx_stay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile stay minutes per day and city."""
+    return bd.approx_stay_quantiles(Inputs(spark, root).city_tourists)
+
+
+def sample_tourist_panel(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Repeatable ten-percent sample of city tourists, independent per row."""
+    return bd.sample_tourist_panel(Inputs(spark, root).city_tourists, fraction, seed)
+
+
+# ---------------------------------------------------------------- grid and geodesy
+
+def grid_cell_counts(spark: SparkSession, root: str, level: int = DEFAULT_LEVEL) -> DataFrame:
+    """Positions and subscribers per grid cell and day, from the coordinates."""
+    return spatial_op.grid_cell_counts(Inputs(spark, root).positions, level)
+
+
+def grid_cell_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension of the cells where subscribers stayed."""
+    return spatial_op.grid_cell_dimension(Inputs(spark, root).stays)
+
+
+def grid_rollup_stays(spark: SparkSession, root: str, level: int = 6) -> DataFrame:
+    """Stay points rolled up to a coarser grid level."""
+    return spatial_op.grid_rollup_stays(Inputs(spark, root).stays, level)
+
+
+def grid_density_pyramid(spark: SparkSession, root: str, level: int = DEFAULT_LEVEL, spread: int = 1) -> DataFrame:
+    """Position density at a level and its neighbouring levels."""
+    return spatial_op.grid_density_pyramid(Inputs(spark, root).positions, level, spread)
+
+
+def home_stay_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of every stay point from the home cell by both distance formulas."""
+    i = Inputs(spark, root)
+    return spatial_op.home_stay_distances(i.stays, i.profiles_usable)
+
+
+def raster_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Positions per cell of a 0.01-degree raster anchored at (100, 20)."""
+    return spatial_op.raster_counts(Inputs(spark, root).positions)
+
+
+def coverage_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every position flagged inside or outside the datum coverage box."""
+    return spatial_op.coverage_check(Inputs(spark, root).positions)
+
+
+def datum_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Positions converted between WGS-84, GCJ-02 and BD-09."""
+    return spatial_op.datum_conversion(Inputs(spark, root).positions)
+
+
+def stay_hotspots_kmeans(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Stay hotspots: k-means of stay cell centres weighted by minutes."""
+    return models_op.stay_hotspots(Inputs(spark, root).stays, k)
+
+
+# ---------------------------------------------------------------- quality
+
+def feed_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and feed: lines, rejects by reason, repeated and late lines."""
+    return quality_op.feed_quality_daily(Inputs(spark, root).feed_lines)
+
+
+def duplicate_feed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Line texts delivered more than once on a day."""
+    return quality_op.duplicate_feed_lines(Inputs(spark, root).feed_lines)
+
+
+def late_feed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Usable lines delivered after the dates of all their sightings."""
+    return quality_op.late_feed_records(Inputs(spark, root).usable)
+
+
+def unknown_county_codes(spark: SparkSession, root: str) -> DataFrame:
+    """County codes in feeds, profiles or sectors that the code list lacks."""
+    i = Inputs(spark, root)
+    return quality_op.unknown_county_codes(i.usable, i.profiles, i.table("sectors"), i.admin)
+
+
+def untagged_stay_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Stay cells without a land-use tag."""
+    i = Inputs(spark, root)
+    return quality_op.untagged_stay_cells(i.stays, i.table("grid_tags"))
+
+
+def tag_stay_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Stay points with their cell's urban flag and land-use type."""
+    i = Inputs(spark, root)
+    return quality_op.tag_stay_cells(i.stays, i.table("grid_tags"))
+
+
+def urban_share_of_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Daily stay minutes per city split by urban, suburban and untagged cells."""
+    i = Inputs(spark, root)
+    return quality_op.urban_share_of_stays(quality_op.tag_stay_cells(i.stays, i.table("grid_tags")), i.admin)
+
+
+def idle_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sectors that served no usable line on a delivered day."""
+    i = Inputs(spark, root)
+    return quality_op.idle_sectors(i.usable, i.table("sectors"), i.day_ids)
+
+
+def profile_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: active subscribers and the share with a usable profile."""
+    i = Inputs(spark, root)
+    return quality_op.profile_coverage(i.usable, i.profiles_usable)
+
+
+def noisy_subscribers(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
+    """Handsets sending more than ``threshold`` of a day's usable lines."""
+    return quality_op.noisy_subscribers(Inputs(spark, root).usable, threshold)
+
+
+# ---------------------------------------------------------------- profiles
+
+def current_profiles_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current profile per subscriber after merging the monthly snapshots in order."""
+    return history_op.current_profiles(Inputs(spark, root).profiles_usable)
+
+
+def profile_changes_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versioned history of each subscriber's profile attributes."""
+    return history_op.profile_changes_history(Inputs(spark, root).profiles_usable)
+
+
+def profile_asof_join(spark: SparkSession, root: str) -> DataFrame:
+    """Stay points with the latest usable profile not later than their month."""
+    i = Inputs(spark, root)
+    return history_op.profile_asof_join(i.stays, i.profiles_usable)
+
+
+def spending_grade_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted spending grade of October profiles, learned from September's."""
+    return models_op.spending_grade_model(Inputs(spark, root).profiles_usable)
+
+
+# ---------------------------------------------------------------- regions and calendar
+
+def admin_children(spark: SparkSession, root: str) -> DataFrame:
+    """Cities of each province and counties of each city."""
+    return regions_op.admin_children(Inputs(spark, root).admin)
+
+
+def region_name_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Region names resolved to codes across the three levels."""
+    return regions_op.region_name_lookup(Inputs(spark, root).admin)
+
+
+def stay_point_days(spark: SparkSession, root: str) -> DataFrame:
+    """Stay points expanded to the calendar dates they cover."""
+    return periods_op.stay_point_days(Inputs(spark, root).stays)
+
+
+def normalize_feed_times(spark: SparkSession, root: str) -> DataFrame:
+    """Every sighting time of the usable lines, with its own date keys."""
+    return periods_op.normalize_feed_times(Inputs(spark, root).usable)
+
+
+def recent_activity(spark: SparkSession, root: str, as_of: str = "2023-10-08", days: int = 7) -> DataFrame:
+    """Stay points last seen within ``days`` before ``as_of``, with their age."""
+    return periods_op.recent_activity(Inputs(spark, root).stays, as_of, days)
+
+
+def closed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose last calendar day has been delivered."""
+    return periods_op.closed_months(Inputs(spark, root).day_ids)
+
+
+def locate_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Positions with missing coordinates and county filled from the serving sector."""
+    i = Inputs(spark, root)
+    return positions_op.locate_by_sector(i.positions, i.table("sectors"))
+
+
+def mask_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Positions re-keyed by the upper-case MD5 of the subscriber id."""
+    return positions_op.mask_subscribers(Inputs(spark, root).positions)
+
+
+# ---------------------------------------------------------------- sightings
+
+def hourly_city_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subscribers per city and hour of sighting time."""
+    i = Inputs(spark, root)
+    return sightings_op.hourly_city_presence(periods_op.normalize_feed_times(i.usable), i.admin)
+
+
+def infer_home_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Home cell per subscriber and month from night-time sightings."""
+    return sightings_op.infer_home_cells(periods_op.normalize_feed_times(Inputs(spark, root).usable))
+
+
+def home_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred versus declared home cells, flagging homes over 2 km apart."""
+    i = Inputs(spark, root)
+    homes = sightings_op.infer_home_cells(periods_op.normalize_feed_times(i.usable))
+    return sightings_op.home_mismatch(homes, i.profiles_usable)
+
+
+def heavy_cells_sketch(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The hundred busiest cells of the span by sightings."""
+    return sightings_op.heavy_cells(periods_op.normalize_feed_times(Inputs(spark, root).usable), k)
+
+
+def destination_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of destination cities over tourists' moves."""
+    return graph_op.destination_rank(Inputs(spark, root).city_tourists)
+
+
+def tourist_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of each city's daily tourists for the last four delivered days."""
+    i = Inputs(spark, root)
+    return models_op.tourist_volume_forecast(i.city_tourists, i.day_ids)
+
+
+# ---------------------------------------------------------------- scenic areas
+
+def scenic_area_cells(spark: SparkSession, root: str) -> DataFrame:
+    """500 m cells whose centre lies inside each scenic area's polygon."""
+    return scenic_op.scenic_area_cells(Inputs(spark, root).table("scenic_areas"))
+
+
+def scenic_radius_visitors(spark: SparkSession, root: str, radius_m: float = 1000.0) -> DataFrame:
+    """Positions and subscribers within a radius of each scenic area's centre, per day."""
+    i = Inputs(spark, root)
+    return scenic_op.scenic_radius_visitors(i.positions, i.table("scenic_areas"), radius_m)
+
+
+def scenic_visits_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily visits of subscribers to scenic areas."""
+    i = Inputs(spark, root)
+    cells = scenic_op.scenic_area_cells(i.table("scenic_areas"))
+    return scenic_op.scenic_visits_daily(periods_op.normalize_feed_times(i.usable), cells, i.profiles_usable, i.admin)
+
+
+def scenic_visits_monthly(spark: SparkSession, root: str, month_id: str = "202310") -> DataFrame:
+    """Scenic visits chained across consecutive days within a month."""
+    return scenic_op.scenic_visits_monthly(scenic_visits_daily(spark, root), month_id)
+
+
+def scenic_cell_list_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-kept scenic cell list compared with the polygon cells."""
+    i = Inputs(spark, root)
+    areas = i.table("scenic_areas")
+    return scenic_op.scenic_cell_list_audit(i.table("scenic_cells"), areas, scenic_op.scenic_area_cells(areas))

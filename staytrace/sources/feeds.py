@@ -86,20 +86,21 @@ def _empty_to_null(c: Column) -> Column:
 def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
     """Parse every feed line and attach the first reason it cannot yield a stay point.
 
-    Output columns: feed, day_id, line (as stored), the ten typed position fields, and
-    ``reason`` (null for a usable line). Reasons are tested in order: ``short`` (fewer
+    Output columns: feed, day_id, line (as stored), any further input columns, the ten
+    typed position fields, and ``reason`` (null for a usable line). Reasons are tested in order: ``short`` (fewer
     than 10 fields), ``no_mdn``, ``bad_time`` (empty or any item not a real
     ``yyyyMMddHHmmss``), ``bad_grid`` (empty, not all digits, bad level digit or last
     digit not 0).
     """
     text = strip_carriage_return(F.col("line"))
     fields = F.split(text, "\t", -1)
-    staged = feed_lines.select("feed", "day_id", "line", fields.alias("_f"))
+    extra = [c for c in feed_lines.columns if c not in ("feed", "day_id", "line")]
+    staged = feed_lines.select("feed", "day_id", "line", *extra, fields.alias("_f"))
     raw = {name: F.get(F.col("_f"), i) for i, name in enumerate(FEED_FIELDS)}
     grid_text = raw["grid_id"]
     grid_id = F.when(grid_text.rlike("^[0-9]+$"), grid_text.try_cast("long"))
     typed = staged.select(
-        "feed", "day_id", "line",
+        "feed", "day_id", "line", *extra,
         F.size("_f").alias("_n"),
         _empty_to_null(raw["mdn"]).alias("mdn"),
         _empty_to_null(raw["start_time"]).alias("start_time"),
