@@ -56,7 +56,8 @@ def equirect_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column,
 
 def in_coverage(lon: Column, lat: Column) -> Column:
     """True inside the inclusive coverage box, false outside, null if either is null."""
-    return lon.between(COVERAGE_MIN_LON, COVERAGE_MAX_LON) & lat.between(COVERAGE_MIN_LAT, COVERAGE_MAX_LAT)
+    inside = lon.between(COVERAGE_MIN_LON, COVERAGE_MAX_LON) & lat.between(COVERAGE_MIN_LAT, COVERAGE_MAX_LAT)
+    return F.when(lon.isNull() | lat.isNull(), F.lit(None).cast("boolean")).otherwise(inside)
 
 
 def round6(c: Column) -> Column:

@@ -233,3 +233,79 @@ def sample_tourist_panel(tourists: DataFrame, fraction: float = 0.1, seed: int =
     h = F.xxhash64(F.lit(seed), "day_id", "mdn", F.coalesce(F.col("d_city_id"), F.lit("\u0000null")))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return tourists.where(u < fraction).select(*TOURIST_COLUMNS)
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.oracle_sql import base_ctes, with_ctes
+    join_prof = "JOIN usable_profiles p ON p.mdn = t.mdn AND p.month_id = substr(t.day_id, 1, 6)"
+    out = {}
+    out["flow_by_column"] = with_ctes(*base_ctes(profiles=True, city_tourists=True), body=f"""
+SELECT t.day_id, t.d_city_id, p.packg AS label, count(*) AS flow FROM city_tourists t {join_prof} GROUP BY ALL""")
+    out["flow_by_home_city"] = with_ctes(*base_ctes(admin=True, city_tourists=True), body="""
+SELECT t.day_id, t.d_city_id, a.city_id AS home_city_id, count(*) AS flow
+FROM city_tourists t LEFT JOIN admin a ON a.county_id = t.source_county_id GROUP BY ALL""")
+    out["flow_by_number_origin"] = with_ctes(*base_ctes(profiles=True, city_tourists=True), body=f"""
+SELECT t.day_id, t.d_city_id, p.number_attr, count(*) AS flow FROM city_tourists t {join_prof} GROUP BY ALL""")
+    out["tourists_by_age_band"] = with_ctes(*base_ctes(profiles=True, city_tourists=True), body=f"""
+SELECT t.day_id, t.d_city_id,
+       CASE WHEN p.age IS NULL THEN NULL WHEN p.age < 0 OR p.age > 99 THEN 'invalid'
+            ELSE CAST((p.age // 10) * 10 AS VARCHAR) || '-' || CAST((p.age // 10) * 10 + 9 AS VARCHAR) END AS age_band,
+       count(*) AS flow
+FROM city_tourists t {join_prof} GROUP BY ALL""")
+    out["stay_time_bands"] = with_ctes(*base_ctes(city_tourists=True), body="""
+SELECT day_id, d_city_id, stay_hours, tourists,
+       tourists / sum(tourists) OVER (PARTITION BY day_id, d_city_id) AS share
+FROM (SELECT day_id, d_city_id, CAST(least(floor(d_stay_time / 60), 24) AS INTEGER) AS stay_hours,
+             count(*) AS tourists FROM city_tourists GROUP BY ALL)""")
+    out["tourist_rollup"] = with_ctes(*base_ctes(city_attr=True, city_tourists=True), body="""
+SELECT day_id, CASE grouping(prov_id, d_city_id) WHEN 0 THEN 'city' WHEN 1 THEN 'province' ELSE 'all' END AS grouping,
+       prov_id, d_city_id, count(*) AS tourist_rows, count(DISTINCT mdn) AS subscribers
+FROM (SELECT t.day_id, t.mdn, t.d_city_id, c.prov_id FROM city_tourists t LEFT JOIN city_attr c ON c.city_id = t.d_city_id)
+GROUP BY GROUPING SETS ((day_id, prov_id, d_city_id), (day_id, prov_id), (day_id))""")
+    out["origin_destination_matrix"] = with_ctes(*base_ctes(admin=True, city_tourists=True), body="""
+SELECT t.day_id, a.prov_id AS home_prov_id, t.d_city_id, count(DISTINCT t.mdn) AS subscribers, count(*) AS tourist_rows
+FROM city_tourists t LEFT JOIN admin a ON a.county_id = t.source_county_id GROUP BY ALL""")
+    out["top_destination_cities"] = with_ctes(*base_ctes(admin=True, city_tourists=True), body="""
+SELECT day_id, home_prov_id, CAST(rnk AS INTEGER) AS rank, d_city_id, subscribers FROM (
+  SELECT *, row_number() OVER (PARTITION BY day_id, home_prov_id ORDER BY subscribers DESC, d_city_id) AS rnk FROM (
+    SELECT t.day_id, a.prov_id AS home_prov_id, t.d_city_id, count(DISTINCT t.mdn) AS subscribers
+    FROM city_tourists t LEFT JOIN admin a ON a.county_id = t.source_county_id
+    WHERE a.prov_id IS NOT NULL AND t.d_city_id IS NOT NULL GROUP BY ALL))
+WHERE rnk <= 5""")
+    out["tourists_admin_enriched"] = with_ctes(*base_ctes(city_attr=True, city_tourists=True), body="""
+SELECT t.day_id, t.mdn, t.d_city_id, t.source_county_id, c.prov_id, c.city_level, c.economic_belt, c.city_feature1,
+       h.county_type AS home_county_type
+FROM city_tourists t LEFT JOIN city_attr c ON c.city_id = t.d_city_id
+LEFT JOIN admin h ON h.county_id = t.source_county_id""")
+    out["median_stay_by_city"] = with_ctes(*base_ctes(city_tourists=True), body="""
+SELECT day_id, d_city_id, count(*) AS tourists, median(d_stay_time) AS median_stay, min(d_stay_time) AS min_stay,
+       max(d_stay_time) AS max_stay
+FROM city_tourists WHERE d_city_id IS NOT NULL GROUP BY ALL""")
+    out["repeat_city_visitors"] = with_ctes(*base_ctes(city_tourists=True), body="""
+SELECT mdn, d_city_id, CAST(count(DISTINCT day_id) AS INTEGER) AS days, min(day_id) AS first_day_id,
+       max(day_id) AS last_day_id
+FROM city_tourists WHERE d_city_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT day_id) >= 2""")
+    out["tourist_daily_trend"] = with_ctes(*base_ctes(city_tourists=True), body="""
+, days AS (SELECT DISTINCT day_id, CAST(strptime(day_id, '%Y%m%d') AS DATE) AS d FROM feed_lines),
+cities AS (SELECT DISTINCT d_city_id FROM city_tourists WHERE d_city_id IS NOT NULL),
+counts AS (SELECT d_city_id, day_id, count(*) AS n FROM city_tourists WHERE d_city_id IS NOT NULL GROUP BY ALL),
+filled AS (
+  SELECT c.d_city_id, dd.day_id, dd.d, coalesce(n.n, 0) AS tourists
+  FROM cities c CROSS JOIN days dd LEFT JOIN counts n ON n.d_city_id = c.d_city_id AND n.day_id = dd.day_id)
+SELECT f.d_city_id, f.day_id, CAST(f.tourists AS BIGINT) AS tourists,
+       CAST(CASE WHEN f.d = (SELECT min(d) FROM days) THEN NULL ELSE coalesce(p.n, 0) END AS BIGINT) AS prev_tourists,
+       CAST(f.tourists - CASE WHEN f.d = (SELECT min(d) FROM days) THEN NULL ELSE coalesce(p.n, 0) END AS BIGINT) AS change
+FROM filled f LEFT JOIN counts p
+  ON p.d_city_id = f.d_city_id AND p.day_id = strftime(f.d - INTERVAL 1 DAY, '%Y%m%d')""")
+    out["rolling_week_tourists"] = with_ctes(*base_ctes(city_tourists=True), body="""
+, ends AS (SELECT DISTINCT day_id, CAST(strptime(day_id, '%Y%m%d') AS DATE) AS d FROM feed_lines)
+SELECT t.d_city_id, e.day_id, count(DISTINCT t.mdn) AS visitors, count(*) AS tourist_rows
+FROM ends e JOIN city_tourists t
+  ON CAST(strptime(t.day_id, '%Y%m%d') AS DATE) BETWEEN e.d - INTERVAL 6 DAY AND e.d
+WHERE t.d_city_id IS NOT NULL GROUP BY ALL""")
+    return out
+
+
+ORACLE_SQL = _sql()

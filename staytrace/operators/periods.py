@@ -55,3 +55,30 @@ def expand_days(intervals: DataFrame, start_col: str = "start_date", end_col: st
     s, e = F.col(start_col), F.col(end_col)
     dates = F.when(e >= s, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
     return intervals.withColumn("date", F.explode(dates))
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.oracle_sql import base_ctes, with_ctes
+    out = {}
+    out["normalize_feed_times"] = with_ctes(*base_ctes(sightings=True), body="""
+SELECT feed, day_id, mdn, grid_id, county_id, seen_at, strftime(seen_at, '%Y-%m-%d') AS seen_date,
+       strftime(seen_at, '%Y%m%d') AS seen_day_id, strftime(seen_at, '%Y%m') AS seen_month_id
+FROM feed_sightings""")
+    out["stay_point_days"] = with_ctes(*base_ctes(stays=True), body="""
+SELECT day_id, mdn, grid_id, county_id, CAST(unnest(generate_series(CAST(grid_first_time AS DATE),
+       CAST(grid_last_time AS DATE), INTERVAL 1 DAY)) AS DATE) AS date
+FROM stay_points WHERE CAST(grid_last_time AS DATE) >= CAST(grid_first_time AS DATE)""")
+    out["recent_activity"] = with_ctes(*base_ctes(stays=True), body="""
+SELECT day_id, mdn, grid_id, county_id, grid_last_time,
+       CAST(date_diff('day', CAST(grid_last_time AS DATE), DATE '2023-10-08') AS INTEGER) AS age_days
+FROM stay_points WHERE CAST(grid_last_time AS DATE) >= DATE '2023-10-08' - INTERVAL 7 DAY""")
+    out["closed_months"] = """
+SELECT strftime(d, '%Y%m') AS month_id, CAST(count(DISTINCT d) AS INTEGER) AS n_days
+FROM (SELECT DISTINCT CAST(strptime(day_id, '%Y%m%d') AS DATE) AS d FROM feed_lines)
+GROUP BY ALL HAVING bool_or(d = last_day(d))"""
+    return out
+
+
+ORACLE_SQL = _sql()

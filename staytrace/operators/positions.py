@@ -37,3 +37,29 @@ def locate_by_sector(positions: DataFrame, sectors: DataFrame) -> DataFrame:
 def mask_subscribers(positions: DataFrame, columns: tuple[str, ...] = ("mdn",)) -> DataFrame:
     """Replace identifier columns by the upper-case MD5 of their UTF-8 text; null stays null."""
     return positions.withColumns({c: F.upper(F.md5(F.col(c))) for c in columns})
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.oracle_sql import base_ctes, with_ctes
+    out = {}
+    out["mask_subscribers"] = with_ctes(*base_ctes(), body="""
+SELECT feed, day_id, upper(md5(mdn)) AS mdn, start_time, county_id, longi, lati, bsid, grid_id, biz_type, event_type,
+       data_source FROM positions""")
+    out["locate_by_sector"] = with_ctes(*base_ctes(), body="""
+SELECT feed, day_id, mdn, bsid, grid_id, county_id, longi, lati,
+       CASE WHEN longi IS NULL OR lati IS NULL OR county_id IS NULL THEN 'none'
+            WHEN from_sector THEN 'sector' ELSE 'feed' END AS filled FROM (
+  SELECT p.feed, p.day_id, p.mdn, p.bsid, p.grid_id,
+         coalesce(p.county_id, nullif(s.country_id, '')) AS county_id,
+         coalesce(p.longi, TRY_CAST(nullif(s.center_longi, '') AS DOUBLE)) AS longi,
+         coalesce(p.lati, TRY_CAST(nullif(s.center_lati, '') AS DOUBLE)) AS lati,
+         (p.longi IS NULL AND TRY_CAST(nullif(s.center_longi, '') AS DOUBLE) IS NOT NULL)
+         OR (p.lati IS NULL AND TRY_CAST(nullif(s.center_lati, '') AS DOUBLE) IS NOT NULL)
+         OR (p.county_id IS NULL AND nullif(s.country_id, '') IS NOT NULL) AS from_sector
+  FROM positions p LEFT JOIN sectors s ON s.bsid = p.bsid)""")
+    return out
+
+
+ORACLE_SQL = _sql()

@@ -63,3 +63,34 @@ def profile_asof_join(stays: DataFrame, profiles_usable: DataFrame) -> DataFrame
     best = best.select("mdn", "stay_month", "b.profile_month_id", "b.resi_grid_id", "b.resi_county_id")
     return (s.join(best, ["mdn", "stay_month"], "left")
             .select("day_id", "mdn", "grid_id", "county_id", "profile_month_id", "resi_grid_id", "resi_county_id"))
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.oracle_sql import base_ctes, with_ctes
+    from staytrace.sources.profiles import USABLE_PROFILES_SQL_CTE
+    attrs = ", ".join(ATTRIBUTE_COLUMNS)
+    out = {}
+    out["current_profiles_upsert"] = with_ctes(USABLE_PROFILES_SQL_CTE, body=f"""
+SELECT mdn, month_id AS last_month_id, {attrs} FROM (
+  SELECT *, row_number() OVER (PARTITION BY mdn ORDER BY month_id DESC) AS rn FROM usable_profiles) WHERE rn = 1""")
+    out["profile_changes_history"] = with_ctes(USABLE_PROFILES_SQL_CTE, body=f"""
+, marked AS (
+  SELECT mdn, month_id, {attrs},
+         CASE WHEN lag(struct_pack({attrs})) OVER w IS NOT DISTINCT FROM struct_pack({attrs}) THEN 0 ELSE 1 END AS new_v
+  FROM usable_profiles WINDOW w AS (PARTITION BY mdn ORDER BY month_id)),
+versions AS (SELECT *, sum(new_v) OVER (PARTITION BY mdn ORDER BY month_id ROWS UNBOUNDED PRECEDING) AS v FROM marked),
+spans AS (SELECT mdn, v, min(month_id) AS valid_from, max(month_id) AS valid_to FROM versions GROUP BY mdn, v)
+SELECT s.mdn, s.valid_from, s.valid_to, {", ".join("x." + c for c in ATTRIBUTE_COLUMNS)},
+       s.valid_to = max(s.valid_to) OVER (PARTITION BY s.mdn) AS is_current
+FROM spans s JOIN versions x ON x.mdn = s.mdn AND x.month_id = s.valid_from""")
+    out["profile_asof_join"] = with_ctes(*base_ctes(stays=True, profiles=True), body="""
+SELECT s.day_id, s.mdn, s.grid_id, s.county_id, b.month_id AS profile_month_id, b.resi_grid_id, b.resi_county_id
+FROM stay_points s LEFT JOIN LATERAL (
+  SELECT p.month_id, p.resi_grid_id, p.resi_county_id FROM usable_profiles p
+  WHERE p.mdn = s.mdn AND p.month_id <= substr(s.day_id, 1, 6) ORDER BY p.month_id DESC LIMIT 1) b ON true""")
+    return out
+
+
+ORACLE_SQL = _sql()

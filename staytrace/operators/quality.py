@@ -137,3 +137,67 @@ def noisy_subscribers(usable: DataFrame, threshold: float = 0.01) -> DataFrame:
     j = per.join(F.broadcast(totals), "day_id")
     return (j.withColumn("share", F.col("lines") / F.col("_total"))
             .where(F.col("share") > threshold).select("day_id", "mdn", "lines", "share"))
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.oracle_sql import base_ctes, with_ctes
+    latest = ("CAST(list_max(list_transform(string_split(start_time, ','), lambda x: try_strptime(x, '%Y%m%d%H%M%S')))"
+              " AS DATE)")
+    day = "CAST(strptime(day_id, '%Y%m%d') AS DATE)"
+    clean = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
+    out = {}
+    out["feed_quality_daily"] = with_ctes(*base_ctes(), body=f"""
+SELECT day_id, feed, count(*) AS lines,
+       count(*) FILTER (WHERE reason = 'short') AS short, count(*) FILTER (WHERE reason = 'no_mdn') AS no_mdn,
+       count(*) FILTER (WHERE reason = 'bad_time') AS bad_time, count(*) FILTER (WHERE reason = 'bad_grid') AS bad_grid,
+       count(*) FILTER (WHERE reason IS NULL) AS usable,
+       count(*) - count(DISTINCT {clean}) AS repeated,
+       count(*) FILTER (WHERE reason IS NULL AND {latest} < {day}) AS late
+FROM classified_lines GROUP BY ALL""")
+    out["duplicate_feed_lines"] = f"""
+SELECT day_id, {clean} AS line, count(*) AS copies, list_sort(list(DISTINCT feed)) AS feeds
+FROM feed_lines GROUP BY ALL HAVING count(*) > 1"""
+    out["late_feed_records"] = with_ctes(*base_ctes(), body=f"""
+SELECT day_id, feed, CAST(date_diff('day', {latest}, {day}) AS INTEGER) AS days_late, count(*) AS lines
+FROM usable_lines WHERE {latest} < {day} GROUP BY ALL""")
+    out["unknown_county_codes"] = with_ctes(*base_ctes(admin=True), body="""
+SELECT source, county_id, count(*) AS occurrences FROM (
+  SELECT 'feed_lines' AS source, county_id FROM usable_lines
+  UNION ALL SELECT 'profiles', resi_county_id FROM profiles
+  UNION ALL SELECT 'sectors', country_id FROM sectors)
+WHERE county_id IS NOT NULL AND county_id <> '' AND county_id NOT IN (SELECT county_id FROM admin)
+GROUP BY ALL""")
+    out["tag_stay_cells"] = with_ctes(*base_ctes(stays=True), body="""
+SELECT s.day_id, s.mdn, s.grid_id, s.county_id, s.duration, g.county_type, g.grid_type
+FROM stay_points s LEFT JOIN grid_tags g ON g.grid_id = s.grid_id""")
+    out["untagged_stay_cells"] = with_ctes(*base_ctes(stays=True), body="""
+SELECT grid_id, count(*) AS stay_points, count(DISTINCT mdn) AS subscribers, CAST(sum(duration) AS BIGINT) AS minutes
+FROM stay_points WHERE grid_id NOT IN (SELECT grid_id FROM grid_tags WHERE grid_id IS NOT NULL) GROUP BY ALL""")
+    out["urban_share_of_stays"] = with_ctes(*base_ctes(stays=True, admin=True), body="""
+SELECT day_id, city_id, u AS urban_minutes, sb AS suburban_minutes, o AS other_minutes,
+       CASE WHEN u + sb + o = 0 THEN NULL ELSE u / (u + sb + o) END AS urban_share
+FROM (SELECT s.day_id, a.city_id,
+             CAST(coalesce(sum(s.duration) FILTER (WHERE g.county_type = '1'), 0) AS BIGINT) AS u,
+             CAST(coalesce(sum(s.duration) FILTER (WHERE g.county_type = '0'), 0) AS BIGINT) AS sb,
+             CAST(coalesce(sum(s.duration) FILTER (WHERE g.county_type IS NULL OR g.county_type NOT IN ('0', '1')), 0) AS BIGINT) AS o
+      FROM stay_points s LEFT JOIN grid_tags g ON g.grid_id = s.grid_id LEFT JOIN admin a ON a.county_id = s.county_id
+      GROUP BY ALL)""")
+    out["idle_sectors"] = with_ctes(*base_ctes(), body="""
+SELECT d.day_id, s.bsid FROM (SELECT DISTINCT day_id FROM feed_lines) d CROSS JOIN sectors s
+EXCEPT ALL
+SELECT DISTINCT day_id, bsid FROM usable_lines WHERE bsid IS NOT NULL""")
+    out["profile_coverage"] = with_ctes(*base_ctes(profiles=True), body="""
+SELECT day_id, count(*) AS active, count(p.mdn) AS with_profile, count(p.mdn) / count(*) AS share
+FROM (SELECT DISTINCT day_id, mdn FROM usable_lines) a
+LEFT JOIN (SELECT DISTINCT mdn, month_id FROM usable_profiles) p ON p.mdn = a.mdn AND p.month_id = substr(a.day_id, 1, 6)
+GROUP BY day_id""")
+    out["noisy_subscribers"] = with_ctes(*base_ctes(), body="""
+SELECT day_id, mdn, lines, share FROM (
+  SELECT day_id, mdn, lines, lines / sum(lines) OVER (PARTITION BY day_id) AS share
+  FROM (SELECT day_id, mdn, count(*) AS lines FROM usable_lines GROUP BY day_id, mdn)) WHERE share > 0.01""")
+    return out
+
+
+ORACLE_SQL = _sql()

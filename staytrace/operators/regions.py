@@ -31,3 +31,26 @@ def resolve_regions(df: DataFrame, lookup: DataFrame, name_col: str) -> DataFram
     lk = F.broadcast(lookup.select(F.col("name").alias("_name"), F.col("code").alias(f"{name_col}_code"),
                                    F.col("level").alias(f"{name_col}_level")))
     return df.join(lk, df[name_col] == lk["_name"], "left").drop("_name")
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.oracle_sql import with_ctes
+    from staytrace.sources.admin import ADMIN_SQL_CTE
+    out = {}
+    out["admin_children"] = with_ctes(ADMIN_SQL_CTE, body="""
+SELECT 'province' AS level, prov_id AS parent_id, list_sort(list(DISTINCT city_id)) AS children,
+       CAST(count(DISTINCT city_id) AS INTEGER) AS n_children FROM admin GROUP BY prov_id
+UNION ALL
+SELECT 'city', city_id, list_sort(list(DISTINCT county_id)), CAST(count(DISTINCT county_id) AS INTEGER)
+FROM admin GROUP BY city_id""")
+    out["region_name_lookup"] = with_ctes(ADMIN_SQL_CTE, body="""
+SELECT name, max(code) AS code, arg_max(level, code) AS level, CAST(count(DISTINCT code) AS INTEGER) AS n_codes FROM (
+  SELECT prov_name AS name, prov_id AS code, 'province' AS level FROM admin
+  UNION ALL SELECT city_name, city_id, 'city' FROM admin
+  UNION ALL SELECT county_name, county_id, 'county' FROM admin) GROUP BY name""")
+    return out
+
+
+ORACLE_SQL = _sql()

@@ -56,3 +56,32 @@ def heavy_cells(sightings: DataFrame, k: int = 100) -> DataFrame:
     counts = (sightings.where(F.col("grid_id").isNotNull())
               .groupBy("grid_id").agg(F.count(F.lit(1)).cast("double").alias("sightings_estimate")))
     return counts.orderBy(F.col("sightings_estimate").desc(), F.col("grid_id").asc()).limit(k)
+
+
+# ---------------------------------------------------------------- DuckDB oracle SQL
+
+def _sql():
+    from staytrace.functions.geo import cell_center_sql, haversine_sql
+    from staytrace.oracle_sql import base_ctes, with_ctes
+    out = {}
+    out["hourly_city_presence"] = with_ctes(*base_ctes(sightings=True, admin=True), body="""
+SELECT strftime(s.seen_at, '%Y%m%d') AS seen_day_id, CAST(hour(s.seen_at) AS INTEGER) AS hour, a.city_id,
+       count(DISTINCT s.mdn) AS subscribers, count(*) AS sightings
+FROM feed_sightings s LEFT JOIN admin a ON a.county_id = s.county_id GROUP BY ALL""")
+    homes = """
+, night AS (SELECT mdn, strftime(seen_at, '%Y%m') AS month_id, grid_id, count(*) AS n,
+                   count(DISTINCT CAST(seen_at AS DATE)) AS nights
+            FROM feed_sightings WHERE grid_id IS NOT NULL AND hour(seen_at) IN (22, 23, 0, 1, 2, 3, 4, 5) GROUP BY ALL),
+homes AS (SELECT mdn, month_id, grid_id AS home_grid_id, n AS night_sightings, nights FROM (
+  SELECT *, row_number() OVER (PARTITION BY mdn, month_id ORDER BY n DESC, grid_id) AS rn FROM night) WHERE rn = 1)"""
+    out["infer_home_cells"] = with_ctes(*base_ctes(sightings=True), body=homes + "\nSELECT * FROM homes")
+    h_lon, h_lat = cell_center_sql("h.home_grid_id")
+    r_lon, r_lat = cell_center_sql("p.resi_grid_id")
+    d = haversine_sql(h_lon, h_lat, r_lon, r_lat)
+    out["home_mismatch"] = with_ctes(*base_ctes(sightings=True, profiles=True), body=homes + f"""
+SELECT h.mdn, h.month_id, h.home_grid_id, p.resi_grid_id, {d} AS distance_m, {d} > 2000 AS mismatch
+FROM homes h JOIN usable_profiles p ON p.mdn = h.mdn AND p.month_id = h.month_id WHERE p.resi_grid_id IS NOT NULL""")
+    return out
+
+
+ORACLE_SQL = _sql()

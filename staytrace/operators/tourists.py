@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staytrace.functions import geo, grid
 from staytrace.functions.times import month_of_day
@@ -113,3 +114,18 @@ HAVING sum(duration) > 180 AND max(dist) > 10000
 # DuckDB SQL stating city and province tourists from the raw tables (oracle for tests).
 CITY_TOURISTS_SQL = _tourists_sql("d_city_id", "city_id")
 PROVINCE_TOURISTS_SQL = _tourists_sql("d_province_id", "prov_id")
+
+
+def _tourist_schema(region: str) -> T.StructType:
+    return T.StructType([
+        T.StructField("mdn", T.StringType()),
+        T.StructField("source_county_id", T.StringType()),
+        T.StructField(region, T.StringType()),
+        T.StructField("d_stay_time", T.DoubleType()),
+        T.StructField("d_max_distance", T.DoubleType()),
+        T.StructField("day_id", T.StringType()),
+    ])
+
+
+# Stored layout of the tourist tables (partition column last).
+TOURIST_SCHEMAS = {level: _tourist_schema(col) for level, col in REGION_COLUMNS.items()}

@@ -9,6 +9,8 @@ checkpoint folder and return what they stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ from staytrace.operators import regions as regions_op
 from staytrace.operators import scenic as scenic_op
 from staytrace.operators import sightings as sightings_op
 from staytrace.operators import spatial as spatial_op
+from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
+from staytrace.sources.sinks import ParquetHashStore, shared_dir
+from staytrace.streaming import jobs as stream_jobs
 from staytrace.sources import profiles as profiles_src
 
 
@@ -426,3 +431,82 @@ def scenic_cell_list_audit(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     areas = i.table("scenic_areas")
     return scenic_op.scenic_cell_list_audit(i.table("scenic_cells"), areas, scenic_op.scenic_area_cells(areas))
+
+
+# ---------------------------------------------------------------- daily chain and sinks
+
+def _fresh_warehouse(spark: SparkSession, job: str) -> daily_plan.Warehouse:
+    """A new folder for one run's tables under the session's shared checkpoint folder."""
+    return daily_plan.Warehouse(shared_dir(spark, "staytrace-runs", f"{job}-{uuid.uuid4().hex}"))
+
+
+def publish_indicators(spark: SparkSession, root: str, store=None) -> DataFrame:
+    """Packed hash fields of both levels, upserted into the indicator store.
+
+    Without a ``store`` the fields go to a file-backed store in a fresh run folder.
+    """
+    i = Inputs(spark, root)
+    packed = daily_plan.packed_indicators(i.city_tourists, i.province_tourists, i.profiles_usable).checkpoint()
+    if store is None:
+        store = ParquetHashStore(spark, _fresh_warehouse(spark, "publish").store)
+    store.upsert(packed)
+    return packed
+
+
+def daily_tourism_report(spark: SparkSession, root: str, day_ids: list[str] | None = None,
+                         month_id: str | None = None, store=None) -> DataFrame:
+    """The whole daily chain from raw feeds to published indicators for the given days."""
+    i = Inputs(spark, root)
+    wh = _fresh_warehouse(spark, "daily")
+    return daily_plan.run_days(spark, i.feed_lines, i.profiles, i.admin_raw, wh, day_ids, month_id, store)
+
+
+def backfill_tourism_days(spark: SparkSession, root: str, first_day: str | None = None,
+                          last_day: str | None = None) -> DataFrame:
+    """Days processed in order with durable progress; tourists per day, level and region."""
+    i = Inputs(spark, root)
+    wh = _fresh_warehouse(spark, "backfill")
+    return daily_plan.backfill(spark, i.feed_lines, i.profiles, i.admin_raw, wh, first_day, last_day)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _feed_stream(spark: SparkSession, root: str):
+    """The input folder's feed lines, read as a file stream."""
+    return stream_jobs.read_feed_stream(spark, root, "feed_lines.parquet")
+
+
+def streaming_positions_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Positions appended exactly once by a restartable stream over the feed lines."""
+    wh = _fresh_warehouse(spark, "ingest")
+    stream_jobs.ingest_positions(_feed_stream(spark, root), f"{wh.root}/positions", f"{wh.root}/quarantine",
+                                 f"{wh.root}/_checkpoints")
+    return stream_jobs.read_ingested_positions(spark, f"{wh.root}/positions")
+
+
+def streaming_city_tourists(spark: SparkSession, root: str) -> DataFrame:
+    """City tourists per day maintained from the feed stream, late lines included."""
+    i = Inputs(spark, root)
+    wh = _fresh_warehouse(spark, "stream-tourists")
+    stream_jobs.maintain_city_tourists(_feed_stream(spark, root), i.profiles_usable, i.admin, f"{wh.root}/spans",
+                                       f"{wh.root}/city_tourists", f"{wh.root}/_checkpoints")
+    return stream_jobs.read_city_tourists(spark, f"{wh.root}/city_tourists")
+
+
+def streaming_hourly_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Live distinct subscribers per city and hour of sighting time."""
+    i = Inputs(spark, root)
+    wh = _fresh_warehouse(spark, "stream-hourly")
+    stream_jobs.maintain_hourly_presence(_feed_stream(spark, root), i.admin, f"{wh.root}/members",
+                                         f"{wh.root}/_checkpoints")
+    return stream_jobs.read_hourly_presence(spark, f"{wh.root}/members")
+
+
+def streaming_scenic_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Live distinct visitors per scenic area and 15-minute window."""
+    i = Inputs(spark, root)
+    wh = _fresh_warehouse(spark, "stream-scenic")
+    cells = scenic_op.scenic_area_cells(i.table("scenic_areas"))
+    stream_jobs.maintain_scenic_occupancy(_feed_stream(spark, root), cells, f"{wh.root}/members",
+                                          f"{wh.root}/_checkpoints")
+    return stream_jobs.read_scenic_occupancy(spark, f"{wh.root}/members")

@@ -135,6 +135,17 @@ def usable_from(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*POSITION_COLUMNS)
 
 
+def is_usable_position(mdn: Column, start_time: Column, grid_id: Column) -> Column:
+    """The no_mdn, bad_time and bad_grid tests on already parsed position fields."""
+    return (mdn.isNotNull() & F.coalesce(all_times_valid(start_time), F.lit(False))
+            & grid_id.isNotNull() & grid.is_valid_cell_id(grid_id))
+
+
+def usable_positions(positions: DataFrame) -> DataFrame:
+    """Stored positions that are usable lines (positions already exclude short lines)."""
+    return positions.where(is_usable_position(F.col("mdn"), F.col("start_time"), F.col("grid_id")))
+
+
 def parse_positions(feed_lines: DataFrame) -> DataFrame:
     """Positions of all well-formed lines (fields after the tenth ignored)."""
     return positions_from(classify_feed_lines(feed_lines))

@@ -56,12 +56,20 @@ def read_day_table(spark: SparkSession, path: str, schema: T.StructType, day_ids
 def write_day_partitions(df: DataFrame, path: str, day_ids: Iterable[str], partition_col: str = "day_id") -> DataFrame:
     """Replace the partitions of ``day_ids`` under ``path`` with the rows of ``df``.
 
-    Returns the table as stored for those days. Other days are untouched.
+    One day is a static overwrite of its partition folder, which also clears a day that
+    now has no rows. Several days are one dynamic-overwrite job, followed by an empty
+    write for each requested day that produced no rows. Returns the stored rows of those
+    days; other days are untouched.
     """
     spark = df.sparkSession
     days = sorted(set(day_ids))
     schema = _with_partition_last(df, partition_col)
-    ordered = df.where(F.col(partition_col).isin(days)).select(*[f.name for f in schema.fields])
+    data_cols = [f.name for f in schema.fields if f.name != partition_col]
+    if len(days) == 1:
+        (df.where(F.col(partition_col) == days[0]).select(*data_cols)
+         .write.mode("overwrite").parquet(f"{path}/{partition_col}={days[0]}"))
+        return read_day_table(spark, path, schema, days, partition_col)
+    ordered = df.where(F.col(partition_col).isin(days)).select(*data_cols, partition_col)
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     stored = read_day_table(spark, path, schema, days, partition_col)
@@ -111,8 +119,8 @@ class ParquetHashStore:
             return 0
         return int(row[0]) if row[0] is not None else 0
 
-    def read(self) -> DataFrame:
-        v = self._current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        v = self._current_version() if version is None else version
         if v == 0:
             return self.spark.createDataFrame([], self.SCHEMA).drop("version")
         return self.spark.read.schema(self.SCHEMA).parquet(self.path).where(F.col("version") == v).drop("version")
@@ -120,10 +128,10 @@ class ParquetHashStore:
     def upsert(self, packed: DataFrame) -> None:
         updates = packed.select(F.lit(self.db).alias("db"),
                                 F.concat(F.lit(self.key_prefix), F.col("key")).alias("key"), "field", "value")
-        current = self.read()
-        kept = current.join(updates.where(F.col("db") == self.db).select("db", "key", "field"),
-                            ["db", "key", "field"], "left_anti")
-        nxt = self._current_version() + 1
+        version = self._current_version()
+        current = self.read(version)
+        kept = current.join(updates.select("db", "key", "field"), ["db", "key", "field"], "left_anti")
+        nxt = version + 1
         (kept.unionByName(updates).write.mode("overwrite").parquet(f"{self.path}/version={nxt}"))
 
 
