@@ -14,9 +14,13 @@ def normalize_feed_times(usable: DataFrame) -> DataFrame:
     ``seen_at`` is the zone-free timestamp; the date, day and month keys come from the
     sighting itself, while ``day_id`` stays the delivered partition.
     """
-    exploded = usable.select("feed", "day_id", "mdn", "grid_id", "county_id",
-                             F.explode(F.split("start_time", ",")).alias("_t"))
-    seen = parse_compact_time(F.col("_t"))
+    if "seen_times" in usable.columns:
+        exploded = usable.select("feed", "day_id", "mdn", "grid_id", "county_id", F.explode("seen_times").alias("_t"))
+        seen = F.col("_t")
+    else:
+        exploded = usable.select("feed", "day_id", "mdn", "grid_id", "county_id",
+                                 F.explode(F.split("start_time", ",")).alias("_t"))
+        seen = parse_compact_time(F.col("_t"))
     return exploded.select(
         "feed", "day_id", "mdn", "grid_id", "county_id", seen.alias("seen_at"),
         F.date_format(seen, "yyyy-MM-dd").alias("seen_date"),

@@ -34,7 +34,7 @@ STAY_POINT_SCHEMA = T.StructType([
 
 def line_time_bounds(usable: DataFrame) -> DataFrame:
     """Per usable line: its stay key and the earliest and latest of its sighting times."""
-    times = sighting_times(F.col("start_time"))
+    times = F.col("seen_times") if "seen_times" in usable.columns else sighting_times(F.col("start_time"))
     return usable.select(*STAY_KEY, F.array_min(times).alias("t_first"), F.array_max(times).alias("t_last"))
 
 

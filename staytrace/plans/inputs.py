@@ -59,12 +59,15 @@ class Inputs:
 
     @cached_property
     def admin_full(self) -> DataFrame:
-        """Cleaned code list with the winning line number (for city attributes)."""
-        return admin_src.admin_with_line_no(self.admin_raw)
+        """Cleaned code list with the winning line number (for city attributes).
+
+        A small dimension, cached so its size check and broadcasts reuse one copy.
+        """
+        return admin_src.admin_with_line_no(self.admin_raw).cache()
 
     @cached_property
     def admin(self) -> DataFrame:
-        return admin_src.load_admin_codes(self.admin_raw)
+        return self.admin_full.select(*admin_src.ADMIN_COLUMNS)
 
     @cached_property
     def profiles(self) -> DataFrame:

@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staytrace.functions import grid
-from staytrace.functions.times import all_times_valid
+from staytrace.functions.times import sighting_times
 
 FEEDS = ("ddr", "dpi", "wcdr", "oidd")
 FEED_FIELDS = ("mdn", "start_time", "county_id", "longi", "lati", "bsid", "grid_id",
                "biz_type", "event_type", "data_source")
 POSITION_COLUMNS = ("feed", "day_id") + FEED_FIELDS
 
+# Parsed sighting times of a classified line (array of timestamp_ntz).
+SEEN_TIMES = "seen_times"
+
 # Reject reasons, in the order they are tested.
 REASON_SHORT = "short"
 REASON_NO_MDN = "no_mdn"
@@ -99,8 +102,7 @@ def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
     raw = {name: F.get(F.col("_f"), i) for i, name in enumerate(FEED_FIELDS)}
     grid_text = raw["grid_id"]
     grid_id = F.when(grid_text.rlike("^[0-9]+$"), grid_text.try_cast("long"))
-    typed = staged.select(
-        "feed", "day_id", "line", *extra,
+    parsed = F.struct(
         F.size("_f").alias("_n"),
         _empty_to_null(raw["mdn"]).alias("mdn"),
         _empty_to_null(raw["start_time"]).alias("start_time"),
@@ -112,10 +114,18 @@ def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
         _empty_to_null(raw["biz_type"]).alias("biz_type"),
         _empty_to_null(raw["event_type"]).alias("event_type"),
         _empty_to_null(raw["data_source"]).alias("data_source"),
+        # Each time item is parsed once; the array serves both the validity test and,
+        # for usable lines, the stay bounds.
+        sighting_times(_empty_to_null(raw["start_time"])).alias(SEEN_TIMES),
     )
+    # The parse sits behind a generator (``inline`` of a one-row array): filters on the
+    # reason stop above it, so the optimizer cannot inline the split and the time parsing
+    # into each filter term and evaluate them again there.
+    typed = staged.select("feed", "day_id", "line", *extra, F.inline(F.array(parsed)))
+    times_ok = F.col("start_time").isNotNull() & F.forall(F.col(SEEN_TIMES), lambda t: t.isNotNull())
     reason = (F.when(F.col("_n") < 10, F.lit(REASON_SHORT))
               .when(F.col("mdn").isNull(), F.lit(REASON_NO_MDN))
-              .when(~all_times_valid(F.col("start_time")), F.lit(REASON_BAD_TIME))
+              .when(~times_ok, F.lit(REASON_BAD_TIME))
               .when(F.col("grid_id").isNull() | ~grid.is_valid_cell_id(F.col("grid_id")), F.lit(REASON_BAD_GRID)))
     return typed.withColumn("reason", reason).drop("_n")
 
@@ -130,13 +140,15 @@ def rejects_from(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("feed", "day_id", "line", "reason")
 
 
-def usable_from(classified: DataFrame) -> DataFrame:
-    """Lines that pass all four tests, as typed positions."""
-    return classified.where(F.col("reason").isNull()).select(*POSITION_COLUMNS)
+def usable_from(classified: DataFrame, keep_times: bool = True) -> DataFrame:
+    """Lines that pass all four tests, as typed positions (plus their parsed times)."""
+    cols = POSITION_COLUMNS + ((SEEN_TIMES,) if keep_times else ())
+    return classified.where(F.col("reason").isNull()).select(*cols)
 
 
 def is_usable_position(mdn: Column, start_time: Column, grid_id: Column) -> Column:
     """The no_mdn, bad_time and bad_grid tests on already parsed position fields."""
+    from staytrace.functions.times import all_times_valid
     return (mdn.isNotNull() & F.coalesce(all_times_valid(start_time), F.lit(False))
             & grid_id.isNotNull() & grid.is_valid_cell_id(grid_id))
 
