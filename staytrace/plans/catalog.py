@@ -27,6 +27,7 @@ from staytrace.operators import regions as regions_op
 from staytrace.operators import scenic as scenic_op
 from staytrace.operators import sightings as sightings_op
 from staytrace.operators import spatial as spatial_op
+from staytrace.operators import trips as trips_op
 from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
 from staytrace.sources.sinks import ParquetHashStore, shared_dir
@@ -510,3 +511,23 @@ def streaming_scenic_occupancy(spark: SparkSession, root: str) -> DataFrame:
     stream_jobs.maintain_scenic_occupancy(_feed_stream(spark, root), cells, f"{wh.root}/members",
                                           f"{wh.root}/_checkpoints")
     return stream_jobs.read_scenic_occupancy(spark, f"{wh.root}/members")
+
+
+# ---------------------------------------------------------------- trips
+
+def city_trips_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken city runs per delivered day that pass the tourist test, with their context."""
+    i = Inputs(spark, root)
+    return trips_op.city_trips(periods_op.normalize_feed_times(i.usable), i.profiles_usable, i.admin, "day_id")
+
+
+def city_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """City trips over each sighting month, so trips cross midnight and span days."""
+    i = Inputs(spark, root)
+    return trips_op.city_trips(periods_op.normalize_feed_times(i.usable), i.profiles_usable, i.admin, "seen_month_id")
+
+
+def province_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Province trips over each sighting month."""
+    i = Inputs(spark, root)
+    return trips_op.province_trips(periods_op.normalize_feed_times(i.usable), i.profiles_usable, i.admin)
