@@ -82,11 +82,13 @@ def _store_day_table(df: DataFrame, path: str, days: list[str], name: str | None
 
 def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, admin_codes: DataFrame,
              warehouse: Warehouse, day_ids: Iterable[str] | None = None, month_id: str | None = None,
-             store=None, register: bool = False) -> DataFrame:
+             store=None, register: bool = True, table_prefix: str = "") -> DataFrame:
     """Run the whole chain for ``day_ids`` (default: every delivered day).
 
     Returns the packed indicator rows (level, key, field, value) of both levels for those
-    days, as upserted into ``store`` (default: a file-backed store in the warehouse).
+    days, as upserted into ``store`` (default: a file-backed store in the warehouse). With
+    ``register`` the day tables are exposed to SQL as ``<table_prefix><name>`` with the
+    written days added as partitions.
     """
     days = sorted(set(day_ids)) if day_ids is not None else delivered_days(feed_lines)
     store = store or ParquetHashStore(spark, warehouse.store)
@@ -94,20 +96,20 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
     classified = feeds.classify_feed_lines(lines)
 
     positions = _store_day_table(feeds.positions_from(classified), warehouse.positions, days,
-                                 "positions" if register else None)
+                                 f"{table_prefix}positions" if register else None)
     _store_day_table(feeds.rejects_from(classified), warehouse.rejects, days,
-                     "feed_line_rejects" if register else None)
+                     f"{table_prefix}feed_line_rejects" if register else None)
 
     stays = _store_day_table(stays_op.stay_points(feeds.usable_positions(positions)), warehouse.stay_points, days,
-                             "stay_points" if register else None)
+                             f"{table_prefix}stay_points" if register else None)
 
     admin = admin_src.load_admin_codes(admin_codes)
     usable_profiles = profiles_src.usable_profiles(profiles)
     joined = tourists_op.stays_with_home(stays, usable_profiles, month_id)
     city = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "city"), warehouse.city_tourists, days,
-                            "city_tourists" if register else None)
+                            f"{table_prefix}city_tourists" if register else None)
     province = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "province"),
-                                warehouse.province_tourists, days, "province_tourists" if register else None)
+                                warehouse.province_tourists, days, f"{table_prefix}province_tourists" if register else None)
 
     packed = packed_indicators(city, province, usable_profiles, month_id)
     store.upsert(packed)

@@ -81,10 +81,24 @@ def write_day_partitions(df: DataFrame, path: str, day_ids: Iterable[str], parti
     return read_day_table(spark, path, schema, days, partition_col)
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
+    return next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
+
+
 def register_day_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                        day_ids: Iterable[str], partition_col: str = "day_id") -> None:
-    """Expose a day-partitioned folder to SQL as table ``name`` and add the given days."""
+    """Expose a day-partitioned folder to SQL as table ``name`` and add the given days.
+
+    The table is external: if ``name`` already points at another folder it is re-pointed
+    (dropping an external table's definition leaves its files in place).
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = _table_location(spark, name)
+    if location is not None and location.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{path}'")
     for d in sorted(set(day_ids)):
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition_col}='{d}')")

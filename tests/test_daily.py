@@ -97,3 +97,13 @@ def test_client_store_publishes_and_closes(spark, scratch):
     data = [l for l in lines if not l.startswith("#")]
     assert len(data) == 50 and all(l.startswith("p:k") for l in data)
     assert lines.count("#closed") == 3
+
+
+def test_written_days_are_registered_for_sql(spark, tables, scratch):
+    wh = daily.Warehouse(scratch)
+    days = daily.delivered_days(tables["feed_lines"])[:2]
+    daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, days,
+                   table_prefix="reg_test_")
+    parts = {r[0] for r in spark.sql("SHOW PARTITIONS reg_test_stay_points").collect()}
+    assert parts == {f"day_id={d}" for d in days}
+    assert spark.sql("SELECT count(*) FROM reg_test_stay_points").first()[0] == spark.read.parquet(wh.stay_points).count()
