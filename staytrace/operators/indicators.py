@@ -38,6 +38,19 @@ def tourists_with_profile(tourists: DataFrame, profiles_usable: DataFrame,
     return t.join(p, ["mdn", "month_id"], "inner")
 
 
+def profiles_of_tourists(tourists: DataFrame, profiles: DataFrame, month_id: str | None = None) -> DataFrame:
+    """Usable profiles restricted to the subscribers (and months) that appear as tourists.
+
+    The raw snapshot rows are semi-joined to the tourists' (mdn, month) keys before the
+    usable-row check, so a monthly snapshot as large as the subscriber base is reduced to
+    the tourists' rows first; all rows of a kept key stay, so conflicts are still found.
+    """
+    month = F.lit(month_id) if month_id else month_of_day(F.col("day_id"))
+    keys = tourists.select("mdn", month.alias("month_id")).distinct()
+    from staytrace.sources.profiles import usable_profiles
+    return usable_profiles(profiles.join(keys, ["mdn", "month_id"], "left_semi"), PROFILE_BREAKDOWN_COLUMNS)
+
+
 def breakdown_counts(joined: DataFrame, region: str, dimensions: dict[str, str | None] = DIMENSIONS) -> DataFrame:
     """Long table (day_id, region, dimension, label, flow) for several breakdowns at once."""
     pairs = F.array(*[

@@ -1,4 +1,4 @@
-"""Ingest and reference-data quality reports.
+"""Ingest and dimension-data quality reports.
 
 The per-line quality report first collapses repeated line texts per (day, feed) (a
 partially aggregated ``groupBy``), then classifies each distinct text once: a line's

@@ -73,13 +73,14 @@ def province_tourists(spark: SparkSession, root: str) -> DataFrame:
 def city_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The eight published breakdowns of city tourists per day."""
     i = Inputs(spark, root)
-    return ind.region_indicators(i.city_tourists, i.profiles_usable, "city")
+    return ind.region_indicators(i.city_tourists, ind.profiles_of_tourists(i.city_tourists, i.profiles), "city")
 
 
 def province_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The eight published breakdowns of province tourists per day."""
     i = Inputs(spark, root)
-    return ind.region_indicators(i.province_tourists, i.profiles_usable, "province")
+    return ind.region_indicators(i.province_tourists, ind.profiles_of_tourists(i.province_tourists, i.profiles),
+                                 "province")
 
 
 def packed_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +448,7 @@ def publish_indicators(spark: SparkSession, root: str, store=None) -> DataFrame:
     Without a ``store`` the fields go to a file-backed store in a fresh run folder.
     """
     i = Inputs(spark, root)
-    packed = daily_plan.packed_indicators(i.city_tourists, i.province_tourists, i.profiles_usable).checkpoint()
+    packed = daily_plan.packed_indicators(i.city_tourists, i.province_tourists, i.profiles).checkpoint()
     if store is None:
         store = ParquetHashStore(spark, _fresh_warehouse(spark, "publish").store)
     store.upsert(packed)

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -82,18 +83,24 @@ def _store_day_table(df: DataFrame, path: str, days: list[str], name: str | None
 
 def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, admin_codes: DataFrame,
              warehouse: Warehouse, day_ids: Iterable[str] | None = None, month_id: str | None = None,
-             store=None, register: bool = True, table_prefix: str = "") -> DataFrame:
+             store=None, register: bool = True, table_prefix: str = "",
+             usable_profiles: DataFrame | None = None) -> DataFrame:
     """Run the whole chain for ``day_ids`` (default: every delivered day).
 
+    ``admin_codes`` is the raw code list (with ``line_no``) or an already cleaned one.
+
     Returns the packed indicator rows (level, key, field, value) of both levels for those
     days, as upserted into ``store`` (default: a file-backed store in the warehouse). With
     ``register`` the day tables are exposed to SQL as ``<table_prefix><name>`` with the
-    written days added as partitions.
+    written days added as partitions. ``usable_profiles`` may be passed in when several
+    runs share the same months (the backfill computes them once).
     """
     days = sorted(set(day_ids)) if day_ids is not None else delivered_days(feed_lines)
     store = store or ParquetHashStore(spark, warehouse.store)
     lines = feed_lines.where(F.col("day_id").isin(days))
-    classified = feeds.classify_feed_lines(lines)
+    # Positions and rejects are two writes of one parse; keep it (spilling to disk if
+    # needed) rather than parsing the day's lines twice.
+    classified = feeds.classify_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
 
     positions = _store_day_table(feeds.positions_from(classified), warehouse.positions, days,
                                  f"{table_prefix}positions" if register else None)
@@ -103,26 +110,43 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
     stays = _store_day_table(stays_op.stay_points(feeds.usable_positions(positions)), warehouse.stay_points, days,
                              f"{table_prefix}stay_points" if register else None)
 
-    admin = admin_src.load_admin_codes(admin_codes)
-    usable_profiles = profiles_src.usable_profiles(profiles)
+    # The code list is a small dimension: clean it once per run and keep it for the
+    # size checks and broadcasts of both levels.
+    admin = admin_codes if _is_clean_admin(admin_codes) else admin_src.load_admin_codes(admin_codes).cache()
+    # Only the months this run needs; a partitioned snapshot table prunes to them.
+    months = sorted({month_id} if month_id else {d[:6] for d in days})
+    run_profiles = profiles.where(F.col("month_id").isin(months))
+    if usable_profiles is None:
+        usable_profiles = profiles_src.usable_profiles(run_profiles)
     joined = tourists_op.stays_with_home(stays, usable_profiles, month_id)
     city = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "city"), warehouse.city_tourists, days,
                             f"{table_prefix}city_tourists" if register else None)
     province = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "province"),
                                 warehouse.province_tourists, days, f"{table_prefix}province_tourists" if register else None)
 
-    packed = packed_indicators(city, province, usable_profiles, month_id)
+    classified.unpersist()
+    packed = packed_indicators(city, province, run_profiles, month_id).checkpoint()
     store.upsert(packed)
     return packed
 
 
-def packed_indicators(city: DataFrame, province: DataFrame, usable_profiles: DataFrame,
+def _is_clean_admin(df: DataFrame) -> bool:
+    """True for an already cleaned code list (no ``line_no`` column)."""
+    return "line_no" not in df.columns
+
+
+def packed_indicators(city: DataFrame, province: DataFrame, profiles: DataFrame,
                       month_id: str | None = None) -> DataFrame:
-    """Hash fields of both levels from stored city and province tourists."""
-    prof = usable_profiles
+    """Hash fields of both levels from stored city and province tourists.
+
+    ``profiles`` are raw snapshot rows; only the tourists' rows are checked for a usable
+    profile (see ``profiles_of_tourists``).
+    """
+    tourists_keys = city.select("day_id", "mdn").unionByName(province.select("day_id", "mdn"))
+    prof = ind.profiles_of_tourists(tourists_keys, profiles, month_id)
     if month_id:
         # A fixed profile month stands in for every day's own month.
-        prof = usable_profiles.where(F.col("month_id") == month_id).drop("month_id")
+        prof = prof.drop("month_id")
         city_flows = ind.breakdown_counts(city.join(prof, "mdn"), "d_city_id")
         prov_flows = ind.breakdown_counts(province.join(prof, "mdn"), "d_province_id")
     else:
@@ -159,13 +183,19 @@ def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
     days = [d for d in delivered_days(feed_lines)
             if (first_day is None or d >= first_day) and (last_day is None or d <= last_day)]
     done = finished_days(spark, warehouse)
+    todo = [d for d in days if d not in done]
+    usable = None
+    admin = admin_src.load_admin_codes(admin_codes).cache()
+    if todo:
+        # Usable profiles of every month in the range, computed once and checkpointed for
+        # all the days (a monthly snapshot is as large as the subscriber base).
+        months = sorted({d[:6] for d in todo})
+        usable = profiles_src.usable_profiles(profiles.where(F.col("month_id").isin(months))).checkpoint()
     processed = 0
-    for d in days:
-        if d in done:
-            continue
+    for d in todo:
         if stop_after is not None and processed >= stop_after:
             break
-        run_days(spark, feed_lines, profiles, admin_codes, warehouse, [d], store=store)
+        run_days(spark, feed_lines, profiles, admin, warehouse, [d], store=store, usable_profiles=usable)
         mark_finished(spark, warehouse, d)
         processed += 1
     return stored_tourist_counts(spark, warehouse, days)
