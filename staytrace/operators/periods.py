@@ -86,3 +86,9 @@ GROUP BY ALL HAVING bool_or(d = last_day(d))"""
 
 
 ORACLE_SQL = _sql()
+
+
+def only_closed_months(df: DataFrame, day_ids: DataFrame, month_col: str = "month_id") -> DataFrame:
+    """Keep rows whose month is closed (its last calendar day delivered); gates monthly jobs."""
+    closed = closed_months(day_ids).select(F.col("month_id").alias(month_col))
+    return df.join(F.broadcast(closed), month_col, "left_semi")

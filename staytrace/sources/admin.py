@@ -91,3 +91,18 @@ admin AS (
 """
 LOAD_ADMIN_CODES_SQL = ("WITH " + ADMIN_SQL_CTE + " SELECT prov_id, prov_name, city_id, city_name, county_id, "
                         "county_name, city_level, economic_belt, city_feature1, county_type FROM admin")
+
+
+def read_admin_code_text(spark, path: str) -> DataFrame:
+    """Read the code list as UTF-8 text, ten comma-separated fields per line.
+
+    Fields: prov_id, prov_name, city_id, city_name, county_id, county_name, city_level,
+    economic_belt, city_feature1, county_type. ``line_no`` follows the order of lines in
+    the file (increasing, not necessarily consecutive), which is all the "last line
+    wins" rule needs. The result has the raw ``admin_codes`` shape for ``load_admin_codes``.
+    """
+    lines = spark.read.option("encoding", "UTF-8").text(path)
+    parts = F.split(F.col("value"), ",", -1)
+    return lines.where(F.length("value") > 0).select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"),
+        *[F.get(parts, i).alias(c) for i, c in enumerate(ADMIN_COLUMNS)])

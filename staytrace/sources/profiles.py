@@ -66,3 +66,13 @@ SELECT k.mdn, k.month_id, CAST(k.n_rows AS BIGINT) AS n_rows, CAST(d.n_distinct
        d.n_distinct > 1 AS conflict
 FROM per_key k JOIN per_distinct d USING (mdn, month_id)
 """
+
+
+def read_profiles(spark, path: str, month_id: str | None = None) -> DataFrame:
+    """Read profile snapshots (Parquet); with ``month_id`` only that snapshot is scanned.
+
+    The month is independent of the day being processed; on a table partitioned by
+    ``month_id`` the filter prunes to one partition.
+    """
+    df = spark.read.parquet(path)
+    return df.where(F.col("month_id") == month_id) if month_id else df
