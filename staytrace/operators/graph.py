@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staytrace.sources.sinks import checkpointed
+
 DAMPING = 0.85
 
 
@@ -52,15 +54,13 @@ def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, doublings: int
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    m = (edges.join(out_w, "src")
-         .select(F.col("dst").alias("i"), F.col("src").alias("j"), (F.lit(damping) * F.col("w") / F.col("out_w")).alias("v"))
-         .checkpoint())
-    s = nodes.select("node", F.lit((1.0 - damping) / n).alias("x")).checkpoint()
+    m = checkpointed(edges.join(out_w, "src").select(
+        F.col("dst").alias("i"), F.col("src").alias("j"), (F.lit(damping) * F.col("w") / F.col("out_w")).alias("v")))
+    s = checkpointed(nodes.select("node", F.lit((1.0 - damping) / n).alias("x")))
     for _ in range(doublings):
         ms = _matvec(m, s)
-        s = (s.join(ms, "node", "left").select("node", (F.col("x") + F.coalesce("y", F.lit(0.0))).alias("x"))
-             .checkpoint())
-        m = _matmul(m, m).checkpoint()
+        s = checkpointed(s.join(ms, "node", "left").select("node", (F.col("x") + F.coalesce("y", F.lit(0.0))).alias("x")))
+        m = checkpointed(_matmul(m, m))
     total = s.agg(F.sum("x")).first()[0]
     return s.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 

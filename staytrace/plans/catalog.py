@@ -30,7 +30,7 @@ from staytrace.operators import spatial as spatial_op
 from staytrace.operators import trips as trips_op
 from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
-from staytrace.sources.sinks import ParquetHashStore, shared_dir
+from staytrace.sources.sinks import ParquetHashStore, checkpointed, shared_dir
 from staytrace.streaming import jobs as stream_jobs
 from staytrace.sources import profiles as profiles_src
 
@@ -448,7 +448,7 @@ def publish_indicators(spark: SparkSession, root: str, store=None) -> DataFrame:
     Without a ``store`` the fields go to a file-backed store in a fresh run folder.
     """
     i = Inputs(spark, root)
-    packed = daily_plan.packed_indicators(i.city_tourists, i.province_tourists, i.profiles).checkpoint()
+    packed = checkpointed(daily_plan.packed_indicators(i.city_tourists, i.province_tourists, i.profiles))
     if store is None:
         store = ParquetHashStore(spark, _fresh_warehouse(spark, "publish").store)
     store.upsert(packed)

@@ -31,7 +31,8 @@ from staytrace.operators import tourists as tourists_op
 from staytrace.sources import admin as admin_src
 from staytrace.sources import feeds
 from staytrace.sources import profiles as profiles_src
-from staytrace.sources.sinks import ParquetHashStore, read_day_table, register_day_table, write_day_partitions
+from staytrace.sources.sinks import (ParquetHashStore, checkpointed, read_day_table, register_day_table,
+                                    write_day_partitions)
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
     """
     days = sorted(set(day_ids)) if day_ids is not None else delivered_days(feed_lines)
     store = store or ParquetHashStore(spark, warehouse.store)
-    lines = feed_lines.where(F.col("day_id").isin(days))
+    lines = feeds.spread_input(feed_lines.where(F.col("day_id").isin(days)))
     # Positions and rejects are two writes of one parse; keep it (spilling to disk if
     # needed) rather than parsing the day's lines twice.
     classified = feeds.classify_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,7 +126,7 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
                                 warehouse.province_tourists, days, f"{table_prefix}province_tourists" if register else None)
 
     classified.unpersist()
-    packed = packed_indicators(city, province, run_profiles, month_id).checkpoint()
+    packed = checkpointed(packed_indicators(city, province, run_profiles, month_id))
     store.upsert(packed)
     return packed
 
@@ -190,7 +191,7 @@ def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
         # Usable profiles of every month in the range, computed once and checkpointed for
         # all the days (a monthly snapshot is as large as the subscriber base).
         months = sorted({d[:6] for d in todo})
-        usable = profiles_src.usable_profiles(profiles.where(F.col("month_id").isin(months))).checkpoint()
+        usable = checkpointed(profiles_src.usable_profiles(profiles.where(F.col("month_id").isin(months))))
     processed = 0
     for d in todo:
         if stop_after is not None and processed >= stop_after:

@@ -31,7 +31,7 @@ class Inputs:
 
     @cached_property
     def feed_lines(self) -> DataFrame:
-        return self.table("feed_lines")
+        return feeds.spread_input(self.table("feed_lines"))
 
     @cached_property
     def classified(self) -> DataFrame:

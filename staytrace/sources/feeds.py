@@ -171,6 +171,21 @@ def usable_lines(feed_lines: DataFrame) -> DataFrame:
     return usable_from(classify_feed_lines(feed_lines))
 
 
+def spread_input(df: DataFrame, column: str = "line") -> DataFrame:
+    """Spread an input that scans as fewer splits than the cluster has cores.
+
+    Parsing lines is CPU-bound, and one large file written as a single row group scans
+    as one split. Such an input is hash-partitioned on the line text across the cores
+    (a hash shuffle needs no sort; repeated lines land together, which changes nothing).
+    An input that already scans as enough splits is returned unchanged and never pays a
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, column)
+    return df
+
+
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """``UNION ALL`` of several feeds; no de-duplication and no feed priority."""
     out = feeds[0]

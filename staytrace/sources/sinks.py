@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             spark.sparkContext.setCheckpointDir(conf_dir)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Cut ``df``'s lineage with a reliable checkpoint in ``spark.checkpoint.dir``.
+
+    The rows are persisted first, so writing the checkpoint reads them back instead of
+    computing the whole plan a second time; the persisted copy is released afterwards.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def _with_partition_last(df: DataFrame, partition_col: str) -> T.StructType:
     fields = [f for f in df.schema.fields if f.name != partition_col]
     return T.StructType(fields + [T.StructField(partition_col, T.StringType())])
