@@ -180,10 +180,13 @@ def spread_input(df: DataFrame, column: str = "line") -> DataFrame:
     An input that already scans as enough splits is returned unchanged and never pays a
     shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, column)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the input as it is.
+        return df
+    return df.repartition(cores, column) if splits < cores else df
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
