@@ -29,6 +29,15 @@ def check_level(level: int) -> int:
     return level
 
 
+def resolve_level(level_or_metres: int) -> int:
+    """A level code from either a level code (1-9) or a nominal cell size in metres."""
+    if level_or_metres in LEVEL_STEPS:
+        return level_or_metres
+    if level_or_metres >= 100:
+        return level_for_metres(level_or_metres)
+    return check_level(level_or_metres)
+
+
 def level_for_metres(metres: int) -> int:
     """Level code whose nominal cell size is ``metres``."""
     for code, size in NOMINAL_METRES.items():

@@ -54,6 +54,22 @@ def closed_months(day_ids: DataFrame) -> DataFrame:
     return per_month.where(F.col("closed") == 1).select("month_id", "n_days")
 
 
+def normalize_times(df: DataFrame, columns: list[str], pattern: str = "yyyy-MM-dd") -> DataFrame:
+    """Parse compact ``yyyyMMddHHmmss`` time columns and add their formatted text and keys.
+
+    For each column ``c``: ``c_at`` (timestamp, null when not a real time), ``c_text``
+    formatted with ``pattern`` (null stays null), ``c_day_id`` and ``c_month_id``.
+    """
+    out = {}
+    for c in columns:
+        ts = parse_compact_time(F.col(c))
+        out[f"{c}_at"] = ts
+        out[f"{c}_text"] = F.date_format(ts, pattern)
+        out[f"{c}_day_id"] = F.date_format(ts, "yyyyMMdd")
+        out[f"{c}_month_id"] = F.date_format(ts, "yyyyMM")
+    return df.withColumns(out)
+
+
 def expand_days(intervals: DataFrame, start_col: str = "start_date", end_col: str = "end_date") -> DataFrame:
     """One row per day from start to end inclusive; none when end < start."""
     s, e = F.col(start_col), F.col(end_col)

@@ -51,14 +51,16 @@ def with_cell_center(df: DataFrame, grid_col: str = "grid_id", lon: str = "longi
     return df.withColumns({lon: c_lon, lat: c_lat})
 
 
+def with_dwell_minutes(spans: DataFrame) -> DataFrame:
+    """``duration``: whole minutes from first to last sighting, truncated."""
+    return spans.withColumn(
+        "duration", whole_minutes_between(F.col("grid_first_time"), F.col("grid_last_time")).cast("long"))
+
+
 def stay_points(usable: DataFrame) -> DataFrame:
     """Stay points of usable positions, with cell centre and whole minutes between."""
-    spans = stay_spans(usable)
-    c_lon, c_lat = grid.cell_center(F.col("grid_id"))
-    return spans.select(
-        *STAY_KEY, c_lon.alias("longi"), c_lat.alias("lati"),
-        whole_minutes_between(F.col("grid_first_time"), F.col("grid_last_time")).cast("long").alias("duration"),
-        "grid_first_time", "grid_last_time")
+    stays = with_dwell_minutes(with_cell_center(stay_spans(usable)))
+    return stays.select(*STAY_KEY, "longi", "lati", "duration", "grid_first_time", "grid_last_time")
 
 
 # DuckDB SQL CTE stating the stay-point rule over the usable lines (oracle for tests).

@@ -76,3 +76,24 @@ def test_haversine_matches_formula(spark):
 def test_haversine_keeps_null(spark):
     df = spark.createDataFrame([(None, 1.0, 2.0, 3.0)], "a double, b double, c double, d double")
     assert df.select(geo.haversine_m(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0] is None
+
+
+def test_levels_by_code_or_metres():
+    assert grid.resolve_level(4) == 4
+    assert grid.resolve_level(500) == 4
+    assert grid.resolve_level(10000) == 9
+    with pytest.raises(ValueError):
+        grid.resolve_level(300)
+    with pytest.raises(ValueError):
+        grid.resolve_level(3)
+
+
+def test_normalize_times_and_dwell(spark):
+    from staytrace.operators.periods import normalize_times
+    from staytrace.operators.stays import with_dwell_minutes
+    df = spark.createDataFrame([("20231001235930",), ("20231032000000",), (None,)], "t string")
+    got = [tuple(r) for r in normalize_times(df, ["t"]).select("t_text", "t_day_id", "t_month_id").collect()]
+    assert got == [("2023-10-01", "20231001", "202310"), (None, None, None), (None, None, None)]
+    spans = df.select(parse_compact_time(F.lit("20231001100000")).alias("grid_first_time"),
+                      parse_compact_time(F.lit("20231001130059")).alias("grid_last_time")).limit(1)
+    assert with_dwell_minutes(spans).first().duration == 180
