@@ -305,6 +305,16 @@ SELECT t.d_city_id, e.day_id, count(DISTINCT t.mdn) AS visitors, count(*) AS tou
 FROM ends e JOIN city_tourists t
   ON CAST(strptime(t.day_id, '%Y%m%d') AS DATE) BETWEEN e.d - INTERVAL 6 DAY AND e.d
 WHERE t.d_city_id IS NOT NULL GROUP BY ALL""")
+    out["overnight_tourists"] = with_ctes(*base_ctes(admin=True, sightings=True, city_tourists=True), body="""
+SELECT t.day_id, t.mdn, t.d_city_id FROM city_tourists t
+WHERE t.d_city_id IS NOT NULL AND EXISTS (
+  SELECT 1 FROM feed_sightings s JOIN admin a ON a.county_id = s.county_id
+  WHERE s.mdn = t.mdn AND a.city_id = t.d_city_id AND hour(s.seen_at) < 5
+    AND CAST(s.seen_at AS DATE) = CAST(strptime(t.day_id, '%Y%m%d') AS DATE) + INTERVAL 1 DAY)""")
+    out["backfill_tourism_days"] = with_ctes(*base_ctes(city_tourists=True, province_tourists=True), body="""
+SELECT day_id, 'city' AS level, d_city_id AS region_id, count(*) AS tourists FROM city_tourists GROUP BY ALL
+UNION ALL
+SELECT day_id, 'province', d_province_id, count(*) FROM province_tourists GROUP BY ALL""")
     return out
 
 

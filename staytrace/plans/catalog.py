@@ -464,11 +464,12 @@ def daily_tourism_report(spark: SparkSession, root: str, day_ids: list[str] | No
 
 
 def backfill_tourism_days(spark: SparkSession, root: str, first_day: str | None = None,
-                          last_day: str | None = None) -> DataFrame:
+                          last_day: str | None = None, days_per_run: int = 5) -> DataFrame:
     """Days processed in order with durable progress; tourists per day, level and region."""
     i = Inputs(spark, root)
     wh = _fresh_warehouse(spark, "backfill")
-    return daily_plan.backfill(spark, i.feed_lines, i.profiles, i.admin_raw, wh, first_day, last_day)
+    return daily_plan.backfill(spark, i.feed_lines, i.profiles, i.admin_raw, wh, first_day, last_day,
+                               days_per_run=days_per_run)
 
 
 # ---------------------------------------------------------------- streaming

@@ -173,11 +173,13 @@ def mark_finished(spark: SparkSession, warehouse: Warehouse, day_id: str) -> Non
 
 def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, admin_codes: DataFrame,
              warehouse: Warehouse, first_day: str | None = None, last_day: str | None = None,
-             store=None, stop_after: int | None = None) -> DataFrame:
+             store=None, stop_after: int | None = None, days_per_run: int = 1) -> DataFrame:
     """Process delivered days from ``first_day`` to ``last_day`` in order, resumably.
 
-    A day counts as finished only after all its outputs are written and its marker is
-    stored; finished days are skipped on a restart. ``stop_after`` stops after that many
+    Days run in order, ``days_per_run`` consecutive unfinished days at a time (one run
+    replaces exactly its days' partitions). A day counts as finished only after all its
+    outputs are written and its marker is stored; finished days are skipped on a restart
+    and an interrupted run is redone from the start. ``stop_after`` stops after that many
     newly processed days (to exercise a restart). Returns tourist counts per (day, level,
     region) over the stored tourist tables for the range.
     """
@@ -192,13 +194,14 @@ def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
         # all the days (a monthly snapshot is as large as the subscriber base).
         months = sorted({d[:6] for d in todo})
         usable = checkpointed(profiles_src.usable_profiles(profiles.where(F.col("month_id").isin(months))))
-    processed = 0
-    for d in todo:
-        if stop_after is not None and processed >= stop_after:
-            break
-        run_days(spark, feed_lines, profiles, admin, warehouse, [d], store=store, usable_profiles=usable)
-        mark_finished(spark, warehouse, d)
-        processed += 1
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    step = max(1, days_per_run)
+    for k in range(0, len(todo), step):
+        batch = todo[k:k + step]
+        run_days(spark, feed_lines, profiles, admin, warehouse, batch, store=store, usable_profiles=usable)
+        for d in batch:
+            mark_finished(spark, warehouse, d)
     return stored_tourist_counts(spark, warehouse, days)
 
 

@@ -61,6 +61,9 @@ def test_backfill_resumes_after_a_stop(spark, tables, scratch):
     resumed = rows(daily.backfill(*args, wh, first, last))
     assert resumed == whole
     assert daily.finished_days(spark, wh) == set(days[:4])
+    batched = rows(daily.backfill(*args, daily.Warehouse(os.path.join(scratch, "batched")), first, last,
+                                  days_per_run=3))
+    assert batched == whole
 
 
 def test_hash_store_upsert_keeps_absent_fields(spark, scratch):
