@@ -8,10 +8,10 @@ first to last sighting and some sighting in it is more than 10 km from the home
 Runs are found in two levels so that one very active subscriber never lands in a single
 huge window partition:
 
-1. sightings are cut into hour buckets and runs are found inside each (subscriber,
+1. sightings are cut into 15-minute buckets and runs are found inside each (subscriber,
    bucket) with ``lag`` and a running sum; each piece is reduced to a summary row
    (first and last time and point, track length inside it, farthest distance from home);
-2. the pieces, a handful per subscriber and hour, are stitched per subscriber in time
+2. the pieces, a handful per subscriber and bucket, are stitched per subscriber in time
    order: neighbouring pieces of the same region join into one run, adding the step
    between them to the track length.
 
@@ -36,9 +36,16 @@ SOURCE_TYPE = "residence"
 REGION_OF = {"city": "city_id", "province": "prov_id"}
 
 
-def _hour_index(ts: F.Column) -> F.Column:
-    """Hours since 1970-01-01 of a zone-free timestamp."""
-    return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(ts)
+# Width of the time buckets runs are first found in; narrower buckets bound the window
+# partition of a very active handset more tightly, at the cost of more pieces to stitch.
+BUCKET_MINUTES = 15
+
+
+def _bucket_index(ts: F.Column, minutes: int) -> F.Column:
+    """Index of the ``minutes``-wide bucket since 1970-01-01 holding a zone-free timestamp."""
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
+    return day * (1440 // minutes) + F.floor(minute_of_day / minutes).cast("long")
 
 
 def _arrival_mode(speed_kmh: F.Column, bands) -> F.Column:
@@ -76,9 +83,11 @@ def located_sightings(sightings: DataFrame, profiles_usable: DataFrame, admin: D
                     lon.alias("lon"), lat.alias("lat"), geo.haversine_m(lon, lat, h_lon, h_lat).alias("home_m"))
 
 
-def region_runs(located: DataFrame) -> DataFrame:
+def region_runs(located: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Runs per (part, mdn): region, arrival, leave, farthest distance, track length, end points."""
-    s = located.withColumn("bucket", _hour_index(F.col("seen_at")))
+    if 1440 % bucket_minutes:
+        raise ValueError("bucket_minutes must divide a day")
+    s = located.withColumn("bucket", _bucket_index(F.col("seen_at"), bucket_minutes))
     order = ["seen_at", "grid_id", "county_id"]
     w1 = Window.partitionBy("part", "mdn", "bucket").orderBy(*order)
     prev_region = F.lag("region").over(w1)

@@ -30,13 +30,13 @@ def scan_runs(rows):
     return runs
 
 
-@pytest.mark.parametrize("part_col", ["day_id", "seen_month_id"])
-def test_city_runs_match_a_sequential_scan(spark, part_col):
+@pytest.mark.parametrize("part_col,bucket", [("day_id", 15), ("seen_month_id", 60), ("day_id", 1440)])
+def test_city_runs_match_a_sequential_scan(spark, part_col, bucket):
     root = data_root("sf0.01")
     i = Inputs(spark, root)
     sightings = catalog.normalize_feed_times(spark, root)
     loc = trips.located_sightings(sightings, i.profiles_usable, i.admin, "city", part_col)
-    got = trips.trips(trips.region_runs(loc)).toPandas()
+    got = trips.trips(trips.region_runs(loc, bucket)).toPandas()
     rows = loc.toPandas().sort_values(["part", "mdn", "seen_at", "grid_id", "county_id"])
     want = {}
     for (part, mdn), g in rows.groupby(["part", "mdn"], sort=False):
