@@ -27,6 +27,7 @@ from staytrace.operators import regions as regions_op
 from staytrace.operators import scenic as scenic_op
 from staytrace.operators import sightings as sightings_op
 from staytrace.operators import spatial as spatial_op
+from staytrace.operators import tourists as tourists_op
 from staytrace.operators import trips as trips_op
 from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
@@ -448,7 +449,12 @@ def publish_indicators(spark: SparkSession, root: str, store=None) -> DataFrame:
     Without a ``store`` the fields go to a file-backed store in a fresh run folder.
     """
     i = Inputs(spark, root)
-    packed = checkpointed(daily_plan.packed_indicators(i.city_tourists, i.province_tourists, i.profiles))
+    # Both levels come from one stay-profile join: materialise it once so the feed is
+    # parsed and joined a single time, whatever the optimizer reuses.
+    joined = checkpointed(i.stays_with_home)
+    city = tourists_op.tourists_from_joined(joined, i.admin, "city")
+    province = tourists_op.tourists_from_joined(joined, i.admin, "province")
+    packed = checkpointed(daily_plan.packed_indicators(city, province, i.profiles))
     if store is None:
         store = ParquetHashStore(spark, _fresh_warehouse(spark, "publish").store)
     store.upsert(packed)

@@ -119,13 +119,15 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
     run_profiles = profiles.where(F.col("month_id").isin(months))
     if usable_profiles is None:
         usable_profiles = profiles_src.usable_profiles(run_profiles)
-    joined = tourists_op.stays_with_home(stays, usable_profiles, month_id)
+    # One stay-profile join feeds both levels; keep it rather than joining twice.
+    joined = tourists_op.stays_with_home(stays, usable_profiles, month_id).persist(StorageLevel.MEMORY_AND_DISK)
     city = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "city"), warehouse.city_tourists, days,
                             f"{table_prefix}city_tourists" if register else None)
     province = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "province"),
                                 warehouse.province_tourists, days, f"{table_prefix}province_tourists" if register else None)
 
     classified.unpersist()
+    joined.unpersist()
     packed = checkpointed(packed_indicators(city, province, run_profiles, month_id))
     store.upsert(packed)
     return packed
