@@ -22,13 +22,18 @@ _VALUE_COLUMNS = tuple(c for c in PROFILE_COLUMNS if c not in ("mdn", "month_id"
 def usable_profiles(profiles: DataFrame, columns: tuple[str, ...] = ATTRIBUTE_COLUMNS) -> DataFrame:
     """One row per (mdn, month_id) whose rows are all identical (nulls equal).
 
-    The smallest and largest row of each key are compared; they are equal exactly when
-    the key has a single distinct row. Conflicting keys are dropped. Only ``columns``
-    (plus the key) are returned, but all 13 columns decide the conflict.
+    Exact and sort-free: the snapshot is hash-partitioned once on (mdn, month_id); the
+    distinct rows and the number of distinct rows per key are hash aggregates that reuse
+    that partitioning, and a shuffled hash join on the same keys keeps the keys with a
+    single distinct row. Conflicting keys are dropped. Only ``columns`` (plus the key) are
+    returned, but all 13 columns decide the conflict.
     """
-    row = F.struct(*_VALUE_COLUMNS)
-    agg = profiles.groupBy("mdn", "month_id").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    return agg.where(F.col("lo") == F.col("hi")).select("mdn", "month_id", *[F.col(f"lo.{c}").alias(c) for c in columns])
+    keyed = profiles.select("mdn", "month_id", *_VALUE_COLUMNS).repartition("mdn", "month_id")
+    distinct_rows = keyed.groupBy("mdn", "month_id", *_VALUE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    single = (distinct_rows.groupBy("mdn", "month_id").agg(F.count(F.lit(1)).alias("_distinct"))
+              .where(F.col("_distinct") == 1).select("mdn", "month_id"))
+    return distinct_rows.join(single.hint("shuffle_hash"), ["mdn", "month_id"], "left_semi").select(
+        "mdn", "month_id", *columns)
 
 
 def profile_conflicts(profiles: DataFrame) -> DataFrame:
