@@ -30,13 +30,18 @@ DEPTH = 5
 #: depth), and of all training tokens for a token to be looked up in memory.
 KEPT_SHARE, COMMON_SHARE = 2.0**-23, 2.0**-20
 #: Bytes coded at a time, and distinct entries held before they are handed on.
-BLOCK, HELD = 1 << 22, 3_000_000
+BLOCK, HELD = 1 << 21, 3_000_000
 #: Texts scored together; a row's number must fit in 16 bits.
 ROWS = 1 << 10
 #: Ends each text, and stands for what comes before it.
 END = "\n"
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``ROWS`` texts, which bounds what their codes take in memory."""
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, batch.num_rows, ROWS))
+
+
 def split_words(text: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Each text's runs of ``[^\\x20\\x09-\\x0D]`` with A-Z lower-cased, and their number.
 
@@ -159,8 +164,8 @@ def learn_bytes(training: DataFrame, share: float = KEPT_SHARE) -> ByteModel:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         out = lambda: pa.RecordBatch.from_arrays([pa.array(held.view(np.int64)), pa.array(counts)], ["code", "n"])
-        for batch in batches:
-            for codes, _ in coded_bytes(split_words(batch.column("text"))[0]):
+        for part in _parts(batches):
+            for codes, _ in coded_bytes(split_words(part.column("text"))[0]):
                 new, n = np.unique(codes, return_counts=True)
                 at, old = _lookup(held, new)
                 counts[at[old]] += n[old]
@@ -212,22 +217,20 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, common, counts = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS):
-                part = batch.slice(at, ROWS)
-                lists, n_words = split_words(part.column("text"))
-                scores = np.zeros(len(lists))
-                for codes, rows in coded_bytes(lists):
-                    scores += np.bincount(*model.by_row(codes, rows), len(lists))
-                flat, owner = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-                n = counts[pc.fill_null(pc.index_in(flat, common), -1).to_numpy()]
-                rare = (n == 0) & pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
-                sizes = np.bincount(owner[rare], minlength=len(lists))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + len(lists))), part.column("doc_id"), pa.array(n_words + 1), pa.array(np.bincount(owner, n > 0, len(lists)).astype(np.int64)),
-                     pa.array(np.bincount(owner, np.log10(n + 1), len(lists))), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), flat.filter(pa.array(rare))),
-                     pa.array(scores)], ["row", "doc_id", "n_tokens", "known", "logs", "rare", "score"])
-                row += len(lists)
+        for part in _parts(batches):
+            lists, n_words = split_words(part.column("text"))
+            scores = np.zeros(len(lists))
+            for codes, rows in coded_bytes(lists):
+                scores += np.bincount(*model.by_row(codes, rows), len(lists))
+            flat, owner = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            n = counts[pc.fill_null(pc.index_in(flat, common), -1).to_numpy()]
+            rare = (n == 0) & pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
+            sizes = np.bincount(owner[rare], minlength=len(lists))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + len(lists))), part.column("doc_id"), pa.array(n_words + 1), pa.array(np.bincount(owner, n > 0, len(lists)).astype(np.int64)),
+                 pa.array(np.bincount(owner, np.log10(n + 1), len(lists))), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), flat.filter(pa.array(rare))),
+                 pa.array(scores)], ["row", "doc_id", "n_tokens", "known", "logs", "rare", "score"])
+            row += len(lists)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select("doc_id", "text").mapInArrow(
