@@ -26,6 +26,8 @@ MAX_EDITS, MIN_CHARS = 2, 20
 SEED = 42
 #: Bits of the filter that picks the lines to fetch, and rows matched at a time.
 FILTER_BITS, BLOCK = 22, 1 << 20
+#: Places of the sixteen character counts in a 64-bit number.
+SHIFTS = np.arange(0, 64, 4, dtype=np.uint64)
 
 
 def segments(length: int, count: int) -> list[tuple[int, int]]:
@@ -74,13 +76,25 @@ def edit_distance(a: str, b: str, most: int) -> int:
     return min(score, most + 1)
 
 
+def character_counts(line: str) -> int:
+    """How many characters of 16 kinds a line has, each count modulo 16, in four bits each."""
+    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 15, minlength=16)
+    return int(((counts & 15).astype(np.uint64) << SHIFTS).sum())
+
+
+def counts_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """At most the sum of differences between character counts; an edit changes it by two or less."""
+    apart = ((a[:, None] >> SHIFTS) - (b[:, None] >> SHIFTS)) & np.uint64(15)
+    return np.minimum(apart, np.uint64(16) - apart).sum(axis=1)
+
+
 def _signatures(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``signature, probe, line_id``: hashes of what each line of ``lines`` (``line``) indexes and probes."""
+    """``signature, probe, line_id, counts``: hashes of what each line of ``lines`` (``line``) indexes and probes."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh64_intdigest, {}
         for batch in batches:
-            found, probe, owner = [], [], []
+            found, probe, owner, counts = [], [], [], []
             for line in set(batch.column("line").to_pylist()):
                 if (n := len(line)) not in plans:
                     plans[n] = ([(n, i, a, size) for i, (a, size) in enumerate(segments(n, edits + 1))], list(probes(n, edits)))
@@ -88,27 +102,29 @@ def _signatures(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
                     found += [digest(line[a:a + size].encode(), other * (edits + 1) + i) for other, i, a, size in plan]
                     probe += [bool(kind)] * len(plan)
                 owner += [digest(line.encode(), SEED)] * sum(map(len, plans[n]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(probe, pa.bool_()),
-                                              pa.array(np.array(owner, np.uint64).view(np.int64))], ["signature", "probe", "line_id"])
+                counts += [character_counts(line)] * sum(map(len, plans[n]))
+            signature, line_id, counts = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found, owner, counts))
+            yield pa.RecordBatch.from_arrays([signature, pa.array(probe, pa.bool_()), line_id, counts], ["signature", "probe", "line_id", "counts"])
 
-    return lines.where(F.length("line") >= max(min_chars, edits + 1)).select("line").mapInArrow(each, "signature long, probe boolean, line_id long")
+    return lines.where(F.length("line") >= max(min_chars, edits + 1)).select("line").mapInArrow(each, "signature long, probe boolean, line_id long, counts long")
 
 
-def _meetings(signatures: DataFrame) -> DataFrame:
-    """``a, b``: distinct pairs of lines of which one probes what the other indexes."""
+def _meetings(signatures: DataFrame, edits: int) -> DataFrame:
+    """``a, b``: distinct pairs of lines of which one probes what the other indexes, with like character counts."""
 
     def matched(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, probe, line = (table[c].to_numpy() for c in ("signature", "probe", "line_id"))
         order = np.lexsort((line, probe, key))
-        key, probe, line = key[order], probe[order], line[order]
+        key, probe, line, counts = key[order], probe[order], line[order], table["counts"].to_numpy().view(np.uint64)[order]
         new = np.append(True, (key[1:] != key[:-1]) | (probe[1:] != probe[:-1]) | (line[1:] != line[:-1]))[:len(key)]
-        key, probe, line = key[new], probe[new], line[new]
+        key, probe, line, counts = key[new], probe[new], line[new], counts[new]
         at, step = np.arange(len(key)), 0
         while at.size:
             step += 1
             at = at[at + step < len(key)]
             at = at[key[at] == key[at + step]]
             met = at[(probe[at] != probe[at + step]) & (line[at] != line[at + step])]
+            met = met[counts_apart(counts[met], counts[met + step]) <= 2 * edits]
             if met.size:
                 ends = line[met], line[met + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
@@ -130,7 +146,7 @@ def _meetings(signatures: DataFrame) -> DataFrame:
 
 def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``a, b``: hashes of all pairs of different lines of ``lines`` (``line``) within ``edits`` edits."""
-    met = stored(_meetings(_signatures(lines, edits, min_chars)))
+    met = stored(_meetings(_signatures(lines, edits, min_chars), edits))
     ends = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     slot = lambda c: F.shiftrightunsigned(c, 64 - FILTER_BITS)
     wanted = np.zeros(1 << FILTER_BITS, bool)  # a filter of fixed size: it lets few other lines pass
