@@ -67,7 +67,9 @@ def fit_kernel_model(samples: dict[str, list[np.ndarray]], landmarks: int = LAND
     languages = sorted(samples)
     texts = [(k, t) for k, lang in enumerate(languages) for t in samples[lang] if len(t)]
     marks = [t for lang in languages for t in [t for t in samples[lang] if len(t)][:landmarks]]
-    known = np.unique(np.concatenate([np.zeros(0, np.int64), *marks])).astype(np.int64)
+    if not marks:
+        return KernelModel([], np.zeros(1 << HASH_BITS, np.int32), np.zeros((1, 0), np.float32))
+    known = np.unique(np.concatenate(marks)).astype(np.int64)
     column = np.full(1 << HASH_BITS, len(known), np.int32)
     column[known] = np.arange(len(known))
     spectrum = np.zeros((len(known) + 1, len(marks)), np.float32)
