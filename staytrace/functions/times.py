@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COMPACT_TIME_PATTERN = "^[0-9]{14}$"
+COMPACT_TIME_PATTERN = "^[0-9]{12}[0-5][0-9]$"
 
 
 def parse_compact_time(text: Column) -> Column:
     """Parse ``yyyyMMddHHmmss`` into a zone-free timestamp.
 
     Null unless the text is exactly 14 digits forming a real calendar date and time
-    (hours 00-23); the fields are assembled with ``try_make_timestamp_ntz`` so the result
+    (hours 00-23, seconds 00-59); the fields are assembled with ``try_make_timestamp_ntz`` so the result
     never depends on the session time zone.
     """
     def part(pos: int, length: int) -> Column:

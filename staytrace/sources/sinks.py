@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -82,11 +82,12 @@ def write_day_partitions(df: DataFrame, path: str, day_ids: Iterable[str], parti
         (df.where(F.col(partition_col) == days[0]).select(*data_cols)
          .write.mode("overwrite").parquet(f"{path}/{partition_col}={days[0]}"))
         return read_day_table(spark, path, schema, days, partition_col)
-    ordered = df.where(F.col(partition_col).isin(days)).select(*data_cols, partition_col)
+    written = Observation()
+    ordered = (df.where(F.col(partition_col).isin(days)).select(*data_cols, partition_col)
+               .observe(written, F.collect_set(partition_col).alias("days")))
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    stored = read_day_table(spark, path, schema, days, partition_col)
-    present = {r[0] for r in stored.select(partition_col).distinct().collect()}
+    present = set(written.get["days"])
     data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
     for d in days:
         if d not in present:
@@ -94,23 +95,27 @@ def write_day_partitions(df: DataFrame, path: str, day_ids: Iterable[str], parti
     return read_day_table(spark, path, schema, days, partition_col)
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
+def _table_place(spark: SparkSession, name: str) -> tuple[str, str] | None:
+    """Kind (``EXTERNAL``, ``MANAGED``, ...) and location of a table; None if there is none."""
     if not spark.catalog.tableExists(name):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-    return next((r["data_type"] for r in rows if r["col_name"] == "Location"), None)
+    rows = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return rows.get("Type", ""), rows.get("Location", "")
 
 
 def register_day_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                        day_ids: Iterable[str], partition_col: str = "day_id") -> None:
     """Expose a day-partitioned folder to SQL as table ``name`` and add the given days.
 
-    The table is external: if ``name`` already points at another folder it is re-pointed
-    (dropping an external table's definition leaves its files in place).
+    The table is external: if ``name`` is an external table of another folder it is
+    re-pointed, which leaves that folder's files in place. If anything else has the name,
+    such as a managed table, whose files would go with it, an error is raised.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    location = _table_location(spark, name)
-    if location is not None and location.rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+    place = _table_place(spark, name)
+    if place is not None and place[1].rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
+        if place[0] != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; it is left as it is")
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{path}'")
     for d in sorted(set(day_ids)):

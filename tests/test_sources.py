@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from staytrace.operators import periods
@@ -48,3 +49,36 @@ def test_closed_month_gate(spark):
     rows = spark.createDataFrame([("202402", 1), ("202403", 2)], "month_id string, v int")
     assert [r.v for r in periods.only_closed_months(rows, days).collect()] == [1]
     assert [tuple(r) for r in periods.closed_months(days).collect()] == [("202402", 2)]
+
+
+def test_rerun_of_several_days_clears_a_day_that_became_empty(spark, scratch):
+    from staytrace.sources.sinks import read_day_table, write_day_partitions
+
+    rows = spark.createDataFrame([("a", "20230924"), ("b", "20230925")], "mdn string, day_id string")
+    path, days = f"{scratch}/days", ["20230924", "20230925"]
+    write_day_partitions(rows, path, days)
+    write_day_partitions(rows.where("mdn = 'a'"), path, days)
+    assert [tuple(r) for r in read_day_table(spark, path, rows.schema).collect()] == [("a", "20230924")]
+
+
+def test_registering_never_drops_a_managed_table(spark, scratch):
+    from staytrace.sources.sinks import register_day_table
+
+    name = "owned_by_someone_else"
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{scratch}/first' AS SELECT 1 AS x")
+    register_day_table(spark, name, f"{scratch}/second", spark.createDataFrame([], "mdn string, day_id string").schema, [])
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 1 AS x")
+    try:
+        with pytest.raises(ValueError):
+            register_day_table(spark, name, f"{scratch}/third", spark.createDataFrame([], "mdn string, day_id string").schema, [])
+        assert spark.table(name).count() == 1
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_second_sixty_is_no_time(spark):
+    from staytrace.functions.times import parse_compact_time
+
+    times = spark.createDataFrame([("20230924120060",), ("20230924120059",)], "t string")
+    assert [r[0] is None for r in times.select(parse_compact_time(F.col("t"))).collect()] == [True, False]
