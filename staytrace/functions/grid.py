@@ -101,17 +101,17 @@ def corner_units(degrees: Column, step: int | Column) -> Column:
     """Snap a coordinate in degrees down to a multiple of ``step`` (0.0001 degree units).
 
     The coordinate is scaled through its exact decimal form, so a point lying exactly on
-    a cell edge belongs to the cell that starts there (32.035 -> 320350, not 320349).
+    a cell edge belongs to the cell that starts there (32.035 -> 320350, not 320349). Null if the number is too large.
     """
     step_col = F.lit(step) if isinstance(step, int) else step
-    units = F.floor(degrees.cast("decimal(20,7)") * F.lit(10_000)).cast("long")
+    units = F.floor(degrees.try_cast("decimal(20,7)") * F.lit(10_000)).cast("long")
     return F.floor(units / step_col).cast("long") * step_col
 
 
 def point_to_cell(lon: Column, lat: Column, level: int) -> Column:
-    """Cell id at ``level`` holding the point; null for null or negative coordinates."""
+    """Cell id at ``level`` holding the point; null unless both coordinates are from 0 to 360."""
     step = LEVEL_STEPS[check_level(level)]
-    ok = lon.isNotNull() & lat.isNotNull() & (lon >= 0) & (lat >= 0)
+    ok = lon.between(0, 360) & lat.between(0, 360)
     return F.when(ok, encode_cell_id(corner_units(lon, step), corner_units(lat, step), level))
 
 

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from staytrace.functions.labels import label_text
 from staytrace.functions.times import day_key_to_date, date_to_day_key, month_of_day
 from staytrace.operators.indicators import tourists_with_profile
-from staytrace.sources.admin import MAX_ADMIN_ROWS, city_attributes, county_regions
-from staytrace.sources.joins import checked_broadcast
+from staytrace.sources.admin import city_attributes, county_regions
 
 TOURIST_COLUMNS = ("day_id", "mdn", "source_county_id", "d_city_id", "d_stay_time", "d_max_distance")
-PROFILE_COLUMNS = ("name", "gender", "age", "id_number", "number_attr", "trmnl_brand", "trmnl_price", "packg",
+PROFILE_COLUMNS = ("month_id", "name", "gender", "age", "id_number", "number_attr", "trmnl_brand", "trmnl_price", "packg",
                    "conpot", "resi_grid_id", "resi_county_id")
 
 
@@ -35,7 +34,8 @@ def flow_by_column(tourists: DataFrame, profiles_usable_full: DataFrame, column:
     col = column[0] if isinstance(column, (list, tuple)) else column
     if col not in TOURIST_COLUMNS and col not in PROFILE_COLUMNS:
         raise ValueError(f"unknown column {col!r}")
-    prof_cols = (col,) if col in PROFILE_COLUMNS else ()
+    # The join itself brings the profile's month.
+    prof_cols = (col,) if col in PROFILE_COLUMNS and col != "month_id" else ()
     joined = tourists_with_profile(tourists, profiles_usable_full, prof_cols)
     return (joined.select("day_id", "d_city_id", label_text(F.col(col)).alias("label"))
             .groupBy("day_id", "d_city_id", "label").agg(_rows().alias("flow")))
@@ -80,7 +80,7 @@ def stay_time_bands(tourists: DataFrame) -> DataFrame:
 
 def tourist_rollup(tourists: DataFrame, admin_full: DataFrame) -> DataFrame:
     """Rows and distinct subscribers per city, per province and overall, per day."""
-    cities = checked_broadcast(city_attributes(admin_full).select("city_id", "prov_id"), MAX_ADMIN_ROWS)
+    cities = F.broadcast(city_attributes(admin_full).select("city_id", "prov_id"))
     j = tourists.join(cities, tourists["d_city_id"] == cities["city_id"], "left").drop("city_id")
     agg = (j.rollup("day_id", "prov_id", "d_city_id")
            .agg(_rows().alias("tourist_rows"), F.countDistinct("mdn").alias("subscribers"),
@@ -111,7 +111,7 @@ def top_destination_cities(od: DataFrame, k: int = 5) -> DataFrame:
 
 def tourists_admin_enriched(tourists: DataFrame, admin_full: DataFrame) -> DataFrame:
     """Destination city's province, tier, belt and coastal flag; home county's type."""
-    cities = checked_broadcast(city_attributes(admin_full).drop("city_name"), MAX_ADMIN_ROWS)
+    cities = F.broadcast(city_attributes(admin_full).drop("city_name"))
     counties = county_regions(admin_full).select(F.col("county_id").alias("_c"), F.col("county_type").alias("home_county_type"))
     j = (tourists.join(cities, tourists["d_city_id"] == cities["city_id"], "left")
          .join(counties, tourists["source_county_id"] == counties["_c"], "left"))

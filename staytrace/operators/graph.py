@@ -1,6 +1,6 @@
 """Graph jobs: weighted PageRank of destination cities over tourists' moves.
 
-PageRank runs as sparse matrix joins and aggregates over the (city, city) move matrix;
+PageRank runs as joins and aggregates over the moves that occur;
 lineage is cut with reliable ``checkpoint()`` into the session's checkpoint folder.
 """
 
@@ -26,43 +26,35 @@ def city_moves(tourists: DataFrame) -> DataFrame:
     return moves.groupBy("src", F.col("d_city_id").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Sparse product of matrices stored as (i, j, v) rows."""
-    left = a.select("i", F.col("j").alias("k"), F.col("v").alias("va"))
-    right = b.select(F.col("i").alias("k"), "j", F.col("v").alias("vb"))
-    return left.join(right, "k").groupBy("i", "j").agg(F.sum(F.col("va") * F.col("vb")).alias("v"))
-
-
-def _matvec(a: DataFrame, x: DataFrame) -> DataFrame:
-    """Sparse matrix (i, j, v) times vector (node, x) -> (node, y)."""
-    return (a.join(x.select(F.col("node").alias("j"), "x"), "j")
-            .groupBy(F.col("i").alias("node")).agg(F.sum(F.col("v") * F.col("x")).alias("y")))
-
-
-def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, doublings: int = 8) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-10,
+                      steps_per_plan: int = 8) -> DataFrame:
     """PageRank over weighted edges (src, dst, w); dangling mass spreads uniformly. Ranks sum to 1.
 
-    With dangling mass spread like the teleport term, the ranks are proportional to
-    ``S = sum_k M^k b`` with ``M = d * P^T`` over the real edges and ``b = (1-d)/N``. The
-    series is summed by doubling (``S_2k = S_k + M^k S_k``, ``M^2k = M^k M^k``): after
-    ``doublings`` steps it holds 2^doublings terms (the remainder is below d^256 at the
-    default), using sparse joins and aggregates, with each step checkpointed to cut lineage.
+    Spreading dangling mass only scales all ranks alike, so the steps pass scores along the
+    edges that exist, ``x = (1-d)/N + d * P^T x``, and the result is scaled to sum to 1. A
+    plan holds several steps; its result is checkpointed, and the work ends when the scores
+    of two plans differ by less than ``tolerance`` in sum.
     """
     spark = edges.sparkSession
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().cache()
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    nodes = checkpointed(nodes)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    m = checkpointed(edges.join(out_w, "src").select(
-        F.col("dst").alias("i"), F.col("src").alias("j"), (F.lit(damping) * F.col("w") / F.col("out_w")).alias("v")))
-    s = checkpointed(nodes.select("node", F.lit((1.0 - damping) / n).alias("x")))
-    for _ in range(doublings):
-        ms = _matvec(m, s)
-        s = checkpointed(s.join(ms, "node", "left").select("node", (F.col("x") + F.coalesce("y", F.lit(0.0))).alias("x")))
-        m = checkpointed(_matmul(m, m))
-    total = s.agg(F.sum("x")).first()[0]
-    return s.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+    links = checkpointed(edges.join(out_w, "src").select("src", "dst", (damping * F.col("w") / F.col("out_w")).alias("v")))
+    base = nodes.select("node", F.lit((1.0 - damping) / n).alias("x"))
+    scores, change = base, 1.0
+    while change > tolerance:
+        new = scores
+        for _ in range(steps_per_plan):
+            passed = links.join(new, links["src"] == new["node"]).select(F.col("dst").alias("node"), (F.col("v") * F.col("x")).alias("x"))
+            new = base.unionByName(passed).groupBy("node").agg(F.sum("x").alias("x"))
+        new = checkpointed(new)
+        change = new.join(scores.withColumnRenamed("x", "_old"), "node").agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0]
+        scores = new
+    total = scores.agg(F.sum("x")).first()[0]
+    return scores.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def destination_rank(tourists: DataFrame, **kw) -> DataFrame:

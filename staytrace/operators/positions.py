@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.sources.joins import checked_broadcast
-
-# Sectors grow slowly with the network; above this they are shuffle-joined.
-MAX_SECTOR_ROWS = 5_000_000
 
 
 def locate_by_sector(positions: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -17,11 +13,11 @@ def locate_by_sector(positions: DataFrame, sectors: DataFrame) -> DataFrame:
     ``filled`` is 'none' when any of the three is still null, else 'sector' when any
     value came from the sector, else 'feed'.
     """
-    sec = checked_broadcast(sectors.select(
+    sec = sectors.select(
         F.col("bsid").alias("_bsid"),
         F.nullif(F.col("center_longi"), F.lit("")).try_cast("double").alias("_lon"),
         F.nullif(F.col("center_lati"), F.lit("")).try_cast("double").alias("_lat"),
-        F.nullif(F.col("country_id"), F.lit("")).alias("_county")), MAX_SECTOR_ROWS)
+        F.nullif(F.col("country_id"), F.lit("")).alias("_county"))
     j = positions.join(sec, positions["bsid"] == sec["_bsid"], "left")
     lon = F.coalesce("longi", "_lon")
     lat = F.coalesce("lati", "_lat")

@@ -51,18 +51,15 @@ def profile_changes_history(profiles_usable: DataFrame) -> DataFrame:
 def profile_asof_join(stays: DataFrame, profiles_usable: DataFrame) -> DataFrame:
     """Each stay point with the latest usable profile month not after the stay's month.
 
-    Resolved at the grain of distinct (subscriber, month) keys first, which bounds the
-    range join by the number of snapshots; the stays then take the answer by an equi-join.
+    A subscriber has one usable snapshot a month at most, so these fit in an array that the
+    stays join once and pick from.
     """
-    s = stays.select("day_id", "mdn", "grid_id", "county_id", month_of_day(F.col("day_id")).alias("stay_month"))
-    keys = s.select("mdn", "stay_month").distinct()
-    p = profiles_usable.select("mdn", F.col("month_id").alias("profile_month_id"), "resi_grid_id", "resi_county_id")
-    cand = keys.join(p, (keys["mdn"] == p["mdn"]) & (p["profile_month_id"] <= keys["stay_month"]), "inner").drop(p["mdn"])
-    best = cand.groupBy("mdn", "stay_month").agg(
-        F.max_by(F.struct("profile_month_id", "resi_grid_id", "resi_county_id"), "profile_month_id").alias("b"))
-    best = best.select("mdn", "stay_month", "b.profile_month_id", "b.resi_grid_id", "b.resi_county_id")
-    return (s.join(best, ["mdn", "stay_month"], "left")
-            .select("day_id", "mdn", "grid_id", "county_id", "profile_month_id", "resi_grid_id", "resi_county_id"))
+    snapshots = profiles_usable.groupBy("mdn").agg(F.array_sort(F.collect_list(
+        F.struct(F.col("month_id").alias("profile_month_id"), "resi_grid_id", "resi_county_id"))).alias("_all"))
+    month = month_of_day(F.col("day_id"))
+    known = F.filter("_all", lambda p: p["profile_month_id"] <= month)
+    return (stays.join(snapshots, "mdn", "left").withColumn("_p", F.try_element_at(known, F.lit(-1)))
+            .select("day_id", "mdn", "grid_id", "county_id", "_p.profile_month_id", "_p.resi_grid_id", "_p.resi_county_id"))
 
 
 # ---------------------------------------------------------------- DuckDB oracle SQL

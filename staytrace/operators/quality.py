@@ -11,17 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.functions.times import day_key_to_date, sighting_times
+from staytrace.functions.times import day_key_to_date
 from staytrace.sources import feeds
-from staytrace.sources.admin import MAX_ADMIN_ROWS
-from staytrace.sources.joins import checked_broadcast
 
-# Dimension tables keyed by cell or sector grow slowly; above this they are shuffle-joined.
-MAX_DIMENSION_ROWS = 5_000_000
 
-
-def _latest_sighting_date(start_time: F.Column) -> F.Column:
-    return F.to_date(F.array_max(sighting_times(start_time)))
+def _latest_sighting_date() -> F.Column:
+    return F.to_date(F.array_max(feeds.SEEN_TIMES))
 
 
 def feed_quality_daily(feed_lines: DataFrame) -> DataFrame:
@@ -30,7 +25,7 @@ def feed_quality_daily(feed_lines: DataFrame) -> DataFrame:
     distinct_texts = (feed_lines.select("day_id", "feed", text.alias("line"))
                       .groupBy("day_id", "feed", "line").agg(F.count(F.lit(1)).alias("n")))
     classified = feeds.classify_feed_lines(distinct_texts.withColumnRenamed("n", "_n_rows"))
-    late = (F.col("reason").isNull() & (_latest_sighting_date(F.col("start_time")) < day_key_to_date(F.col("day_id"))))
+    late = (F.col("reason").isNull() & (_latest_sighting_date() < day_key_to_date(F.col("day_id"))))
 
     def count_if(cond: F.Column) -> F.Column:
         return F.sum(F.when(cond, F.col("_n_rows")).otherwise(F.lit(0))).cast("long")
@@ -57,7 +52,7 @@ def duplicate_feed_lines(feed_lines: DataFrame) -> DataFrame:
 
 def late_feed_records(usable: DataFrame) -> DataFrame:
     """Usable lines whose latest sighting falls on a date before their delivered day."""
-    days_late = F.datediff(day_key_to_date(F.col("day_id")), _latest_sighting_date(F.col("start_time")))
+    days_late = F.datediff(day_key_to_date(F.col("day_id")), _latest_sighting_date())
     return (usable.select("day_id", "feed", days_late.cast("int").alias("days_late"))
             .where(F.col("days_late") > 0)
             .groupBy("day_id", "feed", "days_late").agg(F.count(F.lit(1)).alias("lines")))
@@ -70,20 +65,20 @@ def unknown_county_codes(usable: DataFrame, profiles: DataFrame, sectors: DataFr
             .unionByName(sectors.select(F.lit("sectors").alias("source"), F.col("country_id").alias("county_id"))))
     used = used.where(F.col("county_id").isNotNull() & (F.col("county_id") != ""))
     counts = used.groupBy("source", "county_id").agg(F.count(F.lit(1)).alias("occurrences"))
-    known = checked_broadcast(admin.select("county_id"), MAX_ADMIN_ROWS)
+    known = F.broadcast(admin.select("county_id"))
     return counts.join(known, "county_id", "left_anti").select("source", "county_id", "occurrences")
 
 
 def tag_stay_cells(stays: DataFrame, grid_tags: DataFrame) -> DataFrame:
     """Each stay point with its cell's urban/suburban flag and land-use type (null if untagged)."""
-    tags = checked_broadcast(grid_tags.select("grid_id", "county_type", "grid_type"), MAX_DIMENSION_ROWS)
+    tags = grid_tags.select("grid_id", "county_type", "grid_type")
     return stays.select("day_id", "mdn", "grid_id", "county_id", "duration").join(tags, "grid_id", "left").select(
         "day_id", "mdn", "grid_id", "county_id", "duration", "county_type", "grid_type")
 
 
 def untagged_stay_cells(stays: DataFrame, grid_tags: DataFrame) -> DataFrame:
     """Stay cells with no land-use tag: stay points, subscribers and minutes per cell."""
-    tags = checked_broadcast(grid_tags.select("grid_id"), MAX_DIMENSION_ROWS)
+    tags = grid_tags.select("grid_id")
     return (stays.join(tags, "grid_id", "left_anti")
             .groupBy("grid_id")
             .agg(F.count(F.lit(1)).alias("stay_points"), F.countDistinct("mdn").cast("long").alias("subscribers"),
@@ -132,7 +127,7 @@ def profile_coverage(usable: DataFrame, profiles_usable: DataFrame) -> DataFrame
 def noisy_subscribers(usable: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Subscribers whose share of a day's usable lines exceeds ``threshold``."""
     per = usable.groupBy("day_id", "mdn").agg(F.count(F.lit(1)).alias("lines"))
-    totals = usable.groupBy("day_id").agg(F.count(F.lit(1)).alias("_total"))
+    totals = per.groupBy("day_id").agg(F.sum("lines").alias("_total"))
     # One row per delivered day: a calendar-sized table.
     j = per.join(F.broadcast(totals), "day_id")
     return (j.withColumn("share", F.col("lines") / F.col("_total"))

@@ -11,9 +11,11 @@ huge window partition:
 1. sightings are cut into 15-minute buckets and runs are found inside each (subscriber,
    bucket) with ``lag`` and a running sum; each piece is reduced to a summary row
    (first and last time and point, track length inside it, farthest distance from home);
-2. the pieces, a handful per subscriber and bucket, are stitched per subscriber in time
-   order: neighbouring pieces of the same region join into one run, adding the step
-   between them to the track length.
+2. the first and last piece of each bucket are stitched per subscriber in time order:
+   neighbouring pieces of the same region join into one run, adding the step between them
+   to the track length. A piece between those two begins and ends within its bucket, which
+   is too short for a trip; all that later runs need of it is where the subscriber came
+   from and when they were last at home, and the bucket's last piece carries that along.
 
 Runs are then ordered per subscriber once more (few rows) to add the previous region,
 the departure from home, whether the subscriber has left (status 0) and the arrival
@@ -83,12 +85,22 @@ def located_sightings(sightings: DataFrame, profiles_usable: DataFrame, admin: D
                     lon.alias("lon"), lat.alias("lat"), geo.haversine_m(lon, lat, h_lon, h_lat).alias("home_m"))
 
 
+def _home_leave() -> F.Column:
+    return F.when(F.col("region") == F.col("home_region"), F.col("last.seen_at"))
+
+
 def region_runs(located: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Runs per (part, mdn): region, arrival, leave, farthest distance, track length, end points."""
-    if 1440 % bucket_minutes:
-        raise ValueError("bucket_minutes must divide a day")
-    s = located.withColumn("bucket", _bucket_index(F.col("seen_at"), bucket_minutes))
+    """Runs per (part, mdn) that can be trips, and those beside them.
+
+    Each has its region, first and last sighting, farthest distance from home and track
+    length, the region and last sighting of the run before it (``before``) and the latest
+    time at home in runs that were left out just before it (``home_before``).
+    """
+    if 1440 % bucket_minutes or bucket_minutes > MIN_TRIP_MINUTES:
+        raise ValueError(f"bucket_minutes must divide a day and be at most {MIN_TRIP_MINUTES}")
     order = ["seen_at", "grid_id", "county_id"]
+    s = located.dropDuplicates(["part", "mdn", *order])
+    s = s.withColumn("bucket", _bucket_index(F.col("seen_at"), bucket_minutes))
     w1 = Window.partitionBy("part", "mdn", "bucket").orderBy(*order)
     prev_region = F.lag("region").over(w1)
     s = s.withColumn("_new", F.when(prev_region.isNull() | (prev_region != F.col("region")), 1).otherwise(0))
@@ -101,31 +113,43 @@ def region_runs(located: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> Dat
         F.min_by(F.struct("seen_at", "lon", "lat"), key).alias("first"),
         F.max_by(F.struct("seen_at", "lon", "lat"), key).alias("last"),
         F.sum("_step").alias("track"), F.max("home_m").alias("home_m"))
+    in_bucket = Window.partitionBy("part", "mdn", "bucket").orderBy("_piece")
+    here = F.struct("region", "last")
+    ends = (pieces.withColumn("_before", F.lag(here).over(in_bucket))
+            .withColumn("_home_before", F.max(_home_leave()).over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_is_last", F.lead("_piece").over(in_bucket).isNull())
+            .where(F.col("_before").isNull() | F.col("_is_last")))
     w2 = Window.partitionBy("part", "mdn").orderBy("bucket", "_piece")
-    prev2 = F.lag("region").over(w2)
-    pieces = pieces.withColumn("_new", F.when(prev2.isNull() | (prev2 != F.col("region")), 1).otherwise(0))
-    joint = geo.haversine_m(F.lag("last.lon").over(w2), F.lag("last.lat").over(w2), F.col("first.lon"), F.col("first.lat"))
-    pieces = (pieces.withColumn("_joint", F.when(F.col("_new") == 0, joint).otherwise(F.lit(0.0)))
-              .withColumn("_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))))
-    return pieces.groupBy("part", "mdn", "_run").agg(
+    ends = ends.withColumn("_before", F.coalesce("_before", F.lag(here).over(w2)))
+    came_from = F.col("_before.region")
+    ends = ends.withColumn("_new", F.when(came_from.isNull() | (came_from != F.col("region")), 1).otherwise(0))
+    joint = geo.haversine_m(F.col("_before.last.lon"), F.col("_before.last.lat"), F.col("first.lon"), F.col("first.lat"))
+    ends = (ends.withColumn("_joint", F.when(F.col("_new") == 0, joint).otherwise(F.lit(0.0)))
+            .withColumn("_run", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))))
+    place = F.struct("bucket", "_piece")
+    return ends.groupBy("part", "mdn", "_run").agg(
         F.first("region").alias("region"), F.first("home_region").alias("home_region"),
-        F.min_by(F.col("first"), F.col("bucket")).alias("first"), F.max_by(F.col("last"), F.col("bucket")).alias("last"),
-        (F.sum("track") + F.sum("_joint")).alias("track_m"), F.max("home_m").alias("max_home_m"))
+        F.min_by("first", place).alias("first"), F.max_by("last", place).alias("last"),
+        (F.sum("track") + F.sum("_joint")).alias("track_m"), F.max("home_m").alias("max_home_m"),
+        F.min_by("_before", place).alias("before"), F.max("_home_before").alias("home_before"))
 
 
 def trips(runs: DataFrame, speed_bands=DEFAULT_SPEED_BANDS, min_minutes: float = MIN_TRIP_MINUTES,
           min_metres: float = MIN_TRIP_METRES) -> DataFrame:
-    """Runs with their context (previous region, departure, status, arrival mode), then the tourist test."""
+    """Runs with their context (previous region, departure, status, arrival mode), then the tourist test.
+
+    ``min_minutes`` must not be less than the buckets' width.
+    """
     w = Window.partitionBy("part", "mdn").orderBy("_run")
-    prev_last = F.lag("last").over(w)
-    gap_h = F.timestamp_diff("SECOND", prev_last["seen_at"], F.col("first.seen_at")) / 3600.0
-    move_m = geo.haversine_m(prev_last["lon"], prev_last["lat"], F.col("first.lon"), F.col("first.lat"))
+    before = F.col("before.last")
+    gap_h = F.timestamp_diff("SECOND", before["seen_at"], F.col("first.seen_at")) / 3600.0
+    move_m = geo.haversine_m(before["lon"], before["lat"], F.col("first.lon"), F.col("first.lat"))
     speed = F.when(gap_h > 0, move_m / 1000.0 / gap_h)
-    home_leave = F.when(F.col("region") == F.col("home_region"), F.col("last.seen_at"))
+    departure = F.greatest(F.max(_home_leave()).over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                           F.max("home_before").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     ctx = runs.select(
         "part", "mdn", "_run", "region", "home_region", "first", "last", "track_m", "max_home_m",
-        F.lag("region").over(w).alias("o_region"),
-        F.last(home_leave, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("departure_time"),
+        F.col("before.region").alias("o_region"), departure.alias("departure_time"),
         F.when(F.lead("_run").over(w).isNull(), 1).otherwise(0).alias("status"),
         _arrival_mode(speed, speed_bands).alias("d_arrive_means"))
     minutes = F.timestamp_diff("SECOND", F.col("first.seen_at"), F.col("last.seen_at")) / 60.0

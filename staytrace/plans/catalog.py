@@ -31,14 +31,26 @@ from staytrace.operators import tourists as tourists_op
 from staytrace.operators import trips as trips_op
 from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
-from staytrace.sources.sinks import ParquetHashStore, checkpointed, shared_dir
+from staytrace.sources import feeds
+from staytrace.sources.sinks import (ParquetHashStore, checkpointed, publish_levels, read_day_table, shared_dir,
+                                    stored_days)
 from staytrace.streaming import jobs as stream_jobs
 from staytrace.sources import profiles as profiles_src
 
 
-def merge_location(spark: SparkSession, root: str) -> DataFrame:
-    """Typed positions: every line with ten fields or more, repeats kept, with its feed."""
-    return Inputs(spark, root).positions
+def merge_location(spark: SparkSession, root: str, warehouse: str | None = None,
+                   day_ids: list[str] | None = None) -> DataFrame:
+    """Typed positions: every line with ten fields or more, repeats kept, with its feed.
+
+    With a ``warehouse`` folder, positions and rejects of ``day_ids`` (default: all) are
+    stored there first.
+    """
+    i = Inputs(spark, root)
+    if warehouse is None:
+        return i.positions
+    days = day_ids or daily_plan.delivered_days(i.feed_lines)
+    lines = i.feed_lines.where(F.col("day_id").isin(days))
+    return daily_plan.store_positions(feeds.classify_feed_lines(lines), daily_plan.Warehouse(warehouse), days)
 
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -46,9 +58,18 @@ def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     return Inputs(spark, root).rejects
 
 
-def stay_points(spark: SparkSession, root: str) -> DataFrame:
-    """One stay point per (day, subscriber, cell, county) of usable lines."""
-    return Inputs(spark, root).stays
+def stay_points(spark: SparkSession, root: str, warehouse: str | None = None,
+                day_ids: list[str] | None = None) -> DataFrame:
+    """One stay point per (day, subscriber, cell, county) of usable lines.
+
+    With a ``warehouse`` folder, they are made from the positions stored there, and stored.
+    """
+    if warehouse is None:
+        return Inputs(spark, root).stays
+    wh = daily_plan.Warehouse(warehouse)
+    days = day_ids or sorted(stored_days(spark, wh.positions))
+    usable = feeds.usable_positions(read_day_table(spark, wh.positions, days))
+    return daily_plan.store_stay_points(usable, wh, days)
 
 
 def load_admin_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -61,14 +82,30 @@ def profile_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return profiles_src.profile_conflicts(Inputs(spark, root).profiles)
 
 
-def city_tourists(spark: SparkSession, root: str) -> DataFrame:
-    """Tourists per day and city."""
-    return Inputs(spark, root).city_tourists
+def _stored_tourists(spark: SparkSession, root: str, level: str, warehouse: str, day_ids: list[str] | None) -> DataFrame:
+    i, wh = Inputs(spark, root), daily_plan.Warehouse(warehouse)
+    days = day_ids or sorted(stored_days(spark, wh.stay_points))
+    joined = tourists_op.stays_with_home(read_day_table(spark, wh.stay_points, days), i.profiles_usable)
+    return daily_plan.store_tourists(joined, i.admin, level, wh, days)
+
 
+def city_tourists(spark: SparkSession, root: str, warehouse: str | None = None,
+                  day_ids: list[str] | None = None) -> DataFrame:
+    """Tourists per day and city.
+
+    With a ``warehouse`` folder, they are made from the stay points stored there, and stored.
+    """
+    if warehouse is None:
+        return Inputs(spark, root).city_tourists
+    return _stored_tourists(spark, root, "city", warehouse, day_ids)
 
-def province_tourists(spark: SparkSession, root: str) -> DataFrame:
-    """Tourists per day and province, computed from stay points."""
-    return Inputs(spark, root).province_tourists
+
+def province_tourists(spark: SparkSession, root: str, warehouse: str | None = None,
+                      day_ids: list[str] | None = None) -> DataFrame:
+    """Tourists per day and province, from stay points; ``warehouse`` as for cities."""
+    if warehouse is None:
+        return Inputs(spark, root).province_tourists
+    return _stored_tourists(spark, root, "province", warehouse, day_ids)
 
 
 def city_indicators(spark: SparkSession, root: str) -> DataFrame:
@@ -438,9 +475,16 @@ def scenic_cell_list_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily chain and sinks
 
-def _fresh_warehouse(spark: SparkSession, job: str) -> daily_plan.Warehouse:
-    """A new folder for one run's tables under the session's shared checkpoint folder."""
-    return daily_plan.Warehouse(shared_dir(spark, "staytrace-runs", f"{job}-{uuid.uuid4().hex}"))
+def _warehouse(spark: SparkSession, folder: str | None, job: str) -> tuple[daily_plan.Warehouse, str | None]:
+    """The tables under ``folder`` and the prefix of their SQL names.
+
+    Without a folder, the run gets a new one in the session's shared checkpoint folder, and
+    its tables get names of their own.
+    """
+    if folder is not None:
+        return daily_plan.Warehouse(folder), ""
+    run = f"{job}_{uuid.uuid4().hex}"
+    return daily_plan.Warehouse(shared_dir(spark, "staytrace-runs", run)), f"{run}_"
 
 
 def publish_indicators(spark: SparkSession, root: str, store=None) -> DataFrame:
@@ -456,65 +500,72 @@ def publish_indicators(spark: SparkSession, root: str, store=None) -> DataFrame:
     province = tourists_op.tourists_from_joined(joined, i.admin, "province")
     packed = checkpointed(daily_plan.packed_indicators(city, province, i.profiles))
     if store is None:
-        store = ParquetHashStore(spark, _fresh_warehouse(spark, "publish").store)
-    store.upsert(packed)
+        store = ParquetHashStore(spark, _warehouse(spark, None, "publish")[0].store)
+    publish_levels(store, packed)
     return packed
 
 
 def daily_tourism_report(spark: SparkSession, root: str, day_ids: list[str] | None = None,
-                         month_id: str | None = None, store=None) -> DataFrame:
-    """The whole daily chain from raw feeds to published indicators for the given days."""
+                         month_id: str | None = None, store=None, warehouse: str | None = None) -> DataFrame:
+    """The whole daily chain from raw feeds to published indicators for the given days.
+
+    Tables are kept in the ``warehouse`` folder, where a later run replaces only its days.
+    """
     i = Inputs(spark, root)
-    wh = _fresh_warehouse(spark, "daily")
-    return daily_plan.run_days(spark, i.feed_lines, i.profiles, i.admin_raw, wh, day_ids, month_id, store)
+    wh, prefix = _warehouse(spark, warehouse, "daily")
+    return daily_plan.run_days(spark, i.feed_lines, i.profiles, i.admin_raw, wh, day_ids, month_id, store, prefix)
 
 
 def backfill_tourism_days(spark: SparkSession, root: str, first_day: str | None = None,
-                          last_day: str | None = None, days_per_run: int = 5) -> DataFrame:
-    """Days processed in order with durable progress; tourists per day, level and region."""
+                          last_day: str | None = None, days_per_run: int = 5, warehouse: str | None = None,
+                          stop_after: int | None = None) -> DataFrame:
+    """Days processed in order with durable progress; tourists per day, level and region.
+
+    Called again with the same ``warehouse`` folder, it goes on at the first unfinished day.
+    """
     i = Inputs(spark, root)
-    wh = _fresh_warehouse(spark, "backfill")
+    wh, prefix = _warehouse(spark, warehouse, "backfill")
     return daily_plan.backfill(spark, i.feed_lines, i.profiles, i.admin_raw, wh, first_day, last_day,
-                               days_per_run=days_per_run)
+                               days_per_run=days_per_run, stop_after=stop_after, table_prefix=prefix)
 
 
 # ---------------------------------------------------------------- streaming
+# With the same ``warehouse`` folder, each of these jobs goes on where it stopped.
 
 def _feed_stream(spark: SparkSession, root: str):
     """The input folder's feed lines, read as a file stream."""
     return stream_jobs.read_feed_stream(spark, root, "feed_lines.parquet")
 
 
-def streaming_positions_ingest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_positions_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Positions appended exactly once by a restartable stream over the feed lines."""
-    wh = _fresh_warehouse(spark, "ingest")
+    wh, _ = _warehouse(spark, warehouse, "stream_ingest")
     stream_jobs.ingest_positions(_feed_stream(spark, root), f"{wh.root}/positions", f"{wh.root}/quarantine",
                                  f"{wh.root}/_checkpoints")
     return stream_jobs.read_ingested_positions(spark, f"{wh.root}/positions")
 
 
-def streaming_city_tourists(spark: SparkSession, root: str) -> DataFrame:
+def streaming_city_tourists(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """City tourists per day maintained from the feed stream, late lines included."""
     i = Inputs(spark, root)
-    wh = _fresh_warehouse(spark, "stream-tourists")
-    stream_jobs.maintain_city_tourists(_feed_stream(spark, root), i.profiles_usable, i.admin, f"{wh.root}/spans",
-                                       f"{wh.root}/city_tourists", f"{wh.root}/_checkpoints")
-    return stream_jobs.read_city_tourists(spark, f"{wh.root}/city_tourists")
+    wh, _ = _warehouse(spark, warehouse, "stream_tourists")
+    stream_jobs.maintain_city_tourists(_feed_stream(spark, root), f"{wh.root}/spans", f"{wh.root}/_checkpoints")
+    return stream_jobs.read_city_tourists(spark, f"{wh.root}/spans", i.profiles_usable, i.admin)
 
 
-def streaming_hourly_presence(spark: SparkSession, root: str) -> DataFrame:
+def streaming_hourly_presence(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Live distinct subscribers per city and hour of sighting time."""
     i = Inputs(spark, root)
-    wh = _fresh_warehouse(spark, "stream-hourly")
+    wh, _ = _warehouse(spark, warehouse, "stream_hourly")
     stream_jobs.maintain_hourly_presence(_feed_stream(spark, root), i.admin, f"{wh.root}/members",
                                          f"{wh.root}/_checkpoints")
     return stream_jobs.read_hourly_presence(spark, f"{wh.root}/members")
 
 
-def streaming_scenic_occupancy(spark: SparkSession, root: str) -> DataFrame:
+def streaming_scenic_occupancy(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Live distinct visitors per scenic area and 15-minute window."""
     i = Inputs(spark, root)
-    wh = _fresh_warehouse(spark, "stream-scenic")
+    wh, _ = _warehouse(spark, warehouse, "stream_scenic")
     cells = scenic_op.scenic_area_cells(i.table("scenic_areas"))
     stream_jobs.maintain_scenic_occupancy(_feed_stream(spark, root), cells, f"{wh.root}/members",
                                           f"{wh.root}/_checkpoints")

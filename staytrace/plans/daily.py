@@ -3,14 +3,15 @@
 ``run_days`` takes raw feed lines to published indicators for a set of days:
 
 1. classify the day's lines once; write positions and quarantined rejects per day;
-2. reduce the stored positions to stay points; write them per day;
+2. reduce the same parse to stay points; write them per day;
 3. join stay points to usable profiles once and derive city and province tourists;
    write both per day;
 4. count the eight breakdowns per level from the stored tourists, pack them into hash
    fields and upsert them into the indicator store.
 
-Every stage reads back what the previous stage stored, which cuts lineage and lets a
-rerun of a day replace exactly that day's partitions. ``backfill`` runs days in order
+Later stages read back what was stored, which cuts lineage, and a rerun of a day replaces
+exactly that day. ``store_positions``, ``store_stay_points`` and ``store_tourists`` are the
+single steps. ``backfill`` runs days in order
 and records each finished day durably, so a restart skips finished days and redoes the
 unfinished one from the start.
 """
@@ -31,8 +32,8 @@ from staytrace.operators import tourists as tourists_op
 from staytrace.sources import admin as admin_src
 from staytrace.sources import feeds
 from staytrace.sources import profiles as profiles_src
-from staytrace.sources.sinks import (ParquetHashStore, checkpointed, read_day_table, register_day_table,
-                                    write_day_partitions)
+from staytrace.sources.sinks import (ParquetHashStore, checkpointed, publish_levels, read_day_table,
+                                    register_day_table, write_day_partitions)
 
 
 @dataclass(frozen=True)
@@ -78,41 +79,64 @@ def delivered_days(feed_lines: DataFrame) -> list[str]:
 def _store_day_table(df: DataFrame, path: str, days: list[str], name: str | None) -> DataFrame:
     stored = write_day_partitions(df, path, days)
     if name:
-        register_day_table(df.sparkSession, name, path, stored.schema, days)
+        register_day_table(df.sparkSession, name, path, days)
     return stored
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Rows gathered by day after a shuffle, so that not every task writes a file for every day."""
+    return df.hint("rebalance", F.col("day_id"))
+
+
+def store_positions(classified: DataFrame, warehouse: Warehouse, days: list[str],
+                    prefix: str | None = "") -> DataFrame:
+    """Write the days' positions and quarantined rejects. A ``prefix`` of None registers no table."""
+    _store_day_table(feeds.rejects_from(classified), warehouse.rejects, days, _name(prefix, "feed_line_rejects"))
+    return _store_day_table(feeds.positions_from(classified), warehouse.positions, days, _name(prefix, "positions"))
+
+
+def store_stay_points(usable: DataFrame, warehouse: Warehouse, days: list[str], prefix: str | None = "") -> DataFrame:
+    """Write the days' stay points, from usable lines or stored positions."""
+    return _store_day_table(_by_day(stays_op.stay_points(usable)), warehouse.stay_points, days,
+                            _name(prefix, "stay_points"))
+
+
+def store_tourists(joined: DataFrame, admin: DataFrame, level: str, warehouse: Warehouse, days: list[str],
+                   prefix: str | None = "") -> DataFrame:
+    """Write the days' tourists of ``level`` (``city`` or ``province``), from stays with their homes."""
+    path = {"city": warehouse.city_tourists, "province": warehouse.province_tourists}[level]
+    return _store_day_table(_by_day(tourists_op.tourists_from_joined(joined, admin, level)), path, days,
+                            _name(prefix, f"{level}_tourists"))
+
+
+def _name(prefix: str | None, table: str) -> str | None:
+    return None if prefix is None else prefix + table
+
+
 def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, admin_codes: DataFrame,
              warehouse: Warehouse, day_ids: Iterable[str] | None = None, month_id: str | None = None,
-             store=None, register: bool = True, table_prefix: str = "",
-             usable_profiles: DataFrame | None = None) -> DataFrame:
+             store=None, table_prefix: str | None = "", usable_profiles: DataFrame | None = None) -> DataFrame:
     """Run the whole chain for ``day_ids`` (default: every delivered day).
 
     ``admin_codes`` is the raw code list (with ``line_no``) or an already cleaned one.
 
     Returns the packed indicator rows (level, key, field, value) of both levels for those
-    days, as upserted into ``store`` (default: a file-backed store in the warehouse). With
-    ``register`` the day tables are exposed to SQL as ``<table_prefix><name>`` with the
-    written days added as partitions. ``usable_profiles`` may be passed in when several
-    runs share the same months (the backfill computes them once).
+    days, as upserted into ``store`` (default: a file-backed store in the warehouse). The day
+    tables are exposed to SQL as ``<table_prefix><name>``, or not at all if that is None; a
+    prefix may name a database (``tourism.``). ``usable_profiles`` may be passed in when
+    several runs share the same months (the backfill computes them once).
     """
     days = sorted(set(day_ids)) if day_ids is not None else delivered_days(feed_lines)
     store = store or ParquetHashStore(spark, warehouse.store)
-    lines = feeds.spread_input(feed_lines.where(F.col("day_id").isin(days)))
-    # Positions and rejects are two writes of one parse; keep it (spilling to disk if
-    # needed) rather than parsing the day's lines twice.
+    # Positions, rejects and stay points come from one parse; keep it (spilling to disk if
+    # needed) rather than parsing the days' lines three times.
+    lines = feed_lines.where(F.col("day_id").isin(days))
     classified = feeds.classify_feed_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    store_positions(classified, warehouse, days, table_prefix)
+    stays = store_stay_points(feeds.usable_from(classified), warehouse, days, table_prefix)
+    classified.unpersist()
 
-    positions = _store_day_table(feeds.positions_from(classified), warehouse.positions, days,
-                                 f"{table_prefix}positions" if register else None)
-    _store_day_table(feeds.rejects_from(classified), warehouse.rejects, days,
-                     f"{table_prefix}feed_line_rejects" if register else None)
-
-    stays = _store_day_table(stays_op.stay_points(feeds.usable_positions(positions)), warehouse.stay_points, days,
-                             f"{table_prefix}stay_points" if register else None)
-
-    # The code list is a small dimension: clean it once per run and keep it for the
-    # size checks and broadcasts of both levels.
+    # The code list is a small dimension: clean it once per run and keep it for both levels.
     admin = admin_codes if _is_clean_admin(admin_codes) else admin_src.load_admin_codes(admin_codes).cache()
     # Only the months this run needs; a partitioned snapshot table prunes to them.
     months = sorted({month_id} if month_id else {d[:6] for d in days})
@@ -121,15 +145,11 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
         usable_profiles = profiles_src.usable_profiles(run_profiles)
     # One stay-profile join feeds both levels; keep it rather than joining twice.
     joined = tourists_op.stays_with_home(stays, usable_profiles, month_id).persist(StorageLevel.MEMORY_AND_DISK)
-    city = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "city"), warehouse.city_tourists, days,
-                            f"{table_prefix}city_tourists" if register else None)
-    province = _store_day_table(tourists_op.tourists_from_joined(joined, admin, "province"),
-                                warehouse.province_tourists, days, f"{table_prefix}province_tourists" if register else None)
-
-    classified.unpersist()
+    city = store_tourists(joined, admin, "city", warehouse, days, table_prefix)
+    province = store_tourists(joined, admin, "province", warehouse, days, table_prefix)
     joined.unpersist()
     packed = checkpointed(packed_indicators(city, province, run_profiles, month_id))
-    store.upsert(packed)
+    publish_levels(store, packed)
     return packed
 
 
@@ -175,7 +195,8 @@ def mark_finished(spark: SparkSession, warehouse: Warehouse, day_id: str) -> Non
 
 def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, admin_codes: DataFrame,
              warehouse: Warehouse, first_day: str | None = None, last_day: str | None = None,
-             store=None, stop_after: int | None = None, days_per_run: int = 1) -> DataFrame:
+             store=None, stop_after: int | None = None, days_per_run: int = 1,
+             table_prefix: str | None = "") -> DataFrame:
     """Process delivered days from ``first_day`` to ``last_day`` in order, resumably.
 
     Days run in order, ``days_per_run`` consecutive unfinished days at a time (one run
@@ -201,7 +222,8 @@ def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
     step = max(1, days_per_run)
     for k in range(0, len(todo), step):
         batch = todo[k:k + step]
-        run_days(spark, feed_lines, profiles, admin, warehouse, batch, store=store, usable_profiles=usable)
+        run_days(spark, feed_lines, profiles, admin, warehouse, batch, store=store, table_prefix=table_prefix,
+                 usable_profiles=usable)
         for d in batch:
             mark_finished(spark, warehouse, d)
     return stored_tourist_counts(spark, warehouse, days)
@@ -209,9 +231,8 @@ def backfill(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
 
 def stored_tourist_counts(spark: SparkSession, warehouse: Warehouse, days: list[str]) -> DataFrame:
     """Tourist rows per (day, level, region) in the stored tourist tables."""
-    from staytrace.operators.tourists import TOURIST_SCHEMAS
-    city = read_day_table(spark, warehouse.city_tourists, TOURIST_SCHEMAS["city"], days)
-    prov = read_day_table(spark, warehouse.province_tourists, TOURIST_SCHEMAS["province"], days)
+    city = read_day_table(spark, warehouse.city_tourists, days)
+    prov = read_day_table(spark, warehouse.province_tourists, days)
     c = city.groupBy("day_id", F.col("d_city_id").alias("region_id")).agg(F.count(F.lit(1)).alias("tourists"))
     p = prov.groupBy("day_id", F.col("d_province_id").alias("region_id")).agg(F.count(F.lit(1)).alias("tourists"))
     return (c.select("day_id", F.lit("city").alias("level"), "region_id", "tourists")

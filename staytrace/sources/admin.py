@@ -1,7 +1,8 @@
 """Administrative code list: province > city > county with names and city attributes.
 
 The list is a dimension of a few thousand counties at most. It is cleaned with one
-small aggregate and then joined everywhere as a broadcast lookup, behind a size check.
+small aggregate and then joined everywhere as a broadcast lookup: it holds one row per
+county of the country, however many records there are.
 """
 
 from __future__ import annotations
@@ -9,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.sources.joins import checked_broadcast
-
 ADMIN_COLUMNS = ("prov_id", "prov_name", "city_id", "city_name", "county_id", "county_name",
                  "city_level", "economic_belt", "city_feature1", "county_type")
-# The code list holds one line per county; this bound keeps its broadcast safe.
-MAX_ADMIN_ROWS = 200_000
 
 
 def _clean_fields(admin_codes: DataFrame) -> DataFrame:
@@ -51,8 +48,8 @@ def city_attributes(admin: DataFrame) -> DataFrame:
 
 
 def county_regions(admin: DataFrame) -> DataFrame:
-    """Lookup table county_id -> (city_id, prov_id, county_type), broadcast when bounded."""
-    return checked_broadcast(admin.select("county_id", "city_id", "prov_id", "county_type"), MAX_ADMIN_ROWS)
+    """Lookup table county_id -> (city_id, prov_id, county_type), for a broadcast join."""
+    return F.broadcast(admin.select("county_id", "city_id", "prov_id", "county_type"))
 
 
 def with_region(df: DataFrame, admin: DataFrame, county_col: str, level: str, out_col: str) -> DataFrame:

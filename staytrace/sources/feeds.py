@@ -23,6 +23,8 @@ FEED_FIELDS = ("mdn", "start_time", "county_id", "longi", "lati", "bsid", "grid_
                "biz_type", "event_type", "data_source")
 POSITION_COLUMNS = ("feed", "day_id") + FEED_FIELDS
 
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+
 # Parsed sighting times of a classified line (array of timestamp_ntz).
 SEEN_TIMES = "seen_times"
 
@@ -86,6 +88,11 @@ def _empty_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
+def _decimal(text: Column) -> Column:
+    """A plain decimal number as a double; null for other texts that casts accept, such as ``NaN`` or ``1d``."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+
+
 def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
     """Parse every feed line and attach the first reason it cannot yield a stay point.
 
@@ -107,8 +114,8 @@ def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
         _empty_to_null(raw["mdn"]).alias("mdn"),
         _empty_to_null(raw["start_time"]).alias("start_time"),
         _empty_to_null(raw["county_id"]).alias("county_id"),
-        _empty_to_null(raw["longi"]).try_cast("double").alias("longi"),
-        _empty_to_null(raw["lati"]).try_cast("double").alias("lati"),
+        _decimal(raw["longi"]).alias("longi"),
+        _decimal(raw["lati"]).alias("lati"),
         _empty_to_null(raw["bsid"]).alias("bsid"),
         grid_id.alias("grid_id"),
         _empty_to_null(raw["biz_type"]).alias("biz_type"),
@@ -171,24 +178,6 @@ def usable_lines(feed_lines: DataFrame) -> DataFrame:
     return usable_from(classify_feed_lines(feed_lines))
 
 
-def spread_input(df: DataFrame, column: str = "line") -> DataFrame:
-    """Spread an input that scans as fewer splits than the cluster has cores.
-
-    Parsing lines is CPU-bound, and one large file written as a single row group scans
-    as one split. Such an input is hash-partitioned on the line text across the cores
-    (a hash shuffle needs no sort; repeated lines land together, which changes nothing).
-    An input that already scans as enough splits is returned unchanged and never pays a
-    shuffle.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the input as it is.
-        return df
-    return df.repartition(cores, column) if splits < cores else df
-
-
 def union_feeds(*feeds: DataFrame) -> DataFrame:
     """``UNION ALL`` of several feeds; no de-duplication and no feed priority."""
     out = feeds[0]
@@ -208,7 +197,8 @@ split_lines AS (
 typed_lines AS (
     SELECT feed, day_id, line, len(f) AS n_fields,
            nullif(f[1], '') AS mdn, nullif(f[2], '') AS start_time, nullif(f[3], '') AS county_id,
-           TRY_CAST(nullif(f[4], '') AS DOUBLE) AS longi, TRY_CAST(nullif(f[5], '') AS DOUBLE) AS lati,
+           CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+([.][0-9]*)?') THEN TRY_CAST(f[4] AS DOUBLE) END AS longi,
+           CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+([.][0-9]*)?') THEN TRY_CAST(f[5] AS DOUBLE) END AS lati,
            nullif(f[6], '') AS bsid,
            CASE WHEN regexp_full_match(coalesce(f[7], ''), '[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS grid_id,
            nullif(f[8], '') AS biz_type, nullif(f[9], '') AS event_type, nullif(f[10], '') AS data_source

@@ -1,23 +1,24 @@
-"""Sinks: day-partitioned Parquet tables, SQL registration and the indicator hash store.
+"""Sinks: day tables in Parquet, their registration for SQL, and the indicator hash store.
 
-Day tables are written so that a rerun replaces exactly the days it computed: days with
-rows are replaced by dynamic partition overwrite in one job, and a requested day that
-produced no rows is overwritten with an empty partition (dynamic overwrite alone would
-leave its old contents in place).
+A rerun replaces exactly the days it computed, also those that now have no rows, and in one
+step: until all its rows are stored, readers see the old ones.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 HASH_STORE_DB = 1
+DAY_RECORD = "day_id string, version long, run string, has_rows boolean, schema string"
 
 
 def shared_dir(spark: SparkSession, *parts: str) -> str:
@@ -52,74 +53,83 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return out
 
 
-def _with_partition_last(df: DataFrame, partition_col: str) -> T.StructType:
-    fields = [f for f in df.schema.fields if f.name != partition_col]
-    return T.StructType(fields + [T.StructField(partition_col, T.StringType())])
+def _day_records(spark: SparkSession, path: str) -> DataFrame | None:
+    """Which run holds each day of the table at ``path``; None if nothing is stored there."""
+    try:
+        return spark.read.schema(DAY_RECORD).parquet(f"{path}/days")
+    except AnalysisException:
+        return None
+
+
+def stored_days(spark: SparkSession, path: str) -> dict[str, Row]:
+    """Day key -> record of the run whose rows are current. One row per day of the calendar."""
+    records = _day_records(spark, path)
+    if records is None:
+        return {}
+    current = records.groupBy("day_id").agg(F.max(F.struct("version", "run", "has_rows", "schema")).alias("r"))
+    return {row["day_id"]: row["r"] for row in current.collect()}
+
+
+def _day_folder(path: str, day: str, run: str) -> str:
+    return f"{path}/rows/run={run}/day_id={day}"
 
 
-def read_day_table(spark: SparkSession, path: str, schema: T.StructType, day_ids: Iterable[str] | None = None,
-                   partition_col: str = "day_id") -> DataFrame:
-    """Read a day-partitioned table with its declared schema (day keys stay text)."""
-    df = spark.read.schema(schema).parquet(path)
-    if day_ids is not None:
-        df = df.where(F.col(partition_col).isin(list(day_ids)))
-    return df
+def read_day_table(spark: SparkSession, path: str, day_ids: Iterable[str] | None = None) -> DataFrame:
+    """The current rows of a day table, of all days or of ``day_ids``; only those days' folders are read."""
+    days = stored_days(spark, path)
+    if not days:
+        raise FileNotFoundError(f"no day table is stored at {path}")
+    schema = T.StructType.fromJson(json.loads(max(days.values())["schema"]))
+    wanted = days if day_ids is None else set(day_ids)
+    folders = [_day_folder(path, d, r["run"]) for d, r in sorted(days.items()) if d in wanted and r["has_rows"]]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{path}/rows").parquet(*folders).select(*schema.names)
 
 
-def write_day_partitions(df: DataFrame, path: str, day_ids: Iterable[str], partition_col: str = "day_id") -> DataFrame:
-    """Replace the partitions of ``day_ids`` under ``path`` with the rows of ``df``.
+def write_day_partitions(df: DataFrame, path: str, day_ids: Iterable[str]) -> DataFrame:
+    """Replace the days ``day_ids`` of the table at ``path`` with the rows of ``df``.
 
-    One day is a static overwrite of its partition folder, which also clears a day that
-    now has no rows. Several days are one dynamic-overwrite job, followed by an empty
-    write for each requested day that produced no rows. Returns the stored rows of those
-    days; other days are untouched.
+    The rows go to a folder of this run. One small file then names that run for all its
+    days, those without rows too, so readers see either all the old days or all the new
+    ones, and a write that fails changes nothing. Replaced folders stay for readers that
+    have begun; the storage's own cleaning may remove them. Two runs must not write the
+    same day at once. Returns the stored rows of those days.
     """
     spark = df.sparkSession
-    days = sorted(set(day_ids))
-    schema = _with_partition_last(df, partition_col)
-    data_cols = [f.name for f in schema.fields if f.name != partition_col]
-    if len(days) == 1:
-        (df.where(F.col(partition_col) == days[0]).select(*data_cols)
-         .write.mode("overwrite").parquet(f"{path}/{partition_col}={days[0]}"))
-        return read_day_table(spark, path, schema, days, partition_col)
+    days, run = sorted(set(day_ids)), uuid.uuid4().hex
+    if not days:
+        return df.limit(0)
+    version = max((r["version"] for r in stored_days(spark, path).values()), default=0) + 1
     written = Observation()
-    ordered = (df.where(F.col(partition_col).isin(days)).select(*data_cols, partition_col)
-               .observe(written, F.collect_set(partition_col).alias("days")))
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    present = set(written.get["days"])
-    data_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-    for d in days:
-        if d not in present:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/{partition_col}={d}")
-    return read_day_table(spark, path, schema, days, partition_col)
-
-
-def _table_place(spark: SparkSession, name: str) -> tuple[str, str] | None:
-    """Kind (``EXTERNAL``, ``MANAGED``, ...) and location of a table; None if there is none."""
-    if not spark.catalog.tableExists(name):
-        return None
-    rows = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    return rows.get("Type", ""), rows.get("Location", "")
+    (df.where(F.col("day_id").isin(days)).observe(written, F.collect_set("day_id").alias("days"))
+     .write.partitionBy("day_id").parquet(f"{path}/rows/run={run}"))
+    with_rows = set(written.get["days"])
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema.fields]).json()
+    (spark.createDataFrame([(d, version, run, d in with_rows, schema) for d in days], DAY_RECORD)
+     .coalesce(1).write.mode("append").parquet(f"{path}/days"))
+    return read_day_table(spark, path, days)
 
 
-def register_day_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
-                       day_ids: Iterable[str], partition_col: str = "day_id") -> None:
-    """Expose a day-partitioned folder to SQL as table ``name`` and add the given days.
+def register_day_table(spark: SparkSession, name: str, path: str, day_ids: Iterable[str]) -> None:
+    """Expose a day table to SQL as table ``name`` and point the given days at their current rows.
 
-    The table is external: if ``name`` is an external table of another folder it is
-    re-pointed, which leaves that folder's files in place. If anything else has the name,
-    such as a managed table, whose files would go with it, an error is raised.
+    No table is ever dropped: if ``name`` belongs to anything but this folder, an error is raised.
     """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    place = _table_place(spark, name)
-    if place is not None and place[1].rstrip("/").removeprefix("file:") != path.rstrip("/").removeprefix("file:"):
-        if place[0] != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table; it is left as it is")
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{path}'")
-    for d in sorted(set(day_ids)):
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition_col}='{d}')")
+    location = f"{path}/rows"
+    if spark.catalog.tableExists(name):
+        found = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if found.get("Location", "").rstrip("/").removeprefix("file:") != location.removeprefix("file:"):
+            raise ValueError(f"{name} is already the name of another table; it is left as it is")
+    else:
+        schema = read_day_table(spark, path, []).schema
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (day_id) LOCATION '{location}'")
+    current = stored_days(spark, path)
+    for day in sorted(set(day_ids)):
+        folder = _day_folder(path, day, current[day]["run"])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (day_id='{day}') LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {name} PARTITION (day_id='{day}') SET LOCATION '{folder}'")
 
 
 class ParquetHashStore:
@@ -167,6 +177,16 @@ class ParquetHashStore:
         (kept.unionByName(updates).write.mode("overwrite").parquet(f"{self.path}/version={nxt}"))
 
 
+def publish_levels(store: Any, packed: DataFrame) -> None:
+    """Upsert the city fields, then the province fields.
+
+    Tourists in no known region have the same key at both levels, so one level has to come
+    last for the stored value not to depend on the order of tasks.
+    """
+    for level in ("city", "province"):
+        store.upsert(packed.where(F.col("level") == level))
+
+
 class ClientHashStore:
     """Publishes packed fields through a key-value client, one connection per partition.
 

@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from staytrace.plans import daily
-from staytrace.sources.sinks import ClientHashStore, ParquetHashStore
+from staytrace.plans import catalog, daily
+from staytrace.sources.sinks import ClientHashStore, ParquetHashStore, publish_levels, read_day_table
 from staytrace.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -26,27 +26,29 @@ def rows(df):
 def test_rerun_of_a_day_replaces_only_that_day(spark, tables, scratch):
     wh = daily.Warehouse(scratch)
     days = daily.delivered_days(tables["feed_lines"])[:3]
-    first = rows(daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, days))
-    stays_before = rows(spark.read.parquet(wh.stay_points))
-    again = rows(daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, days[1:2]))
+    first = rows(daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, days, table_prefix=None))
+    stays_before = rows(read_day_table(spark, wh.stay_points))
+    again = rows(daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, days[1:2],
+                                table_prefix=None))
     assert not (again - first)
-    assert rows(spark.read.parquet(wh.stay_points)) == stays_before
-    store = rows(ParquetHashStore(spark, wh.store).read())
-    assert sum(store.values()) == sum(first.values())
+    assert rows(read_day_table(spark, wh.stay_points)) == stays_before
+    store = rows(ParquetHashStore(spark, wh.store).read().select("key", "field"))
+    assert set(store.values()) == {1}
+    assert set(store) == {(key, field) for _, key, field, _ in first}
 
 
 def test_day_with_only_rejected_lines_leaves_empty_tables(spark, tables, scratch):
     wh = daily.Warehouse(scratch)
     day = daily.delivered_days(tables["feed_lines"])[0]
-    daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, [day])
-    assert spark.read.parquet(wh.stay_points).where(F.col("day_id") == day).count() > 0
+    daily.run_days(spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"], wh, [day], table_prefix=None)
+    assert read_day_table(spark, wh.stay_points).where(F.col("day_id") == day).count() > 0
     # A made-up delivery of the same day in which every line is too short.
     broken = tables["feed_lines"].withColumn("line", F.lit("only\tthree\tfields"))
-    out = daily.run_days(spark, broken, tables["profiles"], tables["admin_codes"], wh, [day])
+    out = daily.run_days(spark, broken, tables["profiles"], tables["admin_codes"], wh, [day], table_prefix=None)
     assert out.count() == 0
     for path in (wh.positions, wh.stay_points, wh.city_tourists, wh.province_tourists):
-        assert spark.read.parquet(path).where(F.col("day_id") == day).count() == 0
-    assert spark.read.parquet(wh.rejects).where(F.col("day_id") == day).count() == tables["feed_lines"].where(
+        assert read_day_table(spark, path).where(F.col("day_id") == day).count() == 0
+    assert read_day_table(spark, wh.rejects).where(F.col("day_id") == day).count() == tables["feed_lines"].where(
         F.col("day_id") == day).count()
 
 
@@ -54,15 +56,15 @@ def test_backfill_resumes_after_a_stop(spark, tables, scratch):
     args = (spark, tables["feed_lines"], tables["profiles"], tables["admin_codes"])
     days = daily.delivered_days(tables["feed_lines"])
     first, last = days[0], days[3]
-    whole = rows(daily.backfill(*args, daily.Warehouse(os.path.join(scratch, "whole")), first, last))
+    whole = rows(daily.backfill(*args, daily.Warehouse(os.path.join(scratch, "whole")), first, last, table_prefix=None))
     wh = daily.Warehouse(os.path.join(scratch, "resumed"))
-    daily.backfill(*args, wh, first, last, stop_after=2)
+    daily.backfill(*args, wh, first, last, stop_after=2, table_prefix=None)
     assert daily.finished_days(spark, wh) == set(days[:2])
-    resumed = rows(daily.backfill(*args, wh, first, last))
+    resumed = rows(daily.backfill(*args, wh, first, last, table_prefix=None))
     assert resumed == whole
     assert daily.finished_days(spark, wh) == set(days[:4])
     batched = rows(daily.backfill(*args, daily.Warehouse(os.path.join(scratch, "batched")), first, last,
-                                  days_per_run=3))
+                                  days_per_run=3, table_prefix=None))
     assert batched == whole
 
 
@@ -109,4 +111,30 @@ def test_written_days_are_registered_for_sql(spark, tables, scratch):
                    table_prefix="reg_test_")
     parts = {r[0] for r in spark.sql("SHOW PARTITIONS reg_test_stay_points").collect()}
     assert parts == {f"day_id={d}" for d in days}
-    assert spark.sql("SELECT count(*) FROM reg_test_stay_points").first()[0] == spark.read.parquet(wh.stay_points).count()
+    assert spark.sql("SELECT count(*) FROM reg_test_stay_points").first()[0] == read_day_table(spark, wh.stay_points).count()
+
+
+def test_unknown_regions_keep_the_value_of_the_last_level(spark, scratch):
+    packed = spark.createDataFrame([("province", "null20231001", "flow", "2"), ("city", "null20231001", "flow", "7")],
+                                   "level string, key string, field string, value string")
+    store = ParquetHashStore(spark, os.path.join(scratch, "store"))
+    publish_levels(store, packed)
+    assert [r.value for r in store.read().collect()] == ["2"]
+
+
+def test_jobs_run_one_after_another_from_stored_tables(spark, scratch):
+    root = data_root("sf0.001")
+    for job in ("merge_location", "stay_points", "city_tourists", "province_tourists"):
+        run = getattr(catalog, job)
+        assert rows(run(spark, root, scratch)) == rows(run(spark, root)), job
+
+
+def test_backfill_job_goes_on_in_its_warehouse(spark, scratch, monkeypatch):
+    root = data_root("sf0.001")
+    monkeypatch.setattr(daily, "register_day_table", lambda *a: None)  # other tests use the same names
+    dates = ("20230924", "20230927")
+    catalog.backfill_tourism_days(spark, root, *dates, days_per_run=2, warehouse=scratch, stop_after=2)
+    assert len(daily.finished_days(spark, daily.Warehouse(scratch))) == 2
+    assert rows(catalog.backfill_tourism_days(spark, root, *dates, warehouse=scratch)) == rows(
+        catalog.backfill_tourism_days(spark, root, *dates))
+    assert len(daily.finished_days(spark, daily.Warehouse(scratch))) == 4

@@ -58,25 +58,53 @@ def test_rerun_of_several_days_clears_a_day_that_became_empty(spark, scratch):
     path, days = f"{scratch}/days", ["20230924", "20230925"]
     write_day_partitions(rows, path, days)
     write_day_partitions(rows.where("mdn = 'a'"), path, days)
-    assert [tuple(r) for r in read_day_table(spark, path, rows.schema).collect()] == [("a", "20230924")]
+    assert [tuple(r) for r in read_day_table(spark, path).collect()] == [("a", "20230924")]
 
 
-def test_registering_never_drops_a_managed_table(spark, scratch):
-    from staytrace.sources.sinks import register_day_table
+def test_a_failed_write_leaves_the_old_rows(spark, scratch):
+    from staytrace.sources.sinks import read_day_table, write_day_partitions
+
+    rows = spark.createDataFrame([("a", "20230924")], "mdn string, day_id string")
+    write_day_partitions(rows, scratch, ["20230924"])
+    broken = rows.withColumn("mdn", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        write_day_partitions(broken, scratch, ["20230924"])
+    assert [tuple(r) for r in read_day_table(spark, scratch).collect()] == [("a", "20230924")]
+
 
+def test_registering_never_drops_a_table(spark, scratch):
+    from staytrace.sources.sinks import register_day_table, write_day_partitions
+
+    write_day_partitions(spark.createDataFrame([("a", "20230924")], "mdn string, day_id string"), scratch, ["20230924"])
     name = "owned_by_someone_else"
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{scratch}/first' AS SELECT 1 AS x")
-    register_day_table(spark, name, f"{scratch}/second", spark.createDataFrame([], "mdn string, day_id string").schema, [])
-    spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet AS SELECT 1 AS x")
     try:
         with pytest.raises(ValueError):
-            register_day_table(spark, name, f"{scratch}/third", spark.createDataFrame([], "mdn string, day_id string").schema, [])
+            register_day_table(spark, name, scratch, ["20230924"])
         assert spark.table(name).count() == 1
     finally:
         spark.sql(f"DROP TABLE {name}")
 
 
+def test_coordinates_are_plain_decimal_numbers(spark):
+    # Made-up lines with texts that a cast to a number would accept.
+    texts = ["100.1", "-3", "NaN", "100.1d", "Infinity", "1e15", ""]
+    lines = spark.createDataFrame([("ddr", "20230924", f"M\t20230924120000\t1\t{t}\t30\tS\t1\t1\t1\t1") for t in texts],
+                                  "feed string, day_id string, line string").coalesce(1)
+    assert [r.longi for r in feeds.parse_positions(lines).collect()] == [100.1, -3.0, None, None, None, None, None]
+
+
+def test_oversized_coordinates_are_in_no_cell(spark):
+    from staytrace.operators import spatial
+
+    points = spark.createDataFrame([("20230924", "M", 1e15, 30.0), ("20230924", "M", 100.001, 1e15), ("20230924", "M", 100.001, 30.0)],
+                                   "day_id string, mdn string, longi double, lati double")
+    assert [tuple(r) for r in spatial.grid_cell_counts(points).collect()] == [("20230924", 100000030000040, 1, 1)]
+    assert [tuple(r) for r in spatial.raster_counts(points).collect()] == [("20230924", 1000, 1)]
+    with pytest.raises(ValueError):
+        spatial.grid_cell_counts(points, 500)
+
+
 def test_second_sixty_is_no_time(spark):
     from staytrace.functions.times import parse_compact_time
 

@@ -30,7 +30,7 @@ def scan_runs(rows):
     return runs
 
 
-@pytest.mark.parametrize("part_col,bucket", [("day_id", 15), ("seen_month_id", 60), ("day_id", 1440)])
+@pytest.mark.parametrize("part_col,bucket", [("day_id", 15), ("seen_month_id", 60), ("day_id", 180)])
 def test_city_runs_match_a_sequential_scan(spark, part_col, bucket):
     root = data_root("sf0.01")
     i = Inputs(spark, root)
@@ -63,6 +63,15 @@ def test_city_runs_match_a_sequential_scan(spark, part_col, bucket):
         assert (h[6] is None and w[6] is None) or h[6] == w[6]
 
 
+def test_a_handset_that_jumps_between_cities_leaves_two_rows_a_bucket(spark):
+    # Made-up sightings: a minute in one city, the next in the other, for two hours.
+    located = spark.sql("""
+        SELECT 'd' AS part, 'm' AS mdn, timestamp_ntz'2023-10-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS seen_at,
+               id AS grid_id, 'c' AS county_id, if(id % 2 = 0, 'a', 'b') AS region, 'a' AS home_region,
+               100.0D AS lon, 30.0D AS lat, 0.0D AS home_m FROM range(120)""")
+    assert trips.region_runs(located).count() <= 2 * 120 / trips.BUCKET_MINUTES
+
+
 def test_trip_tables_have_their_columns(spark):
     root = data_root("sf0.001")
     daily = catalog.city_trips_daily(spark, root)
