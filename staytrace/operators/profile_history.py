@@ -14,34 +14,36 @@ from staytrace.functions.times import month_of_day
 from staytrace.sources.profiles import ATTRIBUTE_COLUMNS
 
 
-def current_profiles(profiles_usable: DataFrame) -> DataFrame:
+def current_profiles(profiles_usable: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """One row per subscriber: the usable row of its greatest month, and that month.
 
-    This is the closed form of upserting the months in ascending order: a later usable
-    month replaces the row, an absent or conflicting month leaves it.
+    ``before`` is an earlier result that these months are merged into: a later usable month
+    replaces a subscriber's row, an absent or conflicting one leaves it.
     """
-    agg = profiles_usable.groupBy("mdn").agg(
-        F.max_by(F.struct(*ATTRIBUTE_COLUMNS), "month_id").alias("r"), F.max("month_id").alias("last_month_id"))
+    rows = profiles_usable.select("mdn", F.col("month_id").alias("last_month_id"), *ATTRIBUTE_COLUMNS)
+    if before is not None:
+        rows = before.unionByName(rows)
+    agg = rows.groupBy("mdn").agg(
+        F.max_by(F.struct(*ATTRIBUTE_COLUMNS), "last_month_id").alias("r"), F.max("last_month_id").alias("last_month_id"))
     return agg.select("mdn", "last_month_id", *[F.col(f"r.{c}").alias(c) for c in ATTRIBUTE_COLUMNS])
 
 
-def upsert_month(current: DataFrame, month_rows: DataFrame) -> DataFrame:
-    """Merge one month's usable rows into a current-profile table (idempotent per month)."""
-    incoming = month_rows.select("mdn", F.col("month_id").alias("last_month_id"), *ATTRIBUTE_COLUMNS)
-    both = current.select("mdn", "last_month_id", *ATTRIBUTE_COLUMNS).unionByName(incoming)
-    agg = both.groupBy("mdn").agg(F.max_by(F.struct("last_month_id", *ATTRIBUTE_COLUMNS), "last_month_id").alias("r"))
-    return agg.select("mdn", *[F.col(f"r.{c}").alias(c) for c in ("last_month_id",) + ATTRIBUTE_COLUMNS])
+def profile_changes_history(profiles_usable: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """One version per run of months with unchanged attributes (nulls equal).
 
-
-def profile_changes_history(profiles_usable: DataFrame) -> DataFrame:
-    """One version per run of months with unchanged attributes (nulls equal)."""
+    ``before`` is an earlier result that later months are merged into: an unchanged month
+    extends a subscriber's current version, a changed one closes it.
+    """
     attrs = F.struct(*ATTRIBUTE_COLUMNS)
-    w = Window.partitionBy("mdn").orderBy("month_id")
-    marked = (profiles_usable.select("mdn", "month_id", attrs.alias("a"))
-              .withColumn("_new", F.when(F.lag("a").over(w).eqNullSafe(F.col("a")), F.lit(0)).otherwise(F.lit(1)))
+    month = F.col("month_id")
+    runs = profiles_usable.select("mdn", month.alias("valid_from"), month.alias("valid_to"), attrs.alias("a"))
+    if before is not None:
+        runs = before.select("mdn", "valid_from", "valid_to", attrs.alias("a")).unionByName(runs)
+    w = Window.partitionBy("mdn").orderBy("valid_from")
+    marked = (runs.withColumn("_new", F.when(F.lag("a").over(w).eqNullSafe(F.col("a")), F.lit(0)).otherwise(F.lit(1)))
               .withColumn("_version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     versions = marked.groupBy("mdn", "_version").agg(
-        F.min("month_id").alias("valid_from"), F.max("month_id").alias("valid_to"), F.first("a").alias("a"))
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.first("a").alias("a"))
     latest = Window.partitionBy("mdn")
     return versions.select(
         "mdn", "valid_from", "valid_to", *[F.col(f"a.{c}").alias(c) for c in ATTRIBUTE_COLUMNS],

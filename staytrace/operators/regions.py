@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.sources.admin import clean_fields
+
 
 def admin_children(admin: DataFrame) -> DataFrame:
     """Cities of each province and counties of each city, sorted without repeats."""
@@ -26,16 +28,33 @@ def region_name_lookup(admin: DataFrame) -> DataFrame:
     return agg.select("name", F.col("top.code").alias("code"), F.col("top.level").alias("level"), "n_codes")
 
 
-def resolve_regions(df: DataFrame, lookup: DataFrame, name_col: str) -> DataFrame:
-    """Attach the code and level of a name column, by broadcast left join on the name."""
-    lk = F.broadcast(lookup.select(F.col("name").alias("_name"), F.col("code").alias(f"{name_col}_code"),
-                                   F.col("level").alias(f"{name_col}_level")))
-    return df.join(lk, df[name_col] == lk["_name"], "left").drop("_name")
+def region_names(admin_codes: DataFrame) -> DataFrame:
+    """``level, code, name`` of every region: the name on the last line of the list with its code."""
+    each = F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.col(f"{column}_id").alias("code"), F.col(f"{column}_name").alias("name"))
+        for level, column in (("province", "prov"), ("city", "city"), ("county", "county"))]))
+    return clean_fields(admin_codes).select("line_no", each).groupBy("level", "code").agg(F.max_by("name", "line_no").alias("name"))
+
+
+def named_indicators(flows: DataFrame, names: DataFrame) -> DataFrame:
+    """Indicator rows (``day_id, level, region_id, dimension, label, flow``) with the names of their codes.
+
+    Regions, and the labels that are counties, get their name from ``names``; a code that it
+    lacks has none. Other labels are their own name.
+    """
+    regions = F.broadcast(names.toDF("level", "region_id", "region_name"))
+    counties = F.broadcast(names.where("level = 'county'").select(F.col("code").alias("_county"), F.col("name").alias("_county_name")))
+    of_county = F.col("dimension").isin("resi_county_id", "source_county_id")
+    return (flows.join(regions, ["level", "region_id"], "left")
+            .join(counties, F.when(of_county, F.col("label")) == F.col("_county"), "left")
+            .select("day_id", "level", "region_id", "region_name", "dimension", "label",
+                    F.when(of_county, F.col("_county_name")).otherwise(F.col("label")).alias("label_name"), "flow"))
 
 
 # ---------------------------------------------------------------- DuckDB oracle SQL
 
 def _sql():
+    from staytrace.operators.indicators import CITY_INDICATORS_SQL, PROVINCE_INDICATORS_SQL
     from staytrace.oracle_sql import with_ctes
     from staytrace.sources.admin import ADMIN_SQL_CTE
     out = {}
@@ -50,6 +69,18 @@ SELECT name, max(code) AS code, arg_max(level, code) AS level, CAST(count(DISTIN
   SELECT prov_name AS name, prov_id AS code, 'province' AS level FROM admin
   UNION ALL SELECT city_name, city_id, 'city' FROM admin
   UNION ALL SELECT county_name, county_id, 'county' FROM admin) GROUP BY name""")
+    out["named_indicators"] = with_ctes(ADMIN_SQL_CTE, body=f"""
+, names AS (SELECT level, code, arg_max(name, line_no) AS name FROM (
+  SELECT 'province' AS level, prov_id AS code, prov_name AS name, line_no FROM admin_ranked
+  UNION ALL SELECT 'city', city_id, city_name, line_no FROM admin_ranked
+  UNION ALL SELECT 'county', county_id, county_name, line_no FROM admin_ranked) GROUP BY level, code),
+flows AS (
+  SELECT day_id, 'city' AS level, d_city_id AS region_id, dimension, label, flow FROM ({CITY_INDICATORS_SQL})
+  UNION ALL SELECT day_id, 'province', d_province_id, dimension, label, flow FROM ({PROVINCE_INDICATORS_SQL}))
+SELECT day_id, f.level, region_id, r.name AS region_name, dimension, label,
+       CASE WHEN dimension IN ('resi_county_id', 'source_county_id') THEN c.name ELSE label END AS label_name, flow
+FROM flows f LEFT JOIN names r ON r.level = f.level AND r.code = region_id
+LEFT JOIN names c ON c.level = 'county' AND c.code = label""")
     return out
 
 

@@ -341,14 +341,28 @@ def noisy_subscribers(spark: SparkSession, root: str, threshold: float = 0.01) -
 
 # ---------------------------------------------------------------- profiles
 
-def current_profiles_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current profile per subscriber after merging the monthly snapshots in order."""
-    return history_op.current_profiles(Inputs(spark, root).profiles_usable)
+def current_profiles_upsert(spark: SparkSession, root: str, warehouse: str | None = None,
+                            month_ids: list[str] | None = None) -> DataFrame:
+    """Current profile per subscriber after merging the monthly snapshots in order.
 
+    With a ``warehouse`` folder, ``month_ids`` (default: new months) are merged into the table stored there.
+    """
+    i = Inputs(spark, root)
+    if warehouse is None:
+        return history_op.current_profiles(i.profiles_usable)
+    return daily_plan.merge_months(i.profiles, daily_plan.Warehouse(warehouse).current_profiles, history_op.current_profiles, month_ids)
 
-def profile_changes_history(spark: SparkSession, root: str) -> DataFrame:
-    """Versioned history of each subscriber's profile attributes."""
-    return history_op.profile_changes_history(Inputs(spark, root).profiles_usable)
+
+def profile_changes_history(spark: SparkSession, root: str, warehouse: str | None = None,
+                            month_ids: list[str] | None = None) -> DataFrame:
+    """Versioned history of each subscriber's profile attributes.
+
+    With a ``warehouse`` folder, ``month_ids`` (default: new months) are merged into the history stored there.
+    """
+    i = Inputs(spark, root)
+    if warehouse is None:
+        return history_op.profile_changes_history(i.profiles_usable)
+    return daily_plan.merge_months(i.profiles, daily_plan.Warehouse(warehouse).profile_history, history_op.profile_changes_history, month_ids)
 
 
 def profile_asof_join(spark: SparkSession, root: str) -> DataFrame:
@@ -374,6 +388,16 @@ def region_name_lookup(spark: SparkSession, root: str) -> DataFrame:
     return regions_op.region_name_lookup(Inputs(spark, root).admin)
 
 
+def named_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """City and province indicators as a report for people, with names beside the codes."""
+    i = Inputs(spark, root)
+    profiles = ind.profiles_of_tourists(i.city_tourists.select("mdn", "day_id").unionByName(i.province_tourists.select("mdn", "day_id")), i.profiles)
+    city, province = (
+        ind.region_indicators(tourists, profiles, level).withColumnRenamed(tourists_op.REGION_COLUMNS[level], "region_id").withColumn("level", F.lit(level))
+        for level, tourists in (("city", i.city_tourists), ("province", i.province_tourists)))
+    return regions_op.named_indicators(city.unionByName(province), regions_op.region_names(i.admin_raw))
+
+
 def stay_point_days(spark: SparkSession, root: str) -> DataFrame:
     """Stay points expanded to the calendar dates they cover."""
     return periods_op.stay_point_days(Inputs(spark, root).stays)

@@ -18,7 +18,7 @@ unfinished one from the start.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,7 +33,7 @@ from staytrace.sources import admin as admin_src
 from staytrace.sources import feeds
 from staytrace.sources import profiles as profiles_src
 from staytrace.sources.sinks import (ParquetHashStore, checkpointed, publish_levels, read_day_table,
-                                    register_day_table, write_day_partitions)
+                                    register_day_table, stored_days, write_day_partitions)
 
 
 @dataclass(frozen=True)
@@ -62,6 +62,14 @@ class Warehouse:
     def province_tourists(self) -> str:
         return f"{self.root}/province_tourists"
 
+    @property
+    def current_profiles(self) -> str:
+        return f"{self.root}/current_profiles"
+
+    @property
+    def profile_history(self) -> str:
+        return f"{self.root}/profile_history"
+
     @property
     def store(self) -> str:
         return f"{self.root}/indicator_store"
@@ -237,3 +245,30 @@ def stored_tourist_counts(spark: SparkSession, warehouse: Warehouse, days: list[
     p = prov.groupBy("day_id", F.col("d_province_id").alias("region_id")).agg(F.count(F.lit(1)).alias("tourists"))
     return (c.select("day_id", F.lit("city").alias("level"), "region_id", "tourists")
             .unionByName(p.select("day_id", F.lit("province").alias("level"), "region_id", "tourists")))
+
+
+def merge_months(profiles: DataFrame, path: str, merge: Callable[[DataFrame, DataFrame | None], DataFrame],
+                 month_ids: Iterable[str] | None = None) -> DataFrame:
+    """Merge monthly profile snapshots in order into the table at ``path``, and return it as it is then.
+
+    ``merge`` takes a month's usable profiles and the table before it. The table's state after
+    each month is stored under that month, so a stopped run goes on where it was. By default
+    the months that have no state yet are merged. Merging a month again starts from the state
+    before it and repeats the later months, whose snapshots ``profiles`` must then hold too.
+    """
+    spark = profiles.sparkSession
+    delivered = {r["month_id"] for r in profiles.select("month_id").where("month_id is not null").distinct().collect()}
+    states = set(stored_days(spark, path))
+    wanted = delivered - states if month_ids is None else set(month_ids)
+    months = sorted(m for m in wanted | delivered | states if wanted and m >= min(wanted))
+    if missing := set(months) - delivered:
+        raise ValueError(f"no profiles of {sorted(missing)} to merge")
+    for month in months:
+        earlier = [m for m in states if m < month]
+        before = read_day_table(spark, path, [max(earlier)]).drop("day_id") if earlier else None
+        merged = merge(profiles_src.usable_profiles(profiles.where(F.col("month_id") == month)), before)
+        write_day_partitions(merged.withColumn("day_id", F.lit(month)), path, [month])
+        states.add(month)
+    if not states:
+        return merge(profiles_src.usable_profiles(profiles), None)
+    return read_day_table(spark, path, [max(states)]).drop("day_id")

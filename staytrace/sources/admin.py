@@ -14,7 +14,8 @@ ADMIN_COLUMNS = ("prov_id", "prov_name", "city_id", "city_name", "county_id", "c
                  "city_level", "economic_belt", "city_feature1", "county_type")
 
 
-def _clean_fields(admin_codes: DataFrame) -> DataFrame:
+def clean_fields(admin_codes: DataFrame) -> DataFrame:
+    """Every line of the code list with its fields trimmed, but for ``prov_name``."""
     trimmed = {c: F.trim(F.col(c)) for c in ADMIN_COLUMNS if c != "prov_name"}
     prov = trimmed["prov_id"]
     trimmed["prov_id"] = F.when(F.length(prov) != 3, F.expr("substring(trim(prov_id), 2)")).otherwise(prov)
@@ -29,7 +30,7 @@ def admin_with_line_no(admin_codes: DataFrame) -> DataFrame:
     long loses its first character (a byte-order mark). A county listed several times
     keeps the whole line with the greatest ``line_no``.
     """
-    cleaned = _clean_fields(admin_codes)
+    cleaned = clean_fields(admin_codes)
     latest = cleaned.groupBy("county_id").agg(F.max_by(F.struct(*[c for c in ADMIN_COLUMNS if c != "county_id"], "line_no"), "line_no").alias("r"))
     return latest.select(*[F.col(f"r.{c}").alias(c) if c != "county_id" else F.col("county_id") for c in ADMIN_COLUMNS],
                          F.col("r.line_no").alias("line_no"))

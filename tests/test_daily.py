@@ -138,3 +138,13 @@ def test_backfill_job_goes_on_in_its_warehouse(spark, scratch, monkeypatch):
     assert rows(catalog.backfill_tourism_days(spark, root, *dates, warehouse=scratch)) == rows(
         catalog.backfill_tourism_days(spark, root, *dates))
     assert len(daily.finished_days(spark, daily.Warehouse(scratch))) == 4
+
+
+@pytest.mark.parametrize("job", [catalog.current_profiles_upsert, catalog.profile_changes_history])
+def test_merging_month_by_month_equals_all_months_at_once(spark, scratch, job):
+    root = data_root("sf0.001")
+    months = sorted(r[0] for r in read_table(spark, root, "profiles").select("month_id").distinct().collect())
+    expected = rows(job(spark, root))
+    assert len(months) > 1 and rows(job(spark, root, scratch)) == expected
+    assert rows(job(spark, root, scratch)) == expected  # nothing new to merge
+    assert rows(job(spark, root, scratch, months[:1])) == expected  # a month merged again, with those after it

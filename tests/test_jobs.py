@@ -231,9 +231,24 @@ def test_datum_round_trips(spark):
     assert abs(inside.wgs_lon - inside.longi) < 1e-4 and abs(inside.wgs_lat - inside.lati) < 1e-4
     assert abs(inside.gcj_from_bd_lon - inside.gcj_lon) < 2e-5 and abs(inside.gcj_from_bd_lat - inside.gcj_lat) < 2e-5
     assert 0.001 < abs(inside.gcj_lon - inside.longi) < 0.01
+    assert abs(inside.wgs_from_bd_lon - inside.longi) < 1e-4 and abs(inside.wgs_from_bd_lat - inside.lati) < 1e-4
     assert outside.gcj_lon is None and outside.wgs_lon == 10.0
 
 
+@pytest.mark.parametrize("source, target, lon, lat", [
+    ("wgs84", "gcj02", 116.410244, 39.916404), ("gcj02", "wgs84", 116.397756, 39.913596),
+    ("gcj02", "bd09", 116.410369, 39.921337), ("bd09", "gcj02", 116.397627, 39.908657)])
+def test_datum_of_a_known_point(spark, source, target, lon, lat):
+    points = spark.createDataFrame([(116.404, 39.915)], "longi double, lati double")
+    assert tuple(spatial.convert_datum(points, source, target).first()) == pytest.approx((lon, lat), abs=1.1e-6)
+
+
+def test_bd09_to_wgs84_goes_by_way_of_gcj02(spark):
+    points = spark.createDataFrame([(116.404, 39.915)], "longi double, lati double")
+    steps = spatial.convert_datum(spatial.convert_datum(points, "bd09", "gcj02"), "gcj02", "wgs84")
+    assert spatial.convert_datum(points, "bd09", "wgs84").first() == steps.first()
+
+
 def test_scenic_audit_is_the_symmetric_difference(spark, root):
     audit = catalog.scenic_cell_list_audit(spark, root).toPandas()
     poly = {tuple(r) for r in catalog.scenic_area_cells(spark, root).select("scenic_id", "grid_id").collect()}
