@@ -68,12 +68,6 @@ def region_indicators(tourists: DataFrame, profiles_usable: DataFrame, level: st
     return breakdown_counts(tourists_with_profile(tourists, profiles_usable), region)
 
 
-def flow_by(joined: DataFrame, region: str, column: str) -> DataFrame:
-    """Tourist rows per (day_id, region, value of ``column``) as text; null is a group."""
-    return (joined.select("day_id", region, label_text(F.col(column)).alias("label"))
-            .groupBy("day_id", region, "label").agg(F.count(F.lit(1)).alias("flow")))
-
-
 def pack_indicators(flows: DataFrame, level: str) -> DataFrame:
     """One hash field per region-day and dimension.
 

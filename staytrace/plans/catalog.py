@@ -31,6 +31,7 @@ from staytrace.operators import tourists as tourists_op
 from staytrace.operators import trips as trips_op
 from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
+from staytrace.sources import admin as admin_src
 from staytrace.sources import feeds
 from staytrace.sources.sinks import (ParquetHashStore, checkpointed, publish_levels, read_day_table, shared_dir,
                                     stored_days)
@@ -74,7 +75,9 @@ def stay_points(spark: SparkSession, root: str, warehouse: str | None = None,
 
 def load_admin_codes(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned administrative code list, one row per county."""
-    return Inputs(spark, root).admin
+    codes = Inputs(spark, root).admin
+    admin_src.validate_one_row_per_county(codes)
+    return codes
 
 
 def profile_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -46,11 +46,6 @@ def profile_conflicts(profiles: DataFrame) -> DataFrame:
                     (F.col("n_distinct") > 1).alias("conflict")))
 
 
-def check_unique_profiles(profiles: DataFrame) -> int:
-    """Number of (mdn, month_id) keys that conflict; they are excluded from joins."""
-    return profile_conflicts(profiles).where("conflict").count()
-
-
 # DuckDB SQL CTE stating which profile rows are usable (oracle for tests).
 USABLE_PROFILES_SQL_CTE = r"""
 profile_distinct AS (SELECT DISTINCT * FROM profiles),

@@ -33,14 +33,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``checkpoint()`` usable: adopt ``spark.checkpoint.dir`` if it is set but not applied."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if conf_dir:
-            spark.sparkContext.setCheckpointDir(conf_dir)
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """Cut ``df``'s lineage with a reliable checkpoint in ``spark.checkpoint.dir``.
 
