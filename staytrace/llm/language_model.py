@@ -6,31 +6,36 @@ shorter one, leaving out the bytes that the longer one would have predicted (sym
 exclusion). The escape estimate is the number of distinct bytes a context has seen (method C).
 A text's score is the sum over its bytes, that is, its code length under the pretrained trie.
 
-A context's bytes are kept if they make up a fixed share of the training text, so the trie has
-a bounded size on any corpus and can be sent to every executor.
+Every context of the training texts counts, however rare. The trie is stored as a table of
+its longest contexts and grows with the corpus. Bytes whose context is common are scored in
+memory; the others are joined to the table by the end of their context, where one task finds
+all contexts that they can escape to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.llm.storage import stored
 
 #: Bytes of context; with the next byte they fit six bytes of a 64-bit number.
 DEPTH = 5
-#: Least share of all training bytes for a context's next byte to be kept (at most 1 / share a
-#: depth), and of all training tokens for a token to be looked up in memory.
-KEPT_SHARE, COMMON_SHARE = 2.0**-23, 2.0**-20
-#: Bytes coded at a time, and distinct entries held before they are handed on.
-BLOCK, HELD = 1 << 21, 3_000_000
+#: Bytes at the end of a context by which the stored trie is partitioned. Shorter contexts are
+#: in memory: there are at most 256 to this power of them with their next byte.
+ENDING = 3
+#: Least share of all training bytes for a context with its next byte, and of all training
+#: tokens for a token, to be looked up in memory; all others are joined.
+COMMON_BYTES, COMMON_SHARE = 2.0**-22, 2.0**-20
+#: Bytes coded or looked up at a time, and distinct entries held before they are handed on.
+BLOCK, HELD = 1 << 19, 2_000_000
 #: Texts scored together; a row's number must fit in 16 bits.
 ROWS = 1 << 10
 #: Ends each text, and stands for what comes before it.
@@ -75,10 +80,10 @@ def coded_bytes(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class Depth:
-    """Contexts of one length, and the bytes kept for them, both sorted.
+    """Contexts of one length, and the bytes seen after them, both sorted.
 
     ``total`` and ``escape`` are a context's weight and the part of it that means "none of the
-    kept bytes". ``left_total`` and ``left_escape`` are the same for the next shorter context
+    seen bytes". ``left_total`` and ``left_escape`` are the same for the next shorter context
     once this one's bytes are excluded.
     """
 
@@ -96,6 +101,16 @@ def _lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, (table[at] == keys if len(table) else np.zeros(len(keys), bool))
 
 
+def _grouped_lookup(table: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``codes`` and their ``rows`` in order, their places in ``table``, and whether they are there; equal codes are looked up once."""
+    packed = np.sort((codes << np.uint64(16)) | rows.astype(np.uint64))
+    codes = packed >> np.uint64(16)
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    times = np.diff(np.append(first, len(codes)))
+    place, seen = _lookup(table, codes[first])
+    return codes, (packed & np.uint64(0xFFFF)).astype(np.int64), np.repeat(place, times), np.repeat(seen, times)
+
+
 @dataclass(frozen=True)
 class ByteModel:
     """The context trie, by length of context from none to ``DEPTH``."""
@@ -125,41 +140,34 @@ class ByteModel:
         out[todo] -= np.log10(np.where(escaped[todo], total[todo], 256))
         return out
 
-    def by_row(self, codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows in another order, with their codes' log10 probabilities; equal codes are looked up once."""
-        packed = np.sort((codes << np.uint64(16)) | rows.astype(np.uint64))
-        codes = packed >> np.uint64(16)
-        first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
-        found = self.log10_probability(codes[first])
-        return (packed & np.uint64(0xFFFF)).astype(np.int64), np.repeat(found, np.diff(np.append(first, len(codes))))
-
-
-def build_model(table: pa.Table) -> ByteModel:
-    """The trie from its contexts (``depth, context, total, bytes, counts``)."""
-    depths: list[Depth] = []
-    for n in range(DEPTH + 1):
-        own = table.filter(pc.equal(table["depth"], n)).sort_by("context").combine_chunks()
-        contexts, total = own["context"].to_numpy().view(np.uint64), own["total"].to_numpy().astype(float)
-        lists, counts = own["bytes"].combine_chunks(), own["counts"].combine_chunks().flatten().to_numpy().astype(float)
-        distinct = np.diff(lists.offsets.to_numpy())
-        first = np.cumsum(distinct) - distinct
-        pairs = (np.repeat(contexts, distinct) << np.uint64(8)) | lists.flatten().to_numpy().astype(np.uint64)
-        sums = lambda x: np.add.reduceat(x, first) if len(x) else np.zeros(0)
-        dropped = total - sums(counts)
-        if n and len(contexts):
+
+def grow_trie(codes: np.ndarray, counts: np.ndarray, shorter: Sequence[Depth] = (), depth: int = DEPTH) -> list[Depth]:
+    """The contexts of ``codes`` that are longer than those of ``shorter``, up to ``depth`` bytes.
+
+    ``codes`` has every code that ends in one of the contexts, with its count.
+    """
+    depths = list(shorter)
+    for n in range(len(depths), depth + 1):
+        pairs, which = np.unique(codes & np.uint64((1 << (8 * n + 8)) - 1), return_inverse=True)
+        seen = np.bincount(which, counts, len(pairs))
+        contexts, owner, distinct = np.unique(pairs >> np.uint64(8), return_inverse=True, return_counts=True)
+        sums = lambda x: np.bincount(owner, x, len(contexts))
+        if n:
             up, mask = depths[n - 1], np.uint64((1 << (8 * n)) - 1)
             at = np.searchsorted(up.contexts, contexts & (mask >> np.uint64(8)))
             excluded = sums(up.counts[np.searchsorted(up.pairs, pairs & mask)])
             left_total, left_escape = up.total[at] - excluded - distinct, up.escape[at] - distinct
         else:
             left_total, left_escape = 256.0 - distinct, 0.0 * distinct
-        order = np.argsort(pairs)
-        depths.append(Depth(contexts, total + distinct, dropped + distinct, left_total, left_escape, pairs[order], counts[order]))
-    return ByteModel(depths)
+        depths.append(Depth(contexts, sums(seen) + distinct, distinct.astype(float), left_total, left_escape, pairs, seen))
+    return depths[len(shorter):]
 
 
-def learn_bytes(training: DataFrame, share: float = KEPT_SHARE) -> ByteModel:
-    """Counts byte contexts over every whole text of ``training`` (``text``)."""
+def count_contexts(training: DataFrame) -> DataFrame:
+    """``ending, code, n, weight``: every code in the whole texts of ``training`` (``text``), and its count.
+
+    ``ending`` is the end of its context, and ``weight`` the context's count and distinct next bytes.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -176,14 +184,53 @@ def learn_bytes(training: DataFrame, share: float = KEPT_SHARE) -> ByteModel:
                     held, counts = held[:0], counts[:0]
         yield out()
 
-    longest = stored(training.select("text").mapInArrow(each, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")))
-    least = (longest.agg(F.sum("n")).first()[0] or 0) * share
-    tail = F.array(*[F.struct(F.lit(n).alias("depth"), F.col("code").bitwiseAND(F.lit((1 << (8 * n + 8)) - 1)).alias("pair")) for n in range(DEPTH + 1)])
-    pairs = longest.select(F.inline(tail), "n").groupBy("depth", "pair").agg(F.sum("n").alias("n"))
-    kept = F.when(F.col("n") >= F.lit(least), F.struct(F.col("pair").bitwiseAND(F.lit(255)).alias("byte"), "n"))
-    contexts = (pairs.groupBy("depth", F.shiftright("pair", 8).alias("context"))
-                .agg(F.sum("n").alias("total"), F.sort_array(F.collect_list(kept)).alias("kept")).where(F.size("kept") > 0))
-    return build_model(contexts.select("depth", "context", "total", F.col("kept.byte").alias("bytes"), F.col("kept.n").alias("counts")).toArrow())
+    ending = F.shiftright("code", 8).bitwiseAND(F.lit((1 << (8 * ENDING)) - 1))
+    counted = (training.select("text").mapInArrow(each, "code long, n long").withColumn("ending", ending).repartition("ending")
+               .groupBy("ending", "code").agg(F.sum("n").alias("n")))
+    context = Window.partitionBy("ending", F.shiftright("code", 8))
+    return counted.withColumn("weight", F.sum("n").over(context) + F.count(F.lit(1)).over(context))
+
+
+def _codes(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    table = counts.select("code", "n").toArrow()
+    return table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
+
+
+def learn_bytes(training: DataFrame) -> ByteModel:
+    """The whole trie of ``training`` in memory, for texts that one process can hold."""
+    return ByteModel(grow_trie(*_codes(count_contexts(training))))
+
+
+def score_codes(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """``code, score``: log10 of the probability of each distinct ``code`` of ``asked`` under ``counts``."""
+    short = counts.groupBy(F.col("code").bitwiseAND(F.lit((1 << (8 * ENDING)) - 1)).alias("code")).agg(F.sum("n").alias("n"))
+    shared = asked.sparkSession.sparkContext.broadcast(grow_trie(*_codes(short), depth=ENDING - 1))
+
+    def scored(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        codes, n = table["code"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        if len(wanted := codes[n == 0]):
+            model = ByteModel([*shared.value, *grow_trie(codes[n > 0], n[n > 0], shared.value)])
+            yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(model.log10_probability(wanted))], ["code", "score"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append(batch)
+            rows += batch.num_rows
+            last = batch["ending"][-1].as_py()
+            if rows >= BLOCK and held[0]["ending"][0].as_py() != last:
+                table = pa.Table.from_batches(held)
+                whole = int(np.searchsorted(table["ending"].to_numpy(), last))
+                yield from scored(table.slice(0, whole))
+                held, rows = table.slice(whole).to_batches(), rows - whole
+        if held:
+            yield from scored(pa.Table.from_batches(held))
+
+    ending = F.shiftright("code", 8).bitwiseAND(F.lit((1 << (8 * ENDING)) - 1)).alias("ending")
+    both = counts.select("ending", "code", "n").unionByName(asked.select("code").distinct().select(ending, "code", F.lit(0).cast("long").alias("n")))
+    return both.repartition("ending").sortWithinPartitions("ending").mapInArrow(each, "code long, score double")
 
 
 def count_words(training: DataFrame) -> DataFrame:
@@ -197,7 +244,7 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(each, "word string, n long").where("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, common_bytes: float = COMMON_BYTES) -> DataFrame:
     """Scores each whole text of ``docs`` by a trie and by word counts learned from ``training``.
 
     Both have ``text``, and ``docs`` has ``doc_id``; other columns are ignored. Returns ``doc_id,
@@ -205,23 +252,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     probability of the text, ``base_score`` that of its tokens by their add-one smoothed
     counts. Tokens are the words and the end of the text. A null text is empty, and repeated
     rows are scored one by one. Without training texts every byte is equally likely.
+    ``common_bytes`` only decides which contexts are looked up in memory, not the scores.
     """
     words, ends = stored(count_words(training)), training.count()
     total, distinct = (x or 0 for x in words.agg(F.sum("n"), F.count(F.lit(1))).first())
     total, distinct = total + ends, distinct + (ends > 0)
     is_common = F.col("n") > total * COMMON_SHARE
     common = words.where(is_common).toArrow()  # at most 1 / COMMON_SHARE rows
+    contexts = stored(count_contexts(training))
+    least = (contexts.agg(F.sum("n")).first()[0] or 0) * common_bytes
+    frequent = contexts.where(F.col("n") > least).select("code", F.log10(F.col("n") / F.col("weight")).alias("score")).toArrow().sort_by("code")  # at most 1 / common_bytes rows
     shared = docs.sparkSession.sparkContext.broadcast(
-        (learn_bytes(training), common["word"].combine_chunks(), np.append(common["n"].to_numpy(), 0)))
+        (frequent["code"].to_numpy().view(np.uint64), frequent["score"].to_numpy(), common["word"].combine_chunks(), np.append(common["n"].to_numpy(), 0)))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common, counts = shared.value
+        frequent, logs, common, counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for part in _parts(batches):
             lists, n_words = split_words(part.column("text"))
-            scores = np.zeros(len(lists))
+            scores, others, owners = np.zeros(len(lists)), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for codes, rows in coded_bytes(lists):
-                scores += np.bincount(*model.by_row(codes, rows), len(lists))
+                codes, rows, place, seen = _grouped_lookup(frequent, codes, rows)
+                scores += np.bincount(rows[seen], logs[place[seen]], len(lists))
+                others.append(codes[~seen])
+                owners.append(rows[~seen])
+            others, owners = np.concatenate(others), np.concatenate(owners)
+            others = others[np.argsort(owners, kind="stable")].view(np.int64)
+            per_row = np.bincount(owners, minlength=len(lists))
             flat, owner = lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             n = counts[pc.fill_null(pc.index_in(flat, common), -1).to_numpy()]
             rare = (n == 0) & pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
@@ -229,15 +286,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(lists))), part.column("doc_id"), pa.array(n_words + 1), pa.array(np.bincount(owner, n > 0, len(lists)).astype(np.int64)),
                  pa.array(np.bincount(owner, np.log10(n + 1), len(lists))), pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), flat.filter(pa.array(rare))),
-                 pa.array(scores)], ["row", "doc_id", "n_tokens", "known", "logs", "rare", "score"])
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(per_row)), pa.int32()), pa.array(others)), pa.array(scores)],
+                ["row", "doc_id", "n_tokens", "known", "logs", "rare", "codes", "score"])
             row += len(lists)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = stored(docs.select("doc_id", "text").mapInArrow(
-        each, f"row long, doc_id {id_type}, n_tokens long, known long, logs double, rare array<string>, score double"))
+        each, f"row long, doc_id {id_type}, n_tokens long, known long, logs double, rare array<string>, codes array<long>, score double"))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words.where(~is_common), "word")
             .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
+    codes = scored.select("row", F.explode("codes").alias("code"))
+    joined = codes.join(score_codes(codes, contexts), "code").groupBy("row").agg(F.sum("score").alias("more_score"))
     ended, weight = float(np.log10(ends + 1)), float(np.log10(total + distinct + 1))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + ended - F.col("n_tokens") * weight).alias("base_score"), "score")
+        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + ended - F.col("n_tokens") * weight).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

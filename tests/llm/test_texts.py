@@ -207,6 +207,45 @@ def test_language_model_is_a_distribution_and_scores_by_counts(spark, odd_docs):
         assert abs(r.base_score - want) < 1e-6 * abs(want) and r.n_known == r.n_tokens == len(texts[r.doc_id]) and r.train_tokens == total
 
 
+def matching_score(text, counts):
+    """Prediction by partial matching of one text, byte by byte."""
+    data, score = b"\n" * 5 + " ".join(text.lower().split()).encode() + b"\n", 0.0
+    for at in range(5, len(data)):
+        excluded = set()
+        for n in range(5, -1, -1):
+            seen = {b: c for b, c in counts.get(data[at - n:at], {}).items() if b not in excluded}
+            weight = sum(seen.values()) + len(seen)
+            if data[at] in seen:
+                score += np.log10(seen[data[at]] / weight)
+                break
+            if seen:
+                score += np.log10(len(seen) / weight)
+                excluded |= set(seen)
+        else:
+            score -= np.log10(256 - len(excluded))
+    return score
+
+
+def test_rare_contexts_count_in_a_large_training_text(spark):
+    rng = random.Random(9)
+    usual, rare, new = sentence(rng, 200), "Zyxtal Qwombre met Zyxtal Vokuhrn", "Qwombre of Vokuhrn: ünseen stone"
+    times = 20_000  # over 20 MB, of which the rare names are a very small share
+    training = spark.range(times).select(F.lit(usual).alias("text")).union(spark.createDataFrame([(rare,)], "text string"))
+    counts = collections.defaultdict(collections.Counter)
+    for text, n in ((usual, times), (rare, 1)):
+        data = b"\n" * 5 + " ".join(text.lower().split()).encode() + b"\n"
+        for at in range(5, len(data)):
+            for depth in range(6):
+                counts[data[at - depth:at]][data[at]] += n
+    docs = spark.createDataFrame([(1, usual), (2, rare), (3, new), (4, None), (3, new)], "doc_id long, text string")
+    for share in (language_model.COMMON_BYTES, 1.0):  # with 1.0 nothing is looked up in memory
+        got = language_model.score_texts(docs, training, share).collect()
+        assert sorted(r.doc_id for r in got) == [1, 2, 3, 3, 4]
+        for r in got:
+            want = matching_score({1: usual, 2: rare, 3: new, 4: ""}[r.doc_id], counts)
+            assert abs(r.score - want) < 1e-6 * abs(want)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
