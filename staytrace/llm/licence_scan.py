@@ -4,6 +4,10 @@ A text is normalised to lower-case words. Wherever it has a bigram of a licence
 stretch that starts there is compared with the template: twice the bigrams they share over
 all bigrams of both. A stretch can only reach the least similarity if its length is within
 fixed bounds of the template's, and all others are pruned unseen.
+
+Licences of one family share most of their words. Where stretches overlap, the one with the
+most shared over differing bigrams is the notice, so a longer text that tells siblings apart
+wins over a sentence that they have in common.
 """
 
 from __future__ import annotations
@@ -16,31 +20,90 @@ from pyspark.sql import DataFrame
 
 LEAST_SIMILARITY = 0.8
 
-#: Notices by which texts state their licence, by SPDX identifier.
-TEMPLATES = {
+#: Names by which a sentence such as "Licensed under the ..." states a licence, by SPDX identifier.
+NAMES = {
+    "0BSD": ["BSD Zero Clause License"], "AFL-3.0": ["Academic Free License version 3.0"],
+    "Apache-1.1": ["Apache Software License, Version 1.1"], "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Artistic-1.0": ["Artistic License 1.0"], "Artistic-2.0": ["Artistic License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"], "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"], "CDDL-1.0": ["Common Development and Distribution License, version 1.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0"], "EPL-2.0": ["Eclipse Public License, version 2.0"],
+    "EUPL-1.1": ["European Union Public Licence, version 1.1"], "EUPL-1.2": ["European Union Public Licence, version 1.2"],
+    "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"], "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
+    "ISC": ["ISC License"], "MIT": ["MIT License"], "MIT-0": ["MIT No Attribution License"],
+    "MPL-1.1": ["Mozilla Public License, version 1.1"], "MPL-2.0": ["Mozilla Public License, version 2.0"],
+    "ODbL-1.0": ["Open Database License, version 1.0"], "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Unlicense": ["Unlicense License"], "Zlib": ["zlib License"],
+}
+#: The GNU licences for programs: identifier, name and version.
+GNU = [
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]
+#: The Creative Commons licences: short and long name, and versions with what follows them.
+COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+           "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution. ")
+MIT_TERMS = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so")
+ISC_TERMS = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+AS_IS = "THE SOFTWARE IS PROVIDED \"AS IS\""
+
+#: Longer notices and grants of permission.
+NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    ],
+    "MIT": [MIT_TERMS, MIT_TERMS + ", subject to the following conditions: The above copyright notice and this permission notice shall be "
+            "included in all copies or substantial portions of the Software."],
+    "MIT-0": [f"{MIT_TERMS}. {AS_IS}, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED"],
+    "ISC": [f"{ISC_TERMS}, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": [f"{ISC_TERMS}. {AS_IS} AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE"],
+    # The first sentence alone is the same in both.
+    "BSD-2-Clause OR BSD-3-Clause": [BSD_TERMS.partition(":")[0]],
+    "BSD-2-Clause": [BSD_TERMS + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""],
+    "BSD-3-Clause": [BSD_TERMS + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["Licensed under CC0 1.0.", "Released under CC0 1.0 Universal.", "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
+                "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
 
+
+def _templates() -> dict[str, list[str]]:
+    found = {licence: list(notices) for licence, notices in NOTICES.items()}
+    add = lambda licence, *notices: found.setdefault(licence, []).extend(notices)
+    for licence, names in NAMES.items():
+        add(licence, *(f"{verb} under the {name}." for name in names for verb in ("Licensed", "Released")))
+    for licence, name, version in GNU:
+        full = f"GNU {name} Public License"
+        add(licence, f"This work is licensed under the {full}, version {version}.", f"Licensed under the {full}, version {version}.", f"Released under the {full}, version {version}.")
+        for thing in ("program", "library"):
+            add(licence, f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {full} as published "
+                         f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+    for short, name in COMMONS.items():
+        for version, scope in COMMONS_VERSIONS.items():
+            add(f"CC-{short}-{version}", f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
+            if version < "4" and "ND" in short:
+                add(f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name.replace('Derivatives', 'Derivs')} {version} {scope} License.")
+    return found
+
+
+#: Notices by which texts state their licence, by SPDX identifier.
+TEMPLATES = _templates()
+
 #: Makes a space of every ASCII character that is not a letter or digit.
 PLAIN = bytes(b if b > 127 or bytes([b]).isalnum() else 32 for b in range(256))
 
@@ -78,18 +141,27 @@ class LicenceScanner:
         return best
 
     def scan(self, text: bytes | None) -> list[tuple[str, float, int, int]]:
-        """``(licence, similarity, first word, words)`` of stretches that don't overlap, in order; the most similar win."""
+        """``(licence, similarity, first word, words)`` of stretches that don't overlap, in order.
+
+        Of those that do, the one with the most shared over differing bigrams wins.
+        """
         words = normalised_words(text or b"")
         bigrams = list(zip(words, words[1:]))
+        present: Counter[int] = Counter()  # a stretch can't share more of a template than the whole text does
+        for bigram in self.starts.keys() & set(bigrams):
+            for template in self.starts[bigram]:
+                present[template] += self.templates[template][1][bigram]
+        likely = {template for template, shared in present.items() if shared >= self.templates[template][3]}
         found = []
-        for at in [i for i, b in enumerate(bigrams) if b in self.starts]:
-            for template in self.starts[bigrams[at]]:
+        for at in [i for i, b in enumerate(bigrams) if b in self.starts] if likely else []:
+            for template in likely.intersection(self.starts[bigrams[at]]):
                 similarity, n = self.best_from(bigrams, at, template)
                 if similarity >= self.least:
-                    found.append((-similarity, -n, at, self.templates[template][0]))
+                    licence, _, size, *_ = self.templates[template]
+                    found.append((-(1.5 * similarity - 1) * (size + n), -similarity, -n, at, licence))
         taken: list[tuple[int, int, str, float]] = []
         used: set[int] = set()
-        for similarity, n, at, licence in sorted(found):
+        for _, similarity, n, at, licence in sorted(found):
             if used.isdisjoint(place := range(at, at - n + 1)):
                 used.update(place)
                 taken.append((at, 1 - n, licence, -similarity))

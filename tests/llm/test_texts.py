@@ -288,6 +288,24 @@ def test_licence_notices_are_found_with_small_changes(odd_docs):
     assert licence_scan.scan_licences(odd_docs).where("size(notices) = 0").count() == odd_docs.count()
 
 
+def test_licences_are_told_from_their_siblings():
+    scan = licence_scan.LicenceScanner().scan
+    for licence, notices in licence_scan.TEMPLATES.items():
+        for notice in notices:
+            found = scan(f"Before it. {notice} And after it.".encode())
+            assert [(n[0], round(n[1], 9)) for n in found] == [(licence, 1)], notice
+    terms = licence_scan.BSD_TERMS
+    cases = {
+        "Licensed under the GNU General Public License, version 2": "GPL-2.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        terms + "Neither the name of Lamp Works nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS": "BSD-3-Clause",
+        terms + "THIS SOFTWARE IS PROVIDED BY LAMP WORKS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES": "BSD-2-Clause",
+    }
+    assert {text: [n[0] for n in scan(text.encode())] for text in cases} == {text: [licence] for text, licence in cases.items()}
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
