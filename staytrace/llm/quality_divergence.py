@@ -3,7 +3,8 @@
 Each language has two reference histograms, learned from all its documents: the share of each
 class of character in the typical (median) document, and how often the language's most common
 words occur. A document is compared with them by Jensen-Shannon distance. Ordinary prose lies close to a language's reference,
-while shouting, markup, tables and symbol noise lie far from all of them. Short texts are not
+while shouting, markup, tables and symbol noise lie far from all of them. How far a text's words
+may lie from a language follows from the distances of all its own documents. Short texts are not
 judged by a histogram that they are too short to fill.
 """
 
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 
 #: Most common words per language that are compared; all others count as one more word.
 COMMON_WORDS = 50
-#: Distances (0 to 1) beyond which a text is unlike every language, and least lengths for each comparison.
-CLASS_DISTANCE, WORD_DISTANCE = 0.15, 0.5
+#: Distance (0 to 1) beyond which a text's character classes are unlike every language's, and the share
+#: of a language's own documents whose words are near enough to it.
+CLASS_DISTANCE, WORD_QUANTILE = 0.15, 0.995
+#: Steps in which word distances are counted for that share.
+DISTANCE_STEPS = 1000
+#: Least lengths for each comparison.
 CLASS_CHARS, WORD_WORDS = 200, 50
 #: Base rules: least words, and most words in repeated three-word windows, in percent.
 LEAST_WORDS, REPEATED_PERCENT = 50, 50
@@ -65,21 +70,63 @@ class References:
     """Per language, shares of the character classes, and counts of its common words with all others last.
 
     ``column`` numbers the common words of all languages, and ``columns`` has each language's.
+    ``limits`` has the distance from each language's words beyond which a text is unlike it.
     """
 
     classes: list[np.ndarray]
     column: dict[bytes, int]
     columns: list[np.ndarray]
     words: list[np.ndarray]
+    langs: list[str]
+    limits: list[float]
 
     def class_distances(self, counts: np.ndarray) -> np.ndarray:
         """Distance of each row's character classes from the nearest language's."""
         return np.min([distances(counts, own) for own in self.classes], axis=0)
 
     def word_distances(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-        """Distance of each row's words from the nearest language's; ``counts`` has the columns of ``column``."""
+        """Distance of each row's words from each language's, a row per language; ``counts`` has the columns of ``column``."""
         histogram = lambda own: np.column_stack([counts[:, own], totals - counts[:, own].sum(axis=1)])
-        return np.min([distances(histogram(own), words) for own, words in zip(self.columns, self.words)], axis=0)
+        return np.array([distances(histogram(own), words) for own, words in zip(self.columns, self.words)])
+
+    def common_counts(self, texts: list[list[bytes]]) -> np.ndarray:
+        """How often each text, given as its words, has each common word."""
+        out = np.zeros((len(texts), len(self.column)), np.int64)
+        for i, words in enumerate(texts):
+            out[i] = np.bincount(np.array([self.column[w] for w in words if w in self.column], np.int64), minlength=len(self.column))
+        return out
+
+
+def word_limits(docs: DataFrame, references: References) -> list[float]:
+    """For each language, the distance that ``WORD_QUANTILE`` of its documents in ``docs`` keep to.
+
+    It is always less than the distance of a text without any common word.
+    """
+    number = {lang: i for i, lang in enumerate(references.langs)}
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((len(number), DISTANCE_STEPS + 1), np.int64)
+        for batch in batches:
+            langs = np.array([number.get(lang, -1) for lang in batch.column("lang").to_pylist()], np.int64)
+            texts = [plain_words(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            totals = np.array([len(t) for t in texts], np.int64)
+            long = np.flatnonzero((totals >= WORD_WORDS) & (langs >= 0))
+            if long.size:
+                apart = references.word_distances(references.common_counts([texts[i] for i in long]), totals[long])
+                np.add.at(seen, (langs[long], np.ceil(apart[langs[long], np.arange(len(long))] * DISTANCE_STEPS).astype(np.int64)), 1)
+        lang, step = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(step), pa.array(seen[lang, step])], ["lang", "step", "n"])
+
+    counted = np.zeros((len(number), DISTANCE_STEPS + 1), np.int64)
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
+    for lang, step, n in labelled.mapInArrow(each, "lang long, step long, n long").groupBy("lang", "step").agg(F.sum("n")).collect():
+        counted[lang, step] = n
+    limits = []
+    for own, words in zip(counted, references.words):
+        none = distances(np.eye(1, len(words), len(words) - 1), words)[0]
+        step = np.searchsorted(own.cumsum(), WORD_QUANTILE * own.sum()) if own.any() else DISTANCE_STEPS
+        limits.append(float(min(step / DISTANCE_STEPS, none - 1e-9)))
+    return limits
 
 
 def learn_references(docs: DataFrame, common: int = COMMON_WORDS) -> References:
@@ -119,15 +166,18 @@ def learn_references(docs: DataFrame, common: int = COMMON_WORDS) -> References:
         by_lang.setdefault(r.lang, {})[bytes(r.term)] = r.n
     if len(by_lang) > LANGUAGES_MAX or len(rows) > most:
         raise ValueError(f"over {LANGUAGES_MAX} languages")
-    found = References([], {}, [], [])
+    found = References([], {}, [], [], [], [])
     for lang in sorted(by_lang):
         own = by_lang[lang]
         shares = np.array([[own.get(b"#%d %d" % (k, share), 0) for share in range(SHARES + 1)] for k in range(CLASSES.shape[1])])
         if shares.any():
             top = sorted(t for t in own if not t.startswith(b"#"))
+            found.langs.append(lang)
             found.classes.append((shares.cumsum(axis=1) * 2 < shares.sum(axis=1, keepdims=True)).sum(axis=1) + 0.5)
             found.columns.append(np.array([found.column.setdefault(t, len(found.column)) for t in top], np.int64))
             found.words.append(np.array([*(own[t] for t in top), own[b"# words"] - sum(own[t] for t in top)]))
+    if found.langs:
+        found.limits.extend(word_limits(docs, found))
     return found
 
 
@@ -156,28 +206,28 @@ def judge_quality(docs: DataFrame, references: References) -> DataFrame:
     """
     names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance"]
 
-    column = references.column
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
             letters = np.array([byte_counts(t) for t in texts], np.int64).reshape(-1, 256)
             classes = letters @ CLASSES
             n_words, dup_lines, repeated, plain = (np.zeros(len(texts), np.int64) for _ in range(4))
-            common = np.zeros((len(texts), len(column)), np.int64)
+            split = []
             for i, text in enumerate(texts):
                 words = text.split()
                 lines = [line for line in text.split(b"\n") if line.strip()]
                 n_words[i], dup_lines[i], repeated[i] = len(words), len(lines) - len(set(lines)), repeated_words(words)
-                words = plain_words(text)
-                plain[i] = len(words)
-                common[i] = np.bincount(np.array([column[w] for w in words if w in column], np.int64), minlength=len(column))
+                split.append(plain_words(text))
+                plain[i] = len(split[i])
             failed = (n_words < LEAST_WORDS) | (100 * repeated > REPEATED_PERCENT * n_words)
             by_class, by_word = np.full((2, len(texts)), np.nan)
+            unlike = np.zeros(len(texts), bool)
             if references.classes and texts:
                 by_class = np.where(classes.sum(axis=1) >= CLASS_CHARS, references.class_distances(classes), np.nan)
-                by_word = np.where(plain >= WORD_WORDS, references.word_distances(common, plain), np.nan)
-            kept = ~failed & ~(by_class > CLASS_DISTANCE) & ~(by_word > WORD_DISTANCE)
+                apart = references.word_distances(references.common_counts(split), plain)
+                by_word = np.where(plain >= WORD_WORDS, apart.min(axis=0), np.nan)
+                unlike = (plain >= WORD_WORDS) & (apart > np.array(references.limits)[:, None]).all(axis=0)
+            kept = ~failed & ~(by_class > CLASS_DISTANCE) & ~unlike
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, (n_words, classes[:, 1:].sum(axis=1), letters[:, list(SYMBOLS)].sum(axis=1), dup_lines, repeated, failed, kept)),
                  *(pa.array(d, from_pandas=True) for d in (by_class, by_word))], names)

@@ -191,6 +191,17 @@ def test_quality_counts_and_verdicts(spark, odd_docs):
     assert quality_divergence.repeated_words(words) == 6
 
 
+def test_a_long_text_without_common_words_is_rejected(spark):
+    rng = random.Random(6)
+    rare = lambda: "".join(rng.choices("abcdefghilmnorstu", k=rng.randint(3, 8)))
+    prose = lambda common: " ".join(rng.choice(WORDS) if rng.random() < common else rare() for _ in range(300)) + "."
+    rows = [(i, prose(0.35), "en") for i in range(400)] + [(i, prose(0), "en") for i in range(400, 420)]  # word salad, labelled as prose
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in quality_divergence.judge_quality(docs, quality_divergence.learn_references(docs)).collect()}
+    assert not any(found[i].kept or found[i].base_failed or found[i].class_distance > quality_divergence.CLASS_DISTANCE for i in range(400, 420))
+    assert sum(found[i].kept for i in range(400)) >= 396
+
+
 def test_language_model_is_a_distribution_and_scores_by_counts(spark, odd_docs):
     docs = odd_docs.where("doc_id <> 3")
     model = language_model.learn_bytes(docs)
