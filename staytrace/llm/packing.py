@@ -26,6 +26,8 @@ from staytrace.llm.storage import stored
 WINDOW, END_ID = 2048, 1
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Tokens that the vocabulary has besides its merged ones; each is a single id wherever a text has it.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: Pieces of one length are ranked in so many groups, so that no task ranks them all.
 SALTS = 64
 STEPS = 100
@@ -36,24 +38,24 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     """The byte-pair encoding of a rank file (a token in base64 and its id per line)."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Each document's token ids and ``end_id``, cut every ``window`` ids.
 
     Returns ``doc_id, start, length, doc_tokens, ids``; ``ids`` holds little-endian unsigned
-    32-bit numbers. ``tokenizer`` is a path that each executor can open. Control strings in
-    a text are ordinary text; a null text is empty and has only ``end_id``.
+    32-bit numbers. ``tokenizer`` is a path that each executor can open. A text's
+    ``ADDED_TOKENS`` get their own ids; a null text is empty and has only ``end_id``.
     """
     width = 4 * window
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer).encode_ordinary
+        encode = load_tokenizer(tokenizer).encode
         for batch in batches:
             at, start, total, ids = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.array([*encode(text or ""), end_id], "<u4").tobytes()
+                tokens = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4").tobytes()
                 for cut in range(0, len(tokens), width):
                     at.append(row)
                     start.append(cut // 4)

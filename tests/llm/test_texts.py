@@ -155,6 +155,17 @@ def test_packing_places_every_token_once(spark, odd_docs):
         assert end <= 2048
 
 
+def test_added_tokens_in_texts_are_single_ids(spark):
+    from tokenizers import Tokenizer
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert {t.content: i for i, t in known.get_added_tokens_decoder().items()} == packing.ADDED_TOKENS
+    texts = ["One page. <|endoftext|>Next <|endoftext|><|endoftext|>\n", "<|endoftext|>", "<|endoftext |> <|endoftext", " it's  <|endoftext|>  so"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).collect()
+    assert {p.doc_id: np.frombuffer(p.ids, "<u4").tolist() for p in pieces} == {
+        i: known.encode(text, add_special_tokens=False).ids + [1] for i, text in enumerate(texts)}
+
+
 def test_window_plan_uses_every_piece_with_little_padding():
     counts = np.bincount(np.random.default_rng(0).integers(1, 257, 20_000), minlength=257)
     used, windows = np.zeros(257, int), 0
