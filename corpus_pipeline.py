@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every document's tokens in windows: ``doc_id, start, length, doc_tokens, sequence_id, offset``."""
+    """Places every document's tokens in windows: ``doc_id, start, length, doc_tokens, ids, sequence_id, offset``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY)
-    return packing.pack(packing.token_pieces(docs, vocabulary).drop("ids"))
+    return packing.pack(packing.token_pieces(docs, vocabulary))
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staytrace.llm import (chat_format, components, exact_dedup, language_id, language_model, licence_scan, line_dedup, packing,
                            quality_divergence, simhash, source_mixing)
 
@@ -155,6 +156,19 @@ def test_packing_places_every_token_once(spark, odd_docs):
         assert end <= 2048
 
 
+def test_packed_sequences_hold_each_documents_ids(spark, odd_docs):
+    docs = odd_docs.where("doc_id <> 3")
+    sequences = collections.defaultdict(dict)
+    places = collections.defaultdict(list)
+    for p in corpus_pipeline.pack_sequences(spark, docs, "").collect():
+        sequences[p.sequence_id].update(enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.offset))
+        places[p.doc_id].append((p.start, p.sequence_id, p.offset, p.length))
+    encode = packing.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).encode
+    for r in docs.collect():
+        read = [sequences[s][at] for _, s, offset, length in sorted(places[r.doc_id]) for at in range(offset, offset + length)]
+        assert read == encode(r.text or "") + [packing.END_ID]
+
+
 def test_added_tokens_in_texts_are_single_ids(spark):
     from tokenizers import Tokenizer
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
