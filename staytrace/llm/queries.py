@@ -5,13 +5,16 @@ Every job takes ``(spark, sf_dir)`` and works on the whole of its table in ``sf_
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staytrace.llm import (exact_dedup, language_id, language_model, licence_scan, line_dedup, packing, quality_divergence, simhash,
-                           source_mixing)
+                           source_mixing, vector_clusters, vector_codes, vector_search)
+from staytrace.llm.storage import stored
+from staytrace.llm.vectors import integer_vectors
 
 #: The byte-level vocabulary in the tokenizer folder.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -95,3 +98,46 @@ def score_by_partial_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_by_simhash(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document it leads to by links of up to three bits."""
     return simhash.near_duplicates(documents(spark, sf_dir)).select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+#: Components of the vectors in the ``embeddings`` table.
+COMPONENTS = 64
+
+
+def embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+
+
+def top_matches_by_histogram(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, by inner product."""
+    vectors = integer_vectors(embeddings(spark, sf_dir))
+    return vector_search.best_matches(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def digest_of_numbers(numbers: Column) -> Column:
+    """SHA-256 of whole numbers written as decimals with commas between."""
+    return F.sha2(F.concat_ws(",", numbers.cast("array<string>")), 256)
+
+
+def clusters_by_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's cluster after ten rounds, with how tight its cluster and all clusters are."""
+    vectors = stored(integer_vectors(embeddings(spark, sf_dir), components=COMPONENTS))
+    found, centroids = vector_clusters.cluster_vectors(vectors, vector_clusters.first_by_hash(vectors))
+    found = stored(found)
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = inertia.agg(F.sum("cluster_inertia")).first()[0]
+    places = spark.createDataFrame(list(enumerate(centroids.tolist())), "cluster int, centroid array<long>")
+    about = inertia.join(places, "cluster").select("cluster", "cluster_inertia", F.lit(total).cast("long").alias("inertia"),
+                                                   digest_of_numbers(F.col("centroid")).alias("centroid_sha256"))
+    return found.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def codes_by_equal_average(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector as four bytes, with its error, its label's total error and the codebooks' digest."""
+    vectors = stored(integer_vectors(embeddings(spark, sf_dir), "label", components=COMPONENTS))
+    books = vector_codes.learn_codebooks(vectors, COMPONENTS)
+    codes = stored(vector_codes.encode_vectors(vectors, books))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
