@@ -18,6 +18,9 @@ NOMINAL_METRES = {1: 100, 2: 200, 4: 500, 5: 1000, 6: 2000, 8: 5000, 9: 10000}
 LEVELS = [1, 2, 4, 5, 6, 8, 9]
 DEFAULT_LEVEL = 4
 
+#: Holds every digit of a coordinate, so that nothing is rounded before it is placed in a cell.
+EXACT_DEGREES = "decimal(27,17)"
+
 _X_FACTOR = 100_000_000
 _Y_FACTOR = 100
 
@@ -104,7 +107,7 @@ def corner_units(degrees: Column, step: int | Column) -> Column:
     a cell edge belongs to the cell that starts there (32.035 -> 320350, not 320349). Null if the number is too large.
     """
     step_col = F.lit(step) if isinstance(step, int) else step
-    units = F.floor(degrees.try_cast("decimal(20,7)") * F.lit(10_000)).cast("long")
+    units = F.floor(degrees.try_cast(EXACT_DEGREES) * F.lit(10_000)).cast("long")
     return F.floor(units / step_col).cast("long") * step_col
 
 

@@ -50,3 +50,9 @@ def month_of_day(day_id: Column) -> Column:
 def whole_minutes_between(first: Column, last: Column) -> Column:
     """Whole minutes from ``first`` to ``last``, truncated (last >= first)."""
     return F.timestamp_diff("MINUTE", first, last)
+
+
+def minute_bucket(ts: Column, minutes: int) -> Column:
+    """Index of the ``minutes``-wide bucket since 1970-01-01 holding a zone-free timestamp."""
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return day * (1440 // minutes) + F.floor((F.hour(ts) * 60 + F.minute(ts)) / minutes).cast("long")

@@ -71,6 +71,31 @@ def tourists_from_joined(joined: DataFrame, admin: DataFrame, level: str,
                     "d_stay_time", "d_max_distance")
 
 
+def tourists_by_snapshot(stays: DataFrame, profiles_usable: DataFrame, admin: DataFrame, level: str) -> DataFrame:
+    """Tourists as each profile snapshot in ``profiles_usable`` tells them, whatever month the stays are of.
+
+    The snapshot is named by ``month_id``; the other columns are those of the tourist tables.
+    """
+    region = REGION_COLUMNS[level]
+    profiles = profiles_usable.select("mdn", "month_id", "resi_grid_id", "resi_county_id")
+    joined = stays.select("day_id", "mdn", "grid_id", "county_id", "duration").join(profiles, "mdn")
+    return filter_tourists(region_visits(joined, admin, level)).select(
+        "month_id", "day_id", "mdn", F.col("resi_county_id").alias("source_county_id"), region, "d_stay_time", "d_max_distance")
+
+
+def tourist_changes(tourists: DataFrame, level: str, published_month: str, restated_month: str) -> DataFrame:
+    """How the tourists of each day and region differ between two snapshots (see ``tourists_by_snapshot``).
+
+    A subscriber who is a tourist of the region by both is no change, even with another home.
+    """
+    region = F.col(REGION_COLUMNS[level]).alias("region_id")
+    was, now = (F.max(F.col("month_id") == month) for month in (published_month, restated_month))
+    each = tourists.groupBy("day_id", region, "mdn").agg(was.alias("was"), now.alias("now"))
+    return each.groupBy("day_id", F.lit(level).alias("level"), "region_id").agg(
+        F.count_if("was").alias("published"), F.count_if("now").alias("restated"),
+        F.count_if(~F.col("was")).alias("gained"), F.count_if(~F.col("now")).alias("lost"))
+
+
 def region_tourists(stays: DataFrame, profiles_usable: DataFrame, admin: DataFrame, level: str,
                     month_id: str | None = None, min_minutes: float = MIN_STAY_MINUTES,
                     min_metres: float = MIN_HOME_DISTANCE_M) -> DataFrame:

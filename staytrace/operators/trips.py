@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.functions import geo, grid
+from staytrace.functions.times import minute_bucket
 from staytrace.sources.admin import county_regions
 
 MIN_TRIP_MINUTES = 180
@@ -43,13 +44,6 @@ REGION_OF = {"city": "city_id", "province": "prov_id"}
 BUCKET_MINUTES = 15
 
 
-def _bucket_index(ts: F.Column, minutes: int) -> F.Column:
-    """Index of the ``minutes``-wide bucket since 1970-01-01 holding a zone-free timestamp."""
-    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    minute_of_day = F.hour(ts) * 60 + F.minute(ts)
-    return day * (1440 // minutes) + F.floor(minute_of_day / minutes).cast("long")
-
-
 def _arrival_mode(speed_kmh: F.Column, bands) -> F.Column:
     expr = None
     for upper, mode in bands:
@@ -100,7 +94,7 @@ def region_runs(located: DataFrame, bucket_minutes: int = BUCKET_MINUTES) -> Dat
         raise ValueError(f"bucket_minutes must divide a day and be at most {MIN_TRIP_MINUTES}")
     order = ["seen_at", "grid_id", "county_id"]
     s = located.dropDuplicates(["part", "mdn", *order])
-    s = s.withColumn("bucket", _bucket_index(F.col("seen_at"), bucket_minutes))
+    s = s.withColumn("bucket", minute_bucket(F.col("seen_at"), bucket_minutes))
     w1 = Window.partitionBy("part", "mdn", "bucket").orderBy(*order)
     prev_region = F.lag("region").over(w1)
     s = s.withColumn("_new", F.when(prev_region.isNull() | (prev_region != F.col("region")), 1).otherwise(0))

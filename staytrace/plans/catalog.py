@@ -19,6 +19,7 @@ from staytrace.operators import breakdowns as bd
 from staytrace.operators import graph as graph_op
 from staytrace.operators import indicators as ind
 from staytrace.operators import models as models_op
+from staytrace.operators import moves as moves_op
 from staytrace.operators import periods as periods_op
 from staytrace.operators import positions as positions_op
 from staytrace.operators import profile_history as history_op
@@ -32,7 +33,7 @@ from staytrace.operators import trips as trips_op
 from staytrace.plans import daily as daily_plan
 from staytrace.plans.inputs import Inputs
 from staytrace.sources import admin as admin_src
-from staytrace.sources import feeds
+from staytrace.sources import feeds, tables
 from staytrace.sources.sinks import (ParquetHashStore, checkpointed, publish_levels, read_day_table, shared_dir,
                                     stored_days)
 from staytrace.streaming import jobs as stream_jobs
@@ -89,7 +90,7 @@ def _stored_tourists(spark: SparkSession, root: str, level: str, warehouse: str,
     i, wh = Inputs(spark, root), daily_plan.Warehouse(warehouse)
     days = day_ids or sorted(stored_days(spark, wh.stay_points))
     joined = tourists_op.stays_with_home(read_day_table(spark, wh.stay_points, days), i.profiles_usable)
-    return daily_plan.store_tourists(joined, i.admin, level, wh, days)
+    return daily_plan.store_tourists(tourists_op.tourists_from_joined(joined, i.admin, level), level, wh, days)
 
 
 def city_tourists(spark: SparkSession, root: str, warehouse: str | None = None,
@@ -452,6 +453,18 @@ def home_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return sightings_op.home_mismatch(homes, i.profiles_usable)
 
 
+def implausible_moves(spark: SparkSession, root: str, max_kmh: float = moves_op.MAX_KMH,
+                      min_m: float = moves_op.MIN_MOVE_METRES) -> DataFrame:
+    """Successive sightings that no traveller could make: cloned numbers or misplaced sectors."""
+    return moves_op.implausible_moves(periods_op.normalize_feed_times(Inputs(spark, root).usable), max_kmh, min_m)
+
+
+def outing_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Outings from leaving the home city to coming back, with the cities visited in order."""
+    i = Inputs(spark, root)
+    return moves_op.outing_routes(moves_op.sightings_with_home(periods_op.normalize_feed_times(i.usable), i.profiles_usable, i.admin))
+
+
 def heavy_cells_sketch(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The hundred busiest cells of the span by sightings."""
     return sightings_op.heavy_cells(periods_op.normalize_feed_times(Inputs(spark, root).usable), k)
@@ -493,6 +506,12 @@ def scenic_visits_monthly(spark: SparkSession, root: str, month_id: str = "20231
     return scenic_op.scenic_visits_monthly(scenic_visits_daily(spark, root), month_id)
 
 
+def scenic_joint_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of scenic areas that the same subscribers visited, for joint tickets and routes."""
+    i = Inputs(spark, root)
+    return scenic_op.scenic_joint_visits(periods_op.normalize_feed_times(i.usable), scenic_op.scenic_area_cells(i.table("scenic_areas")))
+
+
 def scenic_cell_list_audit(spark: SparkSession, root: str) -> DataFrame:
     """Hand-kept scenic cell list compared with the polygon cells."""
     i = Inputs(spark, root)
@@ -556,6 +575,30 @@ def backfill_tourism_days(spark: SparkSession, root: str, first_day: str | None
                                days_per_run=days_per_run, stop_after=stop_after, table_prefix=prefix)
 
 
+def restate_month_tourists(spark: SparkSession, root: str, month_id: str = "202310", warehouse: str | None = None) -> DataFrame:
+    """What a month's own profile snapshot changes in its tourists, counted again from stored stay points.
+
+    Days of the month whose stay points the ``warehouse`` folder lacks are stored there first.
+    """
+    i = Inputs(spark, root)
+    wh, prefix = _warehouse(spark, warehouse, "restate")
+    lacking = sorted({d for d in daily_plan.delivered_days(i.feed_lines) if d.startswith(month_id)} - set(stored_days(spark, wh.stay_points)))
+    if lacking:
+        daily_plan.store_stay_points(feeds.usable_lines(i.feed_lines.where(F.col("day_id").isin(lacking))), wh, lacking, prefix)
+    return daily_plan.restate_month(spark, i.profiles, i.admin, wh, month_id, prefix)
+
+
+def sql_table_catalogue(spark: SparkSession, root: str, warehouse: str | None = None, database: str | None = None) -> DataFrame:
+    """Declares all inputs as SQL tables of ``database``, and lists what each of their columns holds.
+
+    Without a ``warehouse`` folder, the run gets a folder and a database of its own.
+    """
+    wh, prefix = _warehouse(spark, warehouse, "catalogue")
+    database = database or f"{prefix}tourism"
+    tables.declare_tables(spark, root, f"{wh.root}/tables", database)
+    return tables.describe_tables(spark, database)
+
+
 # ---------------------------------------------------------------- streaming
 # With the same ``warehouse`` folder, each of these jobs goes on where it stopped.
 

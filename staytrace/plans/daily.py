@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from staytrace.operators import indicators as ind
 from staytrace.operators import stays as stays_op
@@ -32,7 +32,7 @@ from staytrace.operators import tourists as tourists_op
 from staytrace.sources import admin as admin_src
 from staytrace.sources import feeds
 from staytrace.sources import profiles as profiles_src
-from staytrace.sources.sinks import (ParquetHashStore, checkpointed, publish_levels, read_day_table,
+from staytrace.sources.sinks import (ParquetHashStore, checkpointed, path_exists, publish_levels, read_day_table,
                                     register_day_table, stored_days, write_day_partitions)
 
 
@@ -109,12 +109,11 @@ def store_stay_points(usable: DataFrame, warehouse: Warehouse, days: list[str],
                             _name(prefix, "stay_points"))
 
 
-def store_tourists(joined: DataFrame, admin: DataFrame, level: str, warehouse: Warehouse, days: list[str],
+def store_tourists(tourists: DataFrame, level: str, warehouse: Warehouse, days: list[str],
                    prefix: str | None = "") -> DataFrame:
-    """Write the days' tourists of ``level`` (``city`` or ``province``), from stays with their homes."""
+    """Write the days' tourists of ``level`` (``city`` or ``province``)."""
     path = {"city": warehouse.city_tourists, "province": warehouse.province_tourists}[level]
-    return _store_day_table(_by_day(tourists_op.tourists_from_joined(joined, admin, level)), path, days,
-                            _name(prefix, f"{level}_tourists"))
+    return _store_day_table(_by_day(tourists), path, days, _name(prefix, f"{level}_tourists"))
 
 
 def _name(prefix: str | None, table: str) -> str | None:
@@ -153,8 +152,8 @@ def run_days(spark: SparkSession, feed_lines: DataFrame, profiles: DataFrame, ad
         usable_profiles = profiles_src.usable_profiles(run_profiles)
     # One stay-profile join feeds both levels; keep it rather than joining twice.
     joined = tourists_op.stays_with_home(stays, usable_profiles, month_id).persist(StorageLevel.MEMORY_AND_DISK)
-    city = store_tourists(joined, admin, "city", warehouse, days, table_prefix)
-    province = store_tourists(joined, admin, "province", warehouse, days, table_prefix)
+    city = store_tourists(tourists_op.tourists_from_joined(joined, admin, "city"), "city", warehouse, days, table_prefix)
+    province = store_tourists(tourists_op.tourists_from_joined(joined, admin, "province"), "province", warehouse, days, table_prefix)
     joined.unpersist()
     packed = checkpointed(packed_indicators(city, province, run_profiles, month_id))
     publish_levels(store, packed)
@@ -186,13 +185,35 @@ def packed_indicators(city: DataFrame, province: DataFrame, profiles: DataFrame,
     return ind.pack_indicators(city_flows, "city").unionByName(ind.pack_indicators(prov_flows, "province"))
 
 
+def restate_month(spark: SparkSession, profiles: DataFrame, admin: DataFrame, warehouse: Warehouse, month_id: str,
+                  prefix: str | None = "") -> DataFrame:
+    """Recount a month's tourists with its own profile snapshot, and tell what changed.
+
+    Until that snapshot arrives, tourists are counted with the one of the month before. Both
+    counts are made from the stored stay points. The month's stored tourists are replaced by the
+    new ones; other months' stay as they are. One row per day, level and region with a tourist
+    in either count. Raises if there are no profiles of ``month_id`` yet.
+    """
+    before = (date(int(month_id[:4]), int(month_id[4:]), 1) - timedelta(days=1)).strftime("%Y%m")
+    snapshots = profiles.where(F.col("month_id").isin(before, month_id))
+    if snapshots.where(F.col("month_id") == month_id).isEmpty():
+        raise ValueError(f"no profiles of {month_id} have arrived")
+    days = sorted(d for d in stored_days(spark, warehouse.stay_points) if d.startswith(month_id))
+    stays = read_day_table(spark, warehouse.stay_points, days)
+    usable = checkpointed(profiles_src.usable_profiles(snapshots))
+    changes = []
+    for level in tourists_op.REGION_COLUMNS:
+        tourists = checkpointed(tourists_op.tourists_by_snapshot(stays, usable, admin, level))
+        store_tourists(tourists.where(F.col("month_id") == month_id).drop("month_id"), level, warehouse, days, prefix)
+        changes.append(tourists_op.tourist_changes(tourists, level, before, month_id))
+    return changes[0].unionByName(changes[1])
+
+
 def finished_days(spark: SparkSession, warehouse: Warehouse) -> set[str]:
     """Days recorded as finished (all outputs written)."""
-    try:
-        rows = spark.read.schema("day_id string, finished boolean").parquet(warehouse.finished).select("day_id").collect()
-    except AnalysisException:
+    if not path_exists(spark, warehouse.finished):
         return set()
-    return {r[0] for r in rows}
+    return {r[0] for r in spark.read.schema("day_id string, finished boolean").parquet(warehouse.finished).select("day_id").collect()}
 
 
 def mark_finished(spark: SparkSession, warehouse: Warehouse, day_id: str) -> None:

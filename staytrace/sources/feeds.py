@@ -178,14 +178,6 @@ def usable_lines(feed_lines: DataFrame) -> DataFrame:
     return usable_from(classify_feed_lines(feed_lines))
 
 
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """``UNION ALL`` of several feeds; no de-duplication and no feed priority."""
-    out = feeds[0]
-    for df in feeds[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 # DuckDB SQL over the raw ``feed_lines`` table stating, independently of the Spark code,
 # how lines are parsed and classified. Used by the tests as an oracle.
 CLASSIFIED_LINES_SQL_CTE = r"""

@@ -15,7 +15,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 HASH_STORE_DB = 1
 DAY_RECORD = "day_id string, version long, run string, has_rows boolean, schema string"
@@ -45,12 +44,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return out
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever storage its scheme names."""
+    files, place = _file_system(spark, path)
+    return files.exists(place)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it doesn't exist."""
+    files, place = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(place) if f.isDirectory()] if files.exists(place) else []
+
+
 def _day_records(spark: SparkSession, path: str) -> DataFrame | None:
     """Which run holds each day of the table at ``path``; None if nothing is stored there."""
-    try:
-        return spark.read.schema(DAY_RECORD).parquet(f"{path}/days")
-    except AnalysisException:
-        return None
+    return spark.read.schema(DAY_RECORD).parquet(f"{path}/days") if path_exists(spark, f"{path}/days") else None
 
 
 def stored_days(spark: SparkSession, path: str) -> dict[str, Row]:
@@ -125,20 +138,14 @@ def register_day_table(spark: SparkSession, name: str, path: str, day_ids: Itera
 
 
 class ParquetHashStore:
-    """A file-backed hash store of (db, key, field, value) rows.
+    """A file-backed hash store of (db, key, field, value) rows, kept by day.
 
     ``upsert`` replaces the given (key, field) values and leaves every other field as it
-    was, as a hash-set into a key-value store would. Each upsert writes a new version
-    folder with one anti-join and union, so the store is consistent after every call.
+    was, as a hash-set into a key-value store would. Keys end with their day, so an upsert
+    merges and rewrites just the days that it brings fields of.
     """
 
-    SCHEMA = T.StructType([
-        T.StructField("db", T.IntegerType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("version", T.LongType()),
-    ])
+    SCHEMA = "db int, key string, field string, value string"
 
     def __init__(self, spark: SparkSession, path: str, db: int = HASH_STORE_DB, key_prefix: str = ""):
         self.spark = spark
@@ -146,37 +153,28 @@ class ParquetHashStore:
         self.db = db
         self.key_prefix = key_prefix
 
-    def _current_version(self) -> int:
-        try:
-            row = self.spark.read.schema(self.SCHEMA).parquet(self.path).agg(F.max("version")).collect()[0]
-        except AnalysisException:
-            return 0
-        return int(row[0]) if row[0] is not None else 0
-
-    def read(self, version: int | None = None) -> DataFrame:
-        v = self._current_version() if version is None else version
-        if v == 0:
-            return self.spark.createDataFrame([], self.SCHEMA).drop("version")
-        return self.spark.read.schema(self.SCHEMA).parquet(self.path).where(F.col("version") == v).drop("version")
+    def read(self, day_ids: Iterable[str] | None = None) -> DataFrame:
+        """The stored fields, of all days or of ``day_ids``."""
+        if not stored_days(self.spark, self.path):
+            return self.spark.createDataFrame([], self.SCHEMA)
+        return read_day_table(self.spark, self.path, day_ids).drop("day_id")
 
     def upsert(self, packed: DataFrame) -> None:
-        updates = packed.select(F.lit(self.db).alias("db"),
-                                F.concat(F.lit(self.key_prefix), F.col("key")).alias("key"), "field", "value")
-        version = self._current_version()
-        current = self.read(version)
-        kept = current.join(updates.select("db", "key", "field"), ["db", "key", "field"], "left_anti")
-        nxt = version + 1
-        (kept.unionByName(updates).write.mode("overwrite").parquet(f"{self.path}/version={nxt}"))
+        day = F.right("key", F.lit(8))
+        updates = packed.select(F.lit(self.db).alias("db"), F.concat(F.lit(self.key_prefix), F.col("key")).alias("key"), "field", "value")
+        days = [r[0] for r in updates.select(day).distinct().collect()]
+        kept = self.read(days).join(updates, ["db", "key", "field"], "left_anti")
+        merged = kept.unionByName(updates).withColumn("day_id", day)
+        write_day_partitions(merged.hint("rebalance", F.col("day_id")), self.path, days)
 
 
 def publish_levels(store: Any, packed: DataFrame) -> None:
-    """Upsert the city fields, then the province fields.
+    """Upsert the fields of both levels.
 
-    Tourists in no known region have the same key at both levels, so one level has to come
-    last for the stored value not to depend on the order of tasks.
+    Tourists in no known region have the same key at both levels; the province's value is the
+    one that is published.
     """
-    for level in ("city", "province"):
-        store.upsert(packed.where(F.col("level") == level))
+    store.upsert(packed.groupBy("key", "field").agg(F.max_by("value", "level").alias("value")))
 
 
 class ClientHashStore:

@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from staytrace.operators import tourists
 from staytrace.plans import catalog, daily
+from staytrace.plans.inputs import Inputs
 from staytrace.sources.sinks import ClientHashStore, ParquetHashStore, publish_levels, read_day_table
-from staytrace.sources.tables import read_table
+from staytrace.sources.tables import TABLE_NAMES, read_table
 from tests.conftest import data_root
 
 
@@ -148,3 +150,76 @@ def test_merging_month_by_month_equals_all_months_at_once(spark, scratch, job):
     assert len(months) > 1 and rows(job(spark, root, scratch)) == expected
     assert rows(job(spark, root, scratch)) == expected  # nothing new to merge
     assert rows(job(spark, root, scratch, months[:1])) == expected  # a month merged again, with those after it
+
+
+def files_of(folder):
+    return {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names}
+
+
+def test_publishing_a_day_leaves_other_days_files(spark, scratch):
+    store = ParquetHashStore(spark, scratch)
+    schema = "level string, key string, field string, value string"
+    publish_levels(store, spark.createDataFrame([("city", f"901{d}", f, "1") for d in ("20231001", "20231002") for f in ("flow", "age_flow")], schema))
+    before = files_of(scratch)
+    publish_levels(store, spark.createDataFrame([("city", "90120231002", "flow", "9")], schema))
+    rewritten = [f for f in files_of(scratch) - before if f.endswith(".parquet") and "day_id=" in f]
+    assert rewritten and all("day_id=20231002" in f for f in rewritten)
+    assert before <= files_of(scratch)
+    assert {(r.key, r.field): r.value for r in store.read().collect()} == {
+        ("90120231001", "flow"): "1", ("90120231001", "age_flow"): "1", ("90120231002", "flow"): "9", ("90120231002", "age_flow"): "1"}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_restating_a_month_tells_what_changed(spark, scratch, monkeypatch, sf):
+    monkeypatch.setattr(daily, "register_day_table", lambda *a: None)  # other tests use the same names
+    root, wh = data_root(sf), daily.Warehouse(scratch)
+    i = Inputs(spark, root)
+    daily.store_stay_points(i.usable, wh, daily.delivered_days(i.feed_lines))
+    for level in ("city", "province"):
+        daily.store_tourists(getattr(i, f"{level}_tourists"), level, wh, daily.delivered_days(i.feed_lines))
+    september = {level: rows(read_day_table(spark, path).where("day_id < '20231001'")) for level, path in
+                 (("city", wh.city_tourists), ("province", wh.province_tourists))}
+    old_stays = files_of(wh.stay_points)
+
+    want = Counter()
+    for level, region in (("city", "d_city_id"), ("province", "d_province_id")):
+        stays = i.stays.where("day_id like '202310%'")
+        was, now = ({(r.day_id, r[region], r.mdn) for r in tourists.region_tourists(stays, i.profiles_usable, i.admin, level, m).collect()}
+                    for m in ("202309", "202310"))
+        for day, place in {k[:2] for k in was | now}:
+            a, b = ({k for k in s if k[:2] == (day, place)} for s in (was, now))
+            want[day, level, place, len(a), len(b), len(b - a), len(a - b)] += 1
+    got = catalog.restate_month_tourists(spark, root, "202310", scratch)
+    assert got.columns == ["day_id", "level", "region_id", "published", "restated", "gained", "lost"]
+    assert rows(got) == want and any(k[5] or k[6] for k in want)
+    assert files_of(wh.stay_points) == old_stays
+    for level, path in (("city", wh.city_tourists), ("province", wh.province_tourists)):
+        assert rows(read_day_table(spark, path).where("day_id < '20231001'")) == september[level]
+        assert rows(read_day_table(spark, path).select(*getattr(i, f"{level}_tourists").columns)) == rows(getattr(i, f"{level}_tourists"))
+    with pytest.raises(ValueError):
+        catalog.restate_month_tourists(spark, root, "202401", scratch)
+
+
+def test_inputs_are_declared_as_sql_tables(spark, scratch):
+    """A day that arrives later is added, and what was declared before stays as it was."""
+    source, inputs = data_root("odd"), os.path.join(scratch, "inputs")
+    lines = read_table(spark, source, "feed_lines")
+    last = max(daily.delivered_days(lines))
+    for name in TABLE_NAMES:
+        table = read_table(spark, source, name)
+        (table.where(F.col("day_id") < last) if name == "feed_lines" else table).write.parquet(f"{inputs}/{name}.parquet")
+    database = f"declared_{os.path.basename(scratch).replace('-', '_')}".lower()
+    first = rows(catalog.sql_table_catalogue(spark, inputs, scratch, database))
+    before = files_of(os.path.join(scratch, "tables"))
+    assert rows(catalog.sql_table_catalogue(spark, inputs, scratch, database)) == first and files_of(os.path.join(scratch, "tables")) == before
+    lines.where(F.col("day_id") == last).write.mode("append").parquet(f"{inputs}/feed_lines.parquet")
+    both = rows(catalog.sql_table_catalogue(spark, inputs, scratch, database))
+    assert first < both and {k[1] for k in both - first} == {last} and before < files_of(os.path.join(scratch, "tables"))
+
+    other = spark.newSession()
+    want = Counter((r.day_id, *(r.line.removesuffix("\r").split("\t") + [None] * 10)[:10]) for r in lines.where("feed = 'dpi'").collect())
+    assert Counter((r.day_id, *r[:10]) for r in other.table(f"{database}.dpi").collect()) == want
+    assert rows(other.table(f"{database}.profiles").select(*read_table(spark, source, "profiles").columns)) == rows(read_table(spark, source, "profiles"))
+    brand = next(k for k in both if k[:3] == ("profiles", "202310", "trmnl_brand"))
+    october = read_table(spark, source, "profiles").where("month_id = '202310'")
+    assert brand[3:] == ("string", october.count(), october.where("trmnl_brand <> ''").count())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staytrace.functions import geo, grid
+from staytrace.operators import spatial
 from staytrace.functions.times import parse_compact_time, all_times_valid
 
 
@@ -20,6 +21,17 @@ def test_point_on_an_edge_belongs_to_the_cell_starting_there(spark):
     assert grid_y(cell) == 320350
 
 
+def test_points_next_to_an_edge_stay_in_their_cells(spark):
+    """No coordinate is rounded before it is placed, however many digits it has."""
+    lons = [117.24999999, 117.25, 117.24999999999999, 117.25000000000001]
+    points = spark.createDataFrame([("d", "m", lon, 30.0) for lon in lons], "day_id string, mdn string, longi double, lati double")
+    cells = [r[0] // 10**8 for r in points.select(grid.point_to_cell(F.col("longi"), F.col("lati"), 4)).collect()]
+    assert cells == [1172450, 1172500, 1172450, 1172500]
+    assert {(r.cell_key // 10_000, r.positions) for r in spatial.raster_counts(points).collect()} == {(1724, 2), (1725, 2)}
+    fine = {(r.level, r.grid_id // 10**8): r.positions for r in spatial.grid_density_pyramid(points).collect()}
+    assert fine == {(2, 1172480): 2, (2, 1172500): 2, (4, 1172450): 2, (4, 1172500): 2, (5, 1172400): 2, (5, 1172500): 2}
+
+
 def grid_y(cell: int) -> int:
     return (cell // 100) % 1_000_000
 
