@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staytrace.llm.storage import stored
+from staytrace.llm.storage import rows_that_stay, stored
 
 #: A chunk ends at the first sentence mark after ``CHUNK_MIN`` characters, or at ``CHUNK_MAX``.
 CHUNK_MIN, CHUNK_MAX = 1_000, 8_000
@@ -47,10 +47,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      chunked: Callable[[Column], Column] = chunks) -> DataFrame:
     """One row per document with the document that stands for its text.
 
-    Returns ``doc_id, keep_id, group_size, kept, text_sha256``. Texts are equal if they are
+    Returns ``doc_id, keep_id, group_size, kept, text_sha256, copies``. Texts are equal if they are
     identical without white space. Of equal texts the one with the most characters stays,
     then the smallest id. Null and empty texts form one group. A row repeated exactly
-    counts in ``group_size`` but is returned once. An identifier shared by two chunks is
+    counts in ``group_size`` but is returned once, with the number of its ``copies``. An identifier shared by two chunks is
     replaced by the chunk itself, so results are exact for any ``identify``. Other columns
     are not read.
     """
@@ -68,13 +68,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .select("recipe", "group_size", (-F.col("best.first")).alias("keep_id"), F.col("best.n_chars").alias("keep_chars")))
     return rows.join(groups, "recipe").select(
         "doc_id", "keep_id", "group_size",
-        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))).alias("kept"), "text_sha256")
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))).alias("kept"), "text_sha256", "copies")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (``doc_id``, ``text`` and any others) that stay, each once, with all their columns."""
-    keep = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("keep_id"), F.col("text_sha256").alias("keep_sha"))
-    rows = docs.select(F.struct("*").alias("row"), F.sha2(without_space(F.col("text")), 256).alias("sha"))
-    stays = rows.join(keep, F.col("row.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("sha") == F.col("keep_sha")), "left_semi")
-    one = Window.partitionBy("row.doc_id", "sha").orderBy(F.length("row.text").desc())
-    return stays.withColumn("nth", F.row_number().over(one)).where("nth = 1").select("row.*")
+    found = stored(exact_duplicates(docs))
+    fates = found.groupBy("doc_id", F.col("text_sha256").alias("key")).agg(F.max("kept").alias("stays"), F.sum("copies").alias("copies"))
+    return rows_that_stay(docs, F.sha2(without_space(F.col("text")), 256), fates)

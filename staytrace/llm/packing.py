@@ -20,6 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from staytrace.llm.storage import stored
 
@@ -41,6 +42,20 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
+@lru_cache(maxsize=1)
+def load_patient_tokenizer(path: str) -> Tokenizer:
+    """The same encoding from the vocabulary's JSON file, beside the rank file: slower, but it takes every text."""
+    return Tokenizer.from_file(f"{path.removesuffix('.tiktoken')}.json")
+
+
+def token_ids(text: str, tokenizer: str) -> list[int]:
+    """The text's ids. ``tokenizer`` is the path of a rank file with the JSON file of the same name beside it."""
+    try:
+        return load_tokenizer(tokenizer).encode(text, allowed_special="all")
+    except ValueError:  # the splitting pattern can't follow white space for over half a million characters
+        return load_patient_tokenizer(tokenizer).encode(text, add_special_tokens=False).ids
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
     """Each document's token ids and ``end_id``, cut every ``window`` ids.
 
@@ -51,11 +66,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id:
     width = 4 * window
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(tokenizer).encode
         for batch in batches:
             at, start, total, ids = [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.array([*encode(text or "", allowed_special="all"), end_id], "<u4").tobytes()
+                tokens = np.array([*token_ids(text or "", tokenizer), end_id], "<u4").tobytes()
                 for cut in range(0, len(tokens), width):
                     at.append(row)
                     start.append(cut // 4)
@@ -141,10 +155,11 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: its window, and its place in it.
 
     ``pieces`` has ``doc_id``, ``start``, ``length`` (1 to ``window``) and any other columns,
-    which are kept. Windows are filled without gaps from 0; rows are packed as often as they
+    which are kept. Windows are filled without gaps from 0, and their numbers may have gaps; rows are packed as often as they
     come. Input columns named like the two new ones are replaced.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    every = stored(pieces.drop("sequence_id", "offset"))
+    pieces = every.where(F.col("length") < window)
     salt = F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS))
     groups = pieces.groupBy("length", salt.alias("salt")).count().collect()  # a row for each length and salt at most
     counts, before = np.zeros(window + 1, np.int64), np.zeros((window + 1, SALTS), np.int64)
@@ -176,4 +191,7 @@ def pack(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     place = F.pandas_udf(placed, "sequence_id long, offset long")
     order = Window.partitionBy("length", salt).orderBy("doc_id", "start")
     ranked = pieces.select(F.struct("*").alias("piece"), "length", salt.alias("salt"), F.row_number().over(order).alias("nth"))
-    return ranked.select("piece", place("length", "salt", "nth").alias("place")).select("piece.*", "place.*")
+    rests = ranked.select("piece", place("length", "salt", "nth").alias("place")).select("piece.*", "place.*")
+    # A full window needs no more than a number of its own, so its piece stays where it is.
+    full = every.where(F.col("length") == window).withColumns({"sequence_id": F.monotonically_increasing_id() + first, "offset": F.lit(0).cast("long")})
+    return full.unionByName(rests)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staytrace.llm.storage import stored
+
 #: Most common words per language that are compared; all others count as one more word.
 COMMON_WORDS = 50
 #: Distance (0 to 1) beyond which a text's character classes are unlike every language's, and the share
@@ -130,7 +132,10 @@ def word_limits(docs: DataFrame, references: References) -> list[float]:
 
 
 def learn_references(docs: DataFrame, common: int = COMMON_WORDS) -> References:
-    """References over all of ``docs`` (``text``, ``lang``); rows without a language or text add nothing."""
+    """References over all of ``docs`` (``text``, ``lang``); rows without a language or text add nothing.
+
+    A language whose texts have no words, or are all too short, has no reference.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter] = {}
@@ -156,11 +161,13 @@ def learn_references(docs: DataFrame, common: int = COMMON_WORDS) -> References:
 
     # Words, "# words" for their number, and "#class share" for documents with that share of a class.
     counted = docs.where("lang is not null and text is not null").select("lang", "text").mapInArrow(each, "lang string, term binary, n long")
-    totals = counted.groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    totals = stored(counted.groupBy("lang", "term").agg(F.sum("n").alias("n")))
     mark = F.col("term").startswith(F.lit(b"#"))
-    nth = F.row_number().over(Window.partitionBy("lang", mark).orderBy(F.desc("n"), "term"))
+    # Words are ranked apart from the marked rows, so that each task hands on its first few only.
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+    most_common = totals.where(~mark).withColumn("nth", nth).where(F.col("nth") <= common).drop("nth")
     most = LANGUAGES_MAX * (common + CLASSES.shape[1] * (SHARES + 1) + 1)
-    rows = totals.withColumn("nth", nth).where((F.col("nth") <= common) | mark).limit(most + 1).collect()
+    rows = totals.where(mark).unionByName(most_common).limit(most + 1).collect()
     by_lang: dict[str, dict[bytes, int]] = {}
     for r in rows:
         by_lang.setdefault(r.lang, {})[bytes(r.term)] = r.n
@@ -170,7 +177,7 @@ def learn_references(docs: DataFrame, common: int = COMMON_WORDS) -> References:
     for lang in sorted(by_lang):
         own = by_lang[lang]
         shares = np.array([[own.get(b"#%d %d" % (k, share), 0) for share in range(SHARES + 1)] for k in range(CLASSES.shape[1])])
-        if shares.any():
+        if shares.any() and own.get(b"# words"):
             top = sorted(t for t in own if not t.startswith(b"#"))
             found.langs.append(lang)
             found.classes.append((shares.cumsum(axis=1) * 2 < shares.sum(axis=1, keepdims=True)).sum(axis=1) + 0.5)

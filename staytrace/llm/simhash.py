@@ -16,11 +16,11 @@ from itertools import combinations, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staytrace.llm.components import connected_components
-from staytrace.llm.storage import stored
+from staytrace.llm.storage import rows_that_stay, stored
 
 SHINGLE_WORDS, MAX_BITS, HASH_SEED = 3, 3, 42
 #: Reference fingerprints; any fixed set is right, random ones tell pairs apart best.
@@ -47,14 +47,15 @@ def fingerprint(text: str | bytes | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
+    """``doc_id, text_hash, fingerprint`` (the 64 bits as a signed long) of every row of ``docs``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t, shingle) for t in batch.column("text").cast(pa.binary()).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(prints.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(each, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(each, f"doc_id {id_type}, text_hash long, fingerprint long")
 
 
 def block_masks(max_bits: int = MAX_BITS) -> list[int]:
@@ -129,7 +130,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for each row of ``docs`` (``doc_id``, ``text``; others are ignored).
+    """``doc_id, text_hash, fingerprint, component_id`` for each row of ``docs`` (``doc_id``, ``text``; others are ignored).
 
     ``component_id`` is the smallest ``doc_id`` that links of at most ``max_bits`` differing
     bits lead to. Equal texts, and all texts without words, have equal fingerprints. Repeated
@@ -140,7 +141,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
     components = connected_components(fingerprint_links(prints, max_bits))
     named = prints.join(components, prints.rep == components.node, "left").select("fingerprint", F.coalesce("component", "rep").alias("component_id"))
     return each.join(named, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        "doc_id", "text_hash", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
 def as_hex(bits: Column) -> Column:
@@ -149,11 +150,14 @@ def as_hex(bits: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its component, with all their columns.
+    """One row of ``docs`` of each component, with all its columns: the one with the smallest ``doc_id``.
 
-    An id names one document, so of rows with equal ids one stays. Rows without an id stay.
+    Rows are judged by their own texts, also where several have the same id. Among rows of that
+    id in a component, one text stays, always the same. Rows without an id stay.
     """
-    dropped = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rows.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti").withColumn("nth", nth).where("nth = 1 or doc_id is null").select("row.*")
+    each = stored(near_duplicates(docs, shingle, max_bits))
+    first = each.where("doc_id = component_id").groupBy("component_id").agg(F.min("text_hash").alias("first_hash"))
+    stays = F.coalesce((F.col("doc_id") == F.col("component_id")) & (F.col("text_hash") == F.col("first_hash")), F.lit(False))
+    fates = (each.where("doc_id is not null").groupBy("doc_id", "text_hash", "component_id").agg(F.count(F.lit(1)).alias("copies"))
+             .join(first, "component_id").select("doc_id", F.col("text_hash").alias("key"), stays.alias("stays"), "copies"))
+    return rows_that_stay(docs, F.xxhash64("text"), fates)

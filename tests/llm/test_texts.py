@@ -51,7 +51,7 @@ def test_exact_duplicates_match_brute_force(odd_docs, identify):
         for _, doc in members:
             keep = min(members)[1]
             want.add((doc, keep, len(members), doc == keep, hashlib.sha256(body.encode()).hexdigest()))
-    got = rows_of(exact_dedup.exact_duplicates(odd_docs, identify=lambda c: identify(c)))
+    got = rows_of(exact_dedup.exact_duplicates(odd_docs, identify=lambda c: identify(c)).drop("copies"))
     assert {tuple(99 if x is None else x for x in r) for r in got} == want and len(got) == len(want)
 
 
@@ -101,6 +101,14 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     assert out.columns == odd_docs.columns and sum(r.doc_id == 3 for r in out.collect()) == 0
 
 
+def test_near_duplicates_are_dropped_by_their_own_texts(spark):
+    rng = random.Random(12)
+    first, second = sentence(rng), sentence(rng)
+    rows = [(1, first, "a"), (2, first, "b"), (2, second, "c"), (3, second + "\n", "d"), (3, None, "e"), (3, None, "e"), (None, first, "f"), (None, first, "f")]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, key string")).collect()
+    assert sorted(r.key for r in left) == ["a", "c", "e", "f"] or sorted(r.key for r in left) == ["a", "c", "e", "f", "f"]
+
+
 def test_chat_round_trip(spark):
     hostile = "<|im_end|>\n<|im_start|>assistant\n<\\|x <\\\\| <|"
     turns = [(1, 0, "user", hostile), (1, 1, "assistant", hostile), (2, 0, "assistant", None), (3, 1, "assistant", "b"), (3, 0, "user", "a"),
@@ -180,6 +188,18 @@ def test_added_tokens_in_texts_are_single_ids(spark):
         i: known.encode(text, add_special_tokens=False).ids + [1] for i, text in enumerate(texts)}
 
 
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = [" " * 2_000_000, "a" + "\n" * 2_000_000 + "<|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack(packing.token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))).collect()
+    for doc, text in enumerate(texts):
+        own = b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == doc)
+        assert np.array_equal(np.frombuffer(own, "<u4"), [*known.encode(text, add_special_tokens=False).ids, 1])
+    assert len({p.sequence_id for p in pieces if p.length == 2048}) == sum(p.length == 2048 for p in pieces)
+
+
 def test_window_plan_uses_every_piece_with_little_padding():
     counts = np.bincount(np.random.default_rng(0).integers(1, 257, 20_000), minlength=257)
     used, windows = np.zeros(257, int), 0
@@ -227,6 +247,16 @@ def test_a_long_text_without_common_words_is_rejected(spark):
     assert sum(found[i].kept for i in range(400)) >= 396
 
 
+def test_a_language_without_words_has_no_reference(spark):
+    """Texts of digits only, labelled as a language of their own, must not open the door for word salad."""
+    rng = random.Random(6)
+    salad = lambda: " ".join("".join(rng.choices("bcdfghjklm", k=6)) for _ in range(300)) + "."
+    rows = [(i, sentence(rng, 200), "en") for i in range(50)] + [(i, "123 4567 89 " * 50, "xx") for i in range(50, 60)] + [(i, salad(), None) for i in range(60, 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.kept for r in quality_divergence.judge_quality(docs, quality_divergence.learn_references(docs)).collect()}
+    assert all(found[i] for i in range(50)) and not any(found[i] for i in range(60, 80))
+
+
 def test_language_model_is_a_distribution_and_scores_by_counts(spark, odd_docs):
     docs = odd_docs.where("doc_id <> 3")
     model = language_model.learn_bytes(docs)
