@@ -9,7 +9,7 @@ they are until then: only hashes are shuffled, and after that the lines that hav
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from staytrace.llm.components import connected_components
 from staytrace.llm.storage import stored
 
-#: Most edits between near duplicates, and least characters of a line for edits to count; shorter lines must be equal.
-MAX_EDITS, MIN_CHARS = 2, 20
+#: Edits between near duplicates by the longer line's length: ``(least characters, edits)``. Below the
+#: first, one edit would be over a fifth of the line, so such lines must be equal.
+EDITS = ((5, 1), (20, 2), (100, 3))
 #: Seed with which built-in ``xxhash64`` hashes text.
 SEED = 42
 #: Bits of the filter that picks the lines to fetch, and rows matched at a time.
@@ -30,6 +31,10 @@ FILTER_BITS, BLOCK = 22, 1 << 20
 SHIFTS = np.arange(0, 64, 4, dtype=np.uint64)
 
 
+def edits_allowed(length: int, steps: Sequence[tuple[int, int]] = EDITS) -> int:
+    return max((edits for least, edits in steps if length >= least), default=0)
+
+
 def segments(length: int, count: int) -> list[tuple[int, int]]:
     """``(start, length)`` of ``count`` segments of a line, as even as can be."""
     cuts = [length * i // count for i in range(count + 1)]
@@ -88,32 +93,44 @@ def counts_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.minimum(apart, np.uint64(16) - apart).sum(axis=1)
 
 
-def _signatures(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``signature, probe, line_id, counts``: hashes of what each line of ``lines`` (``line``) indexes and probes."""
+def _signatures(lines: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
+    """``signature, edits, line_id, counts``: hashes of what each line of ``lines`` (``line``) indexes and probes.
+
+    ``edits`` is zero for what is indexed, and the edits allowed to the line for what it probes.
+    A line is probed by longer ones, so one just below a step is indexed for both its sides.
+    """
+    most = max(edits for _, edits in steps)
+
+    def plan(length: int) -> list[tuple[int, int, int, int]]:
+        """``(edits, seed, start, size)`` of the substrings to hash."""
+        seed = lambda other, edits, segment: (other * (most + 1) + edits) * (most + 1) + segment
+        probed_by = {edits_allowed(n, steps) for n in range(length, length + most + 1) if n - length <= edits_allowed(n, steps)} - {0}
+        found = [(0, seed(length, edits, i), start, size) for edits in probed_by if length > edits for i, (start, size) in enumerate(segments(length, edits + 1))]
+        own = edits_allowed(length, steps)
+        return found + [(own, seed(other, own, i), start, size) for other, i, start, size in (probes(length, own) if own else ())]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh64_intdigest, {}
         for batch in batches:
-            found, probe, owner, counts = [], [], [], []
+            found, edits, owner, counts = [], [], [], []
             for line in set(batch.column("line").to_pylist()):
                 if (n := len(line)) not in plans:
-                    plans[n] = ([(n, i, a, size) for i, (a, size) in enumerate(segments(n, edits + 1))], list(probes(n, edits)))
-                for kind, plan in enumerate(plans[n]):
-                    found += [digest(line[a:a + size].encode(), other * (edits + 1) + i) for other, i, a, size in plan]
-                    probe += [bool(kind)] * len(plan)
-                owner += [digest(line.encode(), SEED)] * sum(map(len, plans[n]))
-                counts += [character_counts(line)] * sum(map(len, plans[n]))
+                    plans[n] = plan(n)
+                found += [digest(line[start:start + size].encode(), seed) for _, seed, start, size in plans[n]]
+                edits += [own for own, *_ in plans[n]]
+                owner += [digest(line.encode(), SEED)] * len(plans[n])
+                counts += [character_counts(line)] * len(plans[n])
             signature, line_id, counts = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found, owner, counts))
-            yield pa.RecordBatch.from_arrays([signature, pa.array(probe, pa.bool_()), line_id, counts], ["signature", "probe", "line_id", "counts"])
+            yield pa.RecordBatch.from_arrays([signature, pa.array(edits, pa.int8()), line_id, counts], ["signature", "edits", "line_id", "counts"])
 
-    return lines.where(F.length("line") >= max(min_chars, edits + 1)).select("line").mapInArrow(each, "signature long, probe boolean, line_id long, counts long")
+    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, counts long")
 
 
-def _meetings(signatures: DataFrame, edits: int) -> DataFrame:
+def _meetings(signatures: DataFrame) -> DataFrame:
     """``a, b``: distinct pairs of lines of which one probes what the other indexes, with like character counts."""
 
     def matched(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, probe, line = (table[c].to_numpy() for c in ("signature", "probe", "line_id"))
+        key, probe, line = (table[c].to_numpy() for c in ("signature", "edits", "line_id"))
         order = np.lexsort((line, probe, key))
         key, probe, line, counts = key[order], probe[order], line[order], table["counts"].to_numpy().view(np.uint64)[order]
         new = np.append(True, (key[1:] != key[:-1]) | (probe[1:] != probe[:-1]) | (line[1:] != line[:-1]))[:len(key)]
@@ -123,8 +140,8 @@ def _meetings(signatures: DataFrame, edits: int) -> DataFrame:
             step += 1
             at = at[at + step < len(key)]
             at = at[key[at] == key[at + step]]
-            met = at[(probe[at] != probe[at + step]) & (line[at] != line[at + step])]
-            met = met[counts_apart(counts[met], counts[met + step]) <= 2 * edits]
+            met = at[((probe[at] == 0) != (probe[at + step] == 0)) & (line[at] != line[at + step])]
+            met = met[counts_apart(counts[met], counts[met + step]) <= 2 * np.maximum(probe[met], probe[met + step])]
             if met.size:
                 ends = line[met], line[met + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
@@ -144,9 +161,10 @@ def _meetings(signatures: DataFrame, edits: int) -> DataFrame:
     return signatures.repartition("signature").sortWithinPartitions("signature").mapInArrow(each, "a long, b long").distinct()
 
 
-def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``a, b``: hashes of all pairs of different lines of ``lines`` (``line``) within ``edits`` edits."""
-    met = stored(_meetings(_signatures(lines, edits, min_chars), edits))
+def line_links(lines: DataFrame, steps: Sequence[tuple[int, int]] = EDITS) -> DataFrame:
+    """``a, b``: hashes of all pairs of different lines of ``lines`` (``line``) within the edits that ``steps`` allow."""
+    lines = lines.where(F.length("line") >= min(least - edits for least, edits in steps))
+    met = stored(_meetings(_signatures(lines, steps)))
     ends = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     slot = lambda c: F.shiftrightunsigned(c, 64 - FILTER_BITS)
     wanted = np.zeros(1 << FILTER_BITS, bool)  # a filter of fixed size: it lets few other lines pass
@@ -156,29 +174,30 @@ def line_links(lines: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
         for batch in batches:
             yield batch.filter(pa.array(wanted[batch.column("line_id").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)]))
 
-    named = lines.where(F.length("line") >= max(min_chars, edits + 1)).select(F.xxhash64("line").alias("line_id"), "line")
+    named = lines.select(F.xxhash64("line").alias("line_id"), "line")
     texts = stored(named.mapInArrow(fetched, "line_id long, line string").distinct().join(ends, "line_id"))
     pairs = (met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b"))
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [edit_distance(a, b, edits) <= edits for a, b in zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())]
+            pairs = zip(batch.column("line_a").to_pylist(), batch.column("line_b").to_pylist())
+            near = [edit_distance(a, b, most) <= most for a, b in pairs for most in (edits_allowed(max(len(a), len(b)), steps),)]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     return pairs.select("a", "b", "line_a", "line_b").mapInArrow(verified, "a long, b long").distinct()
 
 
-def duplicate_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def duplicate_lines(docs: DataFrame, steps: Sequence[tuple[int, int]] = EDITS) -> DataFrame:
     """Each line of ``docs`` (``doc_id``, ``text``) that has a character, with its class of near duplicates.
 
     Returns ``doc_id, line_no`` (from 0), ``line_id`` (a 64-bit hash of the line), ``class_id``
-    (the smallest ``line_id`` that links of at most ``edits`` edits lead to), ``n_links`` (other
+    (the smallest ``line_id`` that links within ``steps`` lead to), ``n_links`` (other
     texts linked to this one), ``class_lines`` (lines in the class) and ``kept`` (whether it is
     its class's first line by document and number). Null texts have no lines; repeated rows
-    repeat theirs. Lines of under ``min_chars`` characters are only alike if equal.
+    repeat theirs. ``steps`` tells how many edits make a link, by the longer line's length.
     """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("line <> ''")
-    links = stored(line_links(lines, edits, min_chars))
+    links = stored(line_links(lines, steps))
     each = lines.select("doc_id", "line_no", F.xxhash64("line").alias("line_id"))
     known = each.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
     degree = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
@@ -192,8 +211,8 @@ def duplicate_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MI
         (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("line_no") == F.col("first.line_no"))).alias("kept"))
 
 
-def without_duplicate_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def without_duplicate_lines(docs: DataFrame, steps: Sequence[tuple[int, int]] = EDITS) -> DataFrame:
     """``doc_id, text`` of ``docs`` with only the first line of each class; other lines are cut out."""
-    dropped = duplicate_lines(docs, edits, min_chars).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    dropped = duplicate_lines(docs, steps).where("not kept").groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
     stays = lambda line, no: ~F.array_contains(F.coalesce("dropped", F.array().cast("array<int>")), no)
     return docs.select("doc_id", "text").join(dropped, "doc_id", "left").select("doc_id", F.array_join(F.filter(F.split("text", "\n"), stays), "\n").alias("text"))

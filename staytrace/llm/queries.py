@@ -50,7 +50,7 @@ def pack_by_least_squares(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each line of each document with its class of lines within two edits."""
+    """Each line of each document with its class of lines within a few edits."""
     return line_dedup.duplicate_lines(documents(spark, sf_dir))
 
 

@@ -323,18 +323,26 @@ def edits(a, b):
 
 
 def test_line_links_match_brute_force(spark):
+    """Lines of 1 to 500 characters, many of them around the lengths where another edit is allowed."""
     rng = random.Random(8)
-    lines = ["".join(rng.choices("abcdé", k=rng.randint(20, 40))) for _ in range(60)]
-    for line in lines[:40]:
-        for _ in range(3):
-            at = rng.randrange(len(line))
+    lengths = [*range(1, 25), *range(95, 106), 300, 500] * 2
+    lines = ["".join(rng.choices("abcdé", k=n)) for n in lengths]
+    for line in list(lines):
+        for _ in range(5):
+            at = rng.randrange(len(line) + 1)
             line = line[:at] + rng.choice(["", "x", "yé"]) + line[at + rng.randint(0, 1):]
             lines.append(line)
-    lines = sorted({x for x in lines if len(x) >= 20})
+    lines = sorted({*lines, "Share this page", "Share this page!"} - {""})
     name = {xxhash.xxh64_intdigest(x, 42) - (1 << 64 if xxhash.xxh64_intdigest(x, 42) >> 63 else 0): x for x in lines}
     links = line_dedup.line_links(spark.createDataFrame([(x,) for x in lines], "line string"))
-    want = {frozenset((a, b)) for a in lines for b in lines if a < b and edits(a, b) <= 2}
-    assert {frozenset((name[a], name[b])) for a, b in rows_of(links)} == want and want
+
+    def alike(a, b):
+        n = max(len(a), len(b))
+        most = 3 if n >= 100 else 2 if n >= 20 else 1 if n >= 5 else 0
+        return abs(len(a) - len(b)) <= most and edits(a, b) <= most
+
+    want = {frozenset((a, b)) for a in lines for b in lines if a < b and alike(a, b)}
+    assert {frozenset((name[a], name[b])) for a, b in rows_of(links)} == want and frozenset(("Share this page", "Share this page!")) in want
     for a, b in zip(lines, lines[1:]):
         assert line_dedup.edit_distance(a, b, 3) == min(edits(a, b), 4)
 
