@@ -27,8 +27,8 @@ EDITS = ((5, 1), (20, 2), (100, 3))
 SEED = 42
 #: Bits of the filter that picks the lines to fetch, and rows matched at a time.
 FILTER_BITS, BLOCK = 22, 1 << 20
-#: Places of the sixteen character counts in a 64-bit number.
-SHIFTS = np.arange(0, 64, 4, dtype=np.uint64)
+#: Places of the eight character counts in a 32-bit number.
+SHIFTS = np.arange(0, 32, 4, dtype=np.uint32)
 
 
 def edits_allowed(length: int, steps: Sequence[tuple[int, int]] = EDITS) -> int:
@@ -82,15 +82,15 @@ def edit_distance(a: str, b: str, most: int) -> int:
 
 
 def character_counts(line: str) -> int:
-    """How many characters of 16 kinds a line has, each count modulo 16, in four bits each."""
-    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 15, minlength=16)
-    return int(((counts & 15).astype(np.uint64) << SHIFTS).sum())
+    """How many characters of 8 kinds a line has, each count modulo 16, in four bits each."""
+    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 7, minlength=8)
+    return int(((counts & 15).astype(np.uint32) << SHIFTS).sum())
 
 
 def counts_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """At most the sum of differences between character counts; an edit changes it by two or less."""
-    apart = ((a[:, None] >> SHIFTS) - (b[:, None] >> SHIFTS)) & np.uint64(15)
-    return np.minimum(apart, np.uint64(16) - apart).sum(axis=1)
+    apart = ((a[:, None] >> SHIFTS) - (b[:, None] >> SHIFTS)) & np.uint32(15)
+    return np.minimum(apart, np.uint32(16) - apart).sum(axis=1)
 
 
 def _signatures(lines: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
@@ -120,10 +120,10 @@ def _signatures(lines: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame
                 edits += [own for own, *_ in plans[n]]
                 owner += [digest(line.encode(), SEED)] * len(plans[n])
                 counts += [character_counts(line)] * len(plans[n])
-            signature, line_id, counts = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found, owner, counts))
-            yield pa.RecordBatch.from_arrays([signature, pa.array(edits, pa.int8()), line_id, counts], ["signature", "edits", "line_id", "counts"])
+            signature, line_id = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found, owner))
+            yield pa.RecordBatch.from_arrays([signature, pa.array(edits, pa.int8()), line_id, pa.array(np.array(counts, np.uint32).view(np.int32))], ["signature", "edits", "line_id", "counts"])
 
-    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, counts long")
+    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, counts int")
 
 
 def _meetings(signatures: DataFrame) -> DataFrame:
@@ -132,7 +132,7 @@ def _meetings(signatures: DataFrame) -> DataFrame:
     def matched(table: pa.Table) -> Iterator[pa.RecordBatch]:
         key, probe, line = (table[c].to_numpy() for c in ("signature", "edits", "line_id"))
         order = np.lexsort((line, probe, key))
-        key, probe, line, counts = key[order], probe[order], line[order], table["counts"].to_numpy().view(np.uint64)[order]
+        key, probe, line, counts = key[order], probe[order], line[order], table["counts"].to_numpy().view(np.uint32)[order]
         new = np.append(True, (key[1:] != key[:-1]) | (probe[1:] != probe[:-1]) | (line[1:] != line[:-1]))[:len(key)]
         key, probe, line, counts = key[new], probe[new], line[new], counts[new]
         at, step = np.arange(len(key)), 0
