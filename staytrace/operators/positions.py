@@ -1,10 +1,12 @@
-"""Row-preserving transformations of positions."""
+"""Positions and the radio sectors that serve them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staytrace.functions import geo
+from staytrace.sources.feeds import plain_decimal
 
 
 def locate_by_sector(positions: DataFrame, sectors: DataFrame) -> DataFrame:
@@ -30,6 +32,24 @@ def locate_by_sector(positions: DataFrame, sectors: DataFrame) -> DataFrame:
                     lat.alias("lati"), filled.alias("filled"))
 
 
+def sector_places(positions: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Where each radio sector serves by its positions, beside what the sector list says.
+
+    The place is the exact median of each coordinate, the county the most frequent one (ties:
+    the smallest code). ``offset_m`` and ``county_agrees`` are null where either side is unknown.
+    """
+    both = F.col("longi").isNotNull() & F.col("lati").isNotNull()
+    learned = positions.where("bsid is not null").groupBy("bsid").agg(
+        F.count(F.lit(1)).alias("positions"), F.median(F.when(both, F.col("longi"))).alias("longi"),
+        F.median(F.when(both, F.col("lati"))).alias("lati"), F.mode("county_id", True).alias("county_id"))
+    known = sectors.select("bsid", F.lit(True).alias("listed"), F.nullif("country_id", F.lit("")).alias("listed_county"),
+                           *[plain_decimal(F.col(c)).alias(c) for c in ("center_longi", "center_lati")])
+    return learned.join(known, "bsid", "left").select(
+        "bsid", "positions", "longi", "lati", "county_id", F.coalesce("listed", F.lit(False)).alias("listed"),
+        geo.haversine_m(F.col("longi"), F.col("lati"), F.col("center_longi"), F.col("center_lati")).alias("offset_m"),
+        (F.col("county_id") == F.col("listed_county")).alias("county_agrees"))
+
+
 def mask_subscribers(positions: DataFrame, columns: tuple[str, ...] = ("mdn",)) -> DataFrame:
     """Replace identifier columns by the upper-case MD5 of their UTF-8 text; null stays null."""
     return positions.withColumns({c: F.upper(F.md5(F.col(c))) for c in columns})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.functions import geo, grid
@@ -58,6 +58,41 @@ def heavy_cells(sightings: DataFrame, k: int = 100) -> DataFrame:
     return counts.orderBy(F.col("sightings_estimate").desc(), F.col("grid_id").asc()).limit(k)
 
 
+def unusual_crowds(sightings: DataFrame, min_visitors: int = 4, factor: float = 3.0) -> DataFrame:
+    """Cells and hours with over ``factor`` times the visitors usual there at that time of day.
+
+    ``usual`` is the mean over all other dates of the input; a date without sightings counts as 0.
+    """
+    seen = F.col("seen_at")
+    hour_start = seen - F.make_dt_interval(mins=F.minute(seen), secs=F.second(seen))
+    visitors = (sightings.select("mdn", "grid_id", hour_start.alias("hour_start")).distinct()
+                .groupBy("grid_id", "hour_start").agg(F.count(F.lit(1)).alias("visitors")))
+    same_hour = Window.partitionBy("grid_id", F.hour("hour_start"))  # one row a date at most
+    other_dates = sightings.agg(F.countDistinct("seen_date") - 1).scalar()
+    usual = F.try_divide((F.sum("visitors").over(same_hour) - F.col("visitors")).cast("double"), other_dates)
+    return (visitors.withColumn("usual", usual)
+            .where((F.col("visitors") >= min_visitors) & (F.col("visitors") > factor * F.col("usual"))))
+
+
+def reidentification_risk(sightings: DataFrame, levels: tuple[int, ...] = (4, 5, 6, 8, 9), most_places: int = 4) -> DataFrame:
+    """How many subscribers their most-visited cells tell apart, by grid level and number of cells.
+
+    A subscriber's cells are those with sightings on the most dates (ties: the smaller id).
+    ``alone`` are subscribers whose set of cells nobody else has, ``under_10`` those who share it
+    with fewer than nine others.
+    """
+    cells = F.array(*[F.struct(F.lit(z).alias("level"), grid.rollup_cell(F.col("grid_id"), z).alias("cell")) for z in levels])
+    days = (sightings.select("mdn", "grid_id", "seen_date").distinct().select("mdn", "seen_date", F.inline(cells)).distinct()
+            .groupBy("level", "mdn", "cell").agg(F.count(F.lit(1)).alias("days")))
+    nth = F.row_number().over(Window.partitionBy("level", "mdn").orderBy(F.desc("days"), "cell"))
+    ranked = (days.withColumn("nth", nth).where(F.col("nth") <= most_places).groupBy("level", "mdn")
+              .agg(F.transform(F.array_sort(F.collect_list(F.struct("nth", "cell"))), lambda c: c["cell"]).alias("cells")))
+    sets = F.array(*[F.struct(F.lit(n).alias("places"), F.array_sort(F.slice("cells", 1, n)).alias("cells")) for n in range(1, most_places + 1)])
+    shared = ranked.select("level", F.inline(sets)).groupBy("level", "places", "cells").agg(F.count(F.lit(1)).alias("n"))
+    among = lambda few: F.coalesce(F.sum(F.when(few, F.col("n"))), F.lit(0)).cast("long")
+    return shared.groupBy("level", "places").agg(F.sum("n").alias("subscribers"), among(F.col("n") == 1).alias("alone"), among(F.col("n") < 10).alias("under_10"))
+
+
 # ---------------------------------------------------------------- DuckDB oracle SQL
 
 def _sql():

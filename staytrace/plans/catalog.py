@@ -428,6 +428,12 @@ def locate_by_sector(spark: SparkSession, root: str) -> DataFrame:
     return positions_op.locate_by_sector(i.positions, i.table("sectors"))
 
 
+def sector_places(spark: SparkSession, root: str) -> DataFrame:
+    """Where each radio sector serves by its positions, to fill and correct the sector list."""
+    i = Inputs(spark, root)
+    return positions_op.sector_places(i.positions, i.table("sectors"))
+
+
 def mask_subscribers(spark: SparkSession, root: str) -> DataFrame:
     """Positions re-keyed by the upper-case MD5 of the subscriber id."""
     return positions_op.mask_subscribers(Inputs(spark, root).positions)
@@ -470,6 +476,16 @@ def heavy_cells_sketch(spark: SparkSession, root: str, k: int = 100) -> DataFram
     return sightings_op.heavy_cells(periods_op.normalize_feed_times(Inputs(spark, root).usable), k)
 
 
+def unusual_crowds(spark: SparkSession, root: str, min_visitors: int = 4, factor: float = 3.0) -> DataFrame:
+    """Places and hours with far more people than usual there at that time of day."""
+    return sightings_op.unusual_crowds(periods_op.normalize_feed_times(Inputs(spark, root).usable), min_visitors, factor)
+
+
+def reidentification_risk(spark: SparkSession, root: str) -> DataFrame:
+    """How many subscribers their most-visited places give away, from fine to coarse cells."""
+    return sightings_op.reidentification_risk(periods_op.normalize_feed_times(Inputs(spark, root).usable))
+
+
 def destination_rank(spark: SparkSession, root: str) -> DataFrame:
     """Weighted PageRank of destination cities over tourists' moves."""
     return graph_op.destination_rank(Inputs(spark, root).city_tourists)

@@ -88,7 +88,7 @@ def _empty_to_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def _decimal(text: Column) -> Column:
+def plain_decimal(text: Column) -> Column:
     """A plain decimal number as a double; null for other texts that casts accept, such as ``NaN`` or ``1d``."""
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
@@ -114,8 +114,8 @@ def classify_feed_lines(feed_lines: DataFrame) -> DataFrame:
         _empty_to_null(raw["mdn"]).alias("mdn"),
         _empty_to_null(raw["start_time"]).alias("start_time"),
         _empty_to_null(raw["county_id"]).alias("county_id"),
-        _decimal(raw["longi"]).alias("longi"),
-        _decimal(raw["lati"]).alias("lati"),
+        plain_decimal(raw["longi"]).alias("longi"),
+        plain_decimal(raw["lati"]).alias("lati"),
         _empty_to_null(raw["bsid"]).alias("bsid"),
         grid_id.alias("grid_id"),
         _empty_to_null(raw["biz_type"]).alias("biz_type"),
