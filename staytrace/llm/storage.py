@@ -31,7 +31,8 @@ def rows_that_stay(docs: DataFrame, key: Column, fates: DataFrame) -> DataFrame:
     send these keys to them. Only rows that come repeatedly are gathered to choose the longest.
     """
     rows = docs.select("doc_id", key.alias("key"), F.struct("*").alias("row"))
-    named = lambda keys: keys.select(F.col("doc_id").alias("id_"), F.col("key").alias("key_"))
+    # Stored keys have a known size, so Spark can tell before the join whether they fit in every task.
+    named = lambda keys: stored(keys.select(F.col("doc_id").alias("id_"), F.col("key").alias("key_")))
     same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("key") == F.col("key_"))
     once = rows.join(named(fates.where("not stays or copies > 1")), same, "left_anti")
     repeated = rows.join(named(fates.where("stays and copies > 1")), same, "left_semi")
