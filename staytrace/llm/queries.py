@@ -75,9 +75,9 @@ def mix_by_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = documents(spark, sf_dir).select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
     sizes = source_mixing.source_sizes(docs)
     targets = source_targets(sizes)
-    plan = spark.createDataFrame([(s, n, float(targets[s])) for s, n in sizes.items()], "source string, source_size long, target double")
+    plan = stored(spark.createDataFrame([(s, n, float(targets[s])) for s, n in sizes.items()], "source string, source_size long, target double"))
     mixed = source_mixing.mix(docs, targets)
-    return mixed.join(F.broadcast(plan), F.col("sources")[0].eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.join(plan, F.col("sources")[0].eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:

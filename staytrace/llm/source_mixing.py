@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staytrace.llm.storage import stored
 
 MAX_PASSES = 3
-#: Distinct membership patterns the flow network is solved for.
+#: Distinct membership patterns the flow network is solved for. Sources that share no document need none.
 PATTERNS_MAX = 10_000
 #: A pattern's documents are dealt into so many seeded buckets; the selection is refined
 #: over the bucket it ends in and as many following ones as hold ``REFINED_DOCS`` documents.
@@ -33,13 +33,15 @@ def capped_targets(sizes: Mapping[str, int], weights: Mapping[str, float], total
     What a capped source can't take is shared again by weight among the others, until none
     is above its cap.
     """
-    targets, open_ = {s: 0.0 for s in sizes}, [s for s in sizes if weights[s] > 0]
+    targets, open_, left = {s: 0.0 for s in sizes}, [s for s in sizes if weights[s] > 0], total
     while open_:
-        left = total - sum(targets[s] for s in sizes if s not in open_)
         unit = left / sum(weights[s] for s in open_)
-        full = [s for s in open_ if unit * weights[s] > most * sizes[s]]
-        targets |= {s: float(most * sizes[s]) for s in full} if full else {s: unit * weights[s] for s in open_}
-        open_ = [s for s in open_ if s not in full] if full else []
+        full = {s for s in open_ if unit * weights[s] > most * sizes[s]}
+        if not full:
+            return targets | {s: unit * weights[s] for s in open_}
+        targets |= {s: float(most * sizes[s]) for s in full}
+        left -= sum(most * sizes[s] for s in full)
+        open_ = [s for s in open_ if s not in full]
     return targets
 
 
@@ -89,13 +91,17 @@ def route_words(patterns: Mapping[str, tuple[list, int]], quotas: Mapping, passe
     return {key: sum(arcs[i][1] for i in leaving[("pattern", key)] if arcs[i][0] == "from") for key in patterns}
 
 
-def _first_fit(docs: pd.DataFrame) -> pd.DataFrame:
-    """Marks documents in seeded order as long as they fit what is left of ``rest``."""
-    docs, left, picked = docs.sort_values(["ticket", "doc_id", "size"]), int(docs["rest"].iloc[0]), []
-    for size in docs["size"].tolist():
-        picked.append(size <= left)
-        left -= size * picked[-1]
-    return docs.assign(picked=picked)[["doc_id", "pattern", "size", "passes", "picked"]]
+def _first_fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Marks documents, sorted by pattern and seeded order, as long as they fit what is left of their pattern's ``rest``."""
+    pattern, left = None, 0
+    for batch in batches:
+        picked = []
+        for own, size, rest in zip(*(batch.column(c).to_pylist() for c in ("pattern", "size", "rest"))):
+            if own != pattern:
+                pattern, left = own, rest
+            picked.append(size <= left)
+            left -= size * picked[-1]
+        yield batch.select(["doc_id", "pattern", "size", "passes"]).append_column("picked", pa.array(picked, pa.bool_()))
 
 
 def source_sizes(docs: DataFrame) -> dict:
@@ -104,30 +110,49 @@ def source_sizes(docs: DataFrame) -> dict:
     return {r.source: int(r.words) for r in rows.groupBy("source").agg(F.sum("words").alias("words")).collect()}
 
 
+def _route(patterns: DataFrame, targets: Mapping, passes: int) -> DataFrame:
+    """``pattern, words, flow``: the words to take from each of ``patterns`` (``pattern, sources, words``).
+
+    A source whose documents are in no other source takes what it can of its own quota. Only
+    patterns of sources that overlap compete, and go through the flow network.
+    """
+    spark = patterns.sparkSession
+    quotas = stored(spark.createDataFrame([(s, round(t)) for s, t in targets.items()], "source string, quota long"))
+    shared = patterns.select(F.explode("sources").alias("source")).groupBy("source").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    single = patterns.where("size(sources) = 1").withColumn("own", F.col("sources")[0])
+    apart = stored(single.join(shared.where("not shared"), F.col("own").eqNullSafe(F.col("source"))).drop("source")
+                   .join(quotas, F.col("own").eqNullSafe(F.col("source")), "left")
+                   .select("pattern", "words", F.least(F.coalesce("quota", F.lit(0)), passes * F.col("words")).alias("flow")))
+    found = patterns.join(apart, "pattern", "left_anti").select("pattern", "words").limit(PATTERNS_MAX + 1).collect()
+    if len(found) > PATTERNS_MAX:
+        raise ValueError(f"over {PATTERNS_MAX} membership patterns of overlapping sources")
+    words = {r.pattern: int(r.words) for r in found}
+    flow = route_words({p: (json.loads(p), n) for p, n in words.items()}, {s: round(t) for s, t in targets.items()}, passes) if words else {}
+    return apart.unionByName(spark.createDataFrame([(p, words[p], flow[p]) for p in words], "pattern string, words long, flow long"))
+
+
 def mix(docs: DataFrame, targets: Mapping, seed: int = 0, passes: int = MAX_PASSES) -> DataFrame:
     """``doc_id, sources, size, taken``: how many words of each document the mix takes.
 
-    ``docs`` has ``doc_id``, ``sources`` (array of names; null is a name too) and ``size``
-    (words); other columns are ignored. ``targets`` maps each source to its words. Every
+    ``docs`` has ``doc_id``, ``sources`` (array of names; null is a name too, and a null array is
+    an empty one, from which nothing is taken) and ``size`` (words); other columns are ignored. ``targets`` maps each source to its words. Every
     document is taken whole, zero to ``passes`` times, and reruns choose the same ones.
     Repeated rows count and are taken one by one; empty documents take nothing. A pattern
     misses its share of the flow by less than its smallest refined document.
     """
-    rows = stored(docs.select("doc_id", F.array_sort(F.array_distinct("sources")).alias("sources"), F.col("size").cast("long"))
+    sources = F.coalesce(F.array_sort(F.array_distinct("sources")), F.array().cast("array<string>"))
+    rows = stored(docs.select("doc_id", sources.alias("sources"), F.col("size").cast("long"))
                   .withColumn("pattern", F.to_json("sources", {"ignoreNullFields": "false"}))
                   .withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id")))
-    found = rows.groupBy("pattern").agg(F.sum("size").alias("words")).limit(PATTERNS_MAX + 1).collect()
-    if len(found) > PATTERNS_MAX:
-        raise ValueError(f"over {PATTERNS_MAX} membership patterns")
-    words = {r.pattern: int(r.words) for r in found}
-    flow = route_words({p: (json.loads(p), n) for p, n in words.items()}, {s: round(t) for s, t in targets.items()}, passes)
-    plan = docs.sparkSession.createDataFrame(
-        [(p, flow[p] // n if n else 0, flow[p] % n if n else 0) for p, n in words.items()], "pattern string, passes long, rest long")
+    patterns = stored(rows.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("words")))
+    some = F.col("words") > 0
+    plan = stored(_route(patterns, targets, passes).select(
+        "pattern", F.when(some, F.expr("flow div words")).otherwise(0).alias("passes"), F.when(some, F.expr("flow % words")).otherwise(0).alias("rest")))
 
     bucket = F.shiftrightunsigned("ticket", 64 - BUCKETS.bit_length() + 1)
     before = Window.partitionBy("pattern").orderBy("bucket")
     dealt = (rows.groupBy("pattern", bucket.alias("bucket")).agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs"))
-             .withColumns({"words_to": F.sum("words").over(before), "docs_to": F.sum("docs").over(before)}).join(F.broadcast(plan), "pattern"))
+             .withColumns({"words_to": F.sum("words").over(before), "docs_to": F.sum("docs").over(before)}).join(plan, "pattern"))
     over = F.col("words_to") > F.col("rest")
     ends = (dealt.groupBy("pattern", "passes", "rest").agg(
                 F.min(F.when(over, F.col("bucket"))).alias("edge"),
@@ -137,12 +162,12 @@ def mix(docs: DataFrame, targets: Mapping, seed: int = 0, passes: int = MAX_PASS
             .groupBy("pattern").agg(F.min("bucket").alias("last")))
     ends = stored(ends.join(last, "pattern", "left").select("pattern", "passes", "edge", "last", (F.col("rest") - F.col("words_before")).alias("rest")))
 
-    placed = rows.join(F.broadcast(ends), "pattern")
+    placed = rows.join(ends, "pattern")
     refined = F.coalesce((bucket >= F.col("edge")) & ((bucket <= F.col("last")) | F.col("last").isNull()), F.lit(False))
     plain = placed.where(~refined).select("doc_id", "pattern", "size", "passes", F.coalesce(bucket < F.col("edge"), F.lit(True)).alias("picked"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    chosen = (placed.where(refined).select("doc_id", "pattern", "size", "passes", "ticket", "rest").groupBy("pattern")
-              .applyInPandas(_first_fit, f"doc_id {id_type}, pattern string, size long, passes long, picked boolean"))
+    chosen = (placed.where(refined).select("doc_id", "pattern", "size", "passes", "ticket", "rest")
+              .repartition("pattern").sortWithinPartitions("pattern", "ticket", "doc_id", "size").mapInArrow(_first_fit, f"doc_id {id_type}, pattern string, size long, passes long, picked boolean"))
     return plain.unionByName(chosen).select(
         "doc_id", F.from_json("pattern", "array<string>").alias("sources"), "size",
         (F.col("size") * (F.col("passes") + F.col("picked").cast("long"))).alias("taken"))
