@@ -27,6 +27,8 @@ SHINGLE_WORDS, MAX_BITS, HASH_SEED = 3, 3, 42
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 16, dtype=np.uint64)
 #: Shingles hashed at a time, and rows of a table compared at a time.
 SHINGLE_BLOCK, TABLE_BLOCK = 1 << 15, 1 << 19
+#: Fingerprints of a group from which it is divided again by the bits in which they differ.
+CROWD = 2_000
 
 
 def fingerprint(text: str | bytes | None, shingle: int = SHINGLE_WORDS) -> int:
@@ -58,11 +60,14 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(each, f"doc_id {id_type}, text_hash long, fingerprint long")
 
 
-def block_masks(max_bits: int = MAX_BITS) -> list[int]:
-    """Masks of ``max_bits`` of ``2 * max_bits`` blocks: texts within ``max_bits`` agree under at least one."""
-    edges = np.linspace(0, 64, 2 * max_bits + 1).astype(int)
-    blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    return [sum(c) - (1 << 64 if sum(c) >> 63 else 0) for c in combinations(blocks, max_bits)]
+def block_masks(max_bits: int = MAX_BITS, among: int = (1 << 64) - 1) -> list[int]:
+    """Masks of ``max_bits`` of ``2 * max_bits`` blocks: texts within ``max_bits`` agree under at least one.
+
+    The blocks divide the bits of ``among``, in which alone the texts differ.
+    """
+    bits = [1 << i for i in range(64) if among >> i & 1]
+    edges = np.linspace(0, len(bits), 2 * max_bits + 1).astype(int).tolist()
+    return [sum(c) for c in combinations([sum(bits[a:b]) for a, b in zip(edges, edges[1:])], max_bits)]
 
 
 def _linked(key: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,32 +75,52 @@ def _linked(key: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarra
 
     Rows are sorted by key and first pivot distance, and each is compared with the next one,
     the one after that, and so on while the first pivot allows a link. Pairs already
-    connected are skipped, so links never outnumber rows.
+    connected are skipped, so links never outnumber rows, and a group is left once all of it
+    is connected. A crowded group is first divided by blocks of the bits in which it differs.
     """
     table = np.bitwise_count(bits[:, None] ^ PIVOTS).astype(np.int8)
-    order = np.lexsort((table[:, 0], key))
-    key, bits, table = key[order], bits[order], table[order]
-    root, links, step, at = np.arange(len(key)), [], 0, np.arange(len(key))
+    root, links = np.arange(len(key)), []
 
     def find(i: np.ndarray) -> np.ndarray:
         while (up := root[root[i]]).tobytes() != (now := root[i]).tobytes():
             root[i] = up
         return now
 
-    while at.size:
-        step += 1
-        at = at[at + step < len(key)]
-        at = at[(key[at] == key[at + step]) & (table[at + step, 0] - table[at, 0] <= max_bits)]
-        i = at[find(at) != find(at + step)]
-        i = i[np.abs(table[i] - table[i + step]).max(axis=1, initial=0) <= max_bits]
-        i = i[np.bitwise_count(bits[i] ^ bits[i + step]) <= max_bits]
-        for a in i.tolist():
-            low, high = sorted((int(find(np.array([a]))[0]), int(find(np.array([a + step]))[0])))
-            if low != high:
-                root[high] = low
-                links.append((a, a + step))
+    def compare(rows: np.ndarray, key: np.ndarray) -> None:
+        order = np.lexsort((table[rows, 0], key))
+        rows, key = rows[order], key[order]
+        starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        sizes = np.diff(np.append(starts, len(key)))
+        group, divided = np.repeat(np.arange(len(starts)), sizes), np.zeros(len(starts), bool)
+        for g in np.flatnonzero(sizes > CROWD).tolist():
+            crowd = rows[starts[g]:starts[g] + sizes[g]]
+            among = int(np.bitwise_or.reduce(bits[crowd] ^ bits[crowd[0]]))
+            if among.bit_count() >= 2 * max_bits > 0:
+                divided[g] = True
+                for mask in block_masks(max_bits, among):
+                    compare(crowd, bits[crowd] & np.uint64(mask))
+        apart = np.bincount(np.unique(np.stack([group, find(rows)]), axis=1)[0], minlength=len(starts))  # parts not yet connected
+        apart[divided] = 1
+        at, step = np.arange(len(rows)), 0
+        while at.size:
+            step += 1
+            at = at[(at + step < len(rows)) & (apart[group[at]] > 1)]
+            at = at[group[at] == group[at + step]]
+            at = at[table[rows[at + step], 0] - table[rows[at], 0] <= max_bits]
+            i = at[find(rows[at]) != find(rows[at + step])]
+            a, b = rows[i], rows[i + step]
+            near = np.abs(table[a] - table[b]).max(axis=1, initial=0) <= max_bits
+            near[near] = np.bitwise_count(bits[a[near]] ^ bits[b[near]]) <= max_bits
+            for g, x, y in zip(group[i[near]].tolist(), a[near].tolist(), b[near].tolist()):
+                low, high = sorted(find(np.array([x, y])).tolist())
+                if low != high:
+                    root[high] = low
+                    apart[g] -= 1
+                    links.append((x, y))
+
+    compare(np.arange(len(key)), key)
     pairs = np.array(links, np.int64).reshape(-1, 2)
-    return order[pairs[:, 0]], order[pairs[:, 1]]
+    return pairs[:, 0], pairs[:, 1]
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -104,7 +129,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     All linked fingerprints are connected by the returned links, though not each by its own.
     """
     keys = F.array(*[F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("part"))
-                     for i, m in enumerate(block_masks(max_bits))])
+                     for i, m in enumerate(np.array(block_masks(max_bits), np.uint64).view(np.int64).tolist())])
     spread = prints.select("rep", "fingerprint", F.explode(keys).alias("key")).select("rep", "fingerprint", F.xxhash64("key.mask", "key.part").alias("key"))
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
