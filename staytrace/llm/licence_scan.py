@@ -7,7 +7,8 @@ fixed bounds of the template's, and all others are pruned unseen.
 
 Licences of one family share most of their words. Where stretches overlap, the one with the
 most shared over differing bigrams is the notice, so a longer text that tells siblings apart
-wins over a sentence that they have in common.
+wins over a sentence that they have in common. In a short notice a single word may be the
+licence's name, so short templates must match whole.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 LEAST_SIMILARITY = 0.8
+#: Templates of up to so many bigrams must match whole.
+SHORT_BIGRAMS = 5
 
 #: Names by which a sentence such as "Licensed under the ..." states a licence, by SPDX identifier.
 NAMES = {
@@ -30,10 +33,14 @@ NAMES = {
     "EPL-1.0": ["Eclipse Public License, version 1.0"], "EPL-2.0": ["Eclipse Public License, version 2.0"],
     "EUPL-1.1": ["European Union Public Licence, version 1.1"], "EUPL-1.2": ["European Union Public Licence, version 1.2"],
     "GFDL-1.2": ["GNU Free Documentation License, Version 1.2"], "GFDL-1.3": ["GNU Free Documentation License, Version 1.3"],
-    "ISC": ["ISC License"], "MIT": ["MIT License"], "MIT-0": ["MIT No Attribution License"],
+    "ISC": ["ISC License"], "MIT": ["MIT License", "MIT Licence", "Expat License", "X11 License"], "MIT-0": ["MIT No Attribution License"],
     "MPL-1.1": ["Mozilla Public License, version 1.1"], "MPL-2.0": ["Mozilla Public License, version 2.0"],
     "ODbL-1.0": ["Open Database License, version 1.0"], "OFL-1.1": ["SIL Open Font License, Version 1.1"],
-    "Unlicense": ["Unlicense License"], "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense", "Unlicense License"], "Zlib": ["zlib License"],
+    # Names without a version.
+    "Apache": ["Apache License", "Apache Software License"], "BSD": ["BSD License"], "MPL": ["Mozilla Public License", "MPL"],
+    "EPL": ["Eclipse Public License", "EPL"], "GPL": ["GNU General Public License", "GNU GPL", "GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"], "AGPL": ["GNU Affero General Public License", "GNU AGPL", "AGPL"],
 }
 #: The GNU licences for programs: identifier, name and version.
 GNU = [
@@ -45,6 +52,22 @@ COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Att
            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 COMMONS_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
+#: Identifiers in use that don't end in a version.
+SINGLE = {"0BSD", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT", "Unlicense", "Zlib"}
+#: What precedes a licence's name where a text states it.
+STATEMENTS = ["Licensed under the", "Released under the", "terms of the", "available under the"]
+#: Headings of complete licences, with their dates.
+HEADINGS = {
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-1.0": "GNU GENERAL PUBLIC LICENSE Version 1, February 1989",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+}
+
 BSD_TERMS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
     "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
@@ -76,6 +99,9 @@ NOTICES = {
                      "products derived from this software without specific prior written permission."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+             "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+             "applications, and to alter it and redistribute it freely, subject to the following restrictions"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["Licensed under CC0 1.0.", "Released under CC0 1.0 Universal.", "This work is licensed under a Creative Commons CC0 1.0 Universal License.",
                 "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
@@ -86,10 +112,14 @@ def _templates() -> dict[str, list[str]]:
     found = {licence: list(notices) for licence, notices in NOTICES.items()}
     add = lambda licence, *notices: found.setdefault(licence, []).extend(notices)
     for licence, names in NAMES.items():
-        add(licence, *(f"{verb} under the {name}." for name in names for verb in ("Licensed", "Released")))
+        add(licence, *(f"{statement} {name}." for name in names for statement in STATEMENTS))
+    for licence, heading in HEADINGS.items():
+        add(licence, heading)
     for licence, name, version in GNU:
-        full = f"GNU {name} Public License"
-        add(licence, f"This work is licensed under the {full}, version {version}.", f"Licensed under the {full}, version {version}.", f"Released under the {full}, version {version}.")
+        full, short = f"GNU {name} Public License", licence.partition("-")[0]
+        names = [f"{full}, version {version}", f"{short} v{version}", f"{short}v{version}", f"{short} version {version}", f"GNU {short} v{version}",
+                 f"GNU {short}v{version}", f"GNU {short} version {version}"]
+        add(licence, f"This work is licensed under the {full}, version {version}.", *(f"{statement} {name}." for name in names for statement in STATEMENTS))
         for thing in ("program", "library"):
             add(licence, f"This {thing} is free software: you can redistribute it and/or modify it under the terms of the {full} as published "
                          f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
@@ -98,6 +128,9 @@ def _templates() -> dict[str, list[str]]:
             add(f"CC-{short}-{version}", f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {name} {version} {scope} License.")
             if version < "4" and "ND" in short:
                 add(f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name.replace('Derivatives', 'Derivs')} {version} {scope} License.")
+    for licence in found:
+        if licence[-1].isdigit() or licence in SINGLE:
+            add(licence, f"SPDX-License-Identifier: {licence}")
     return found
 
 
@@ -113,7 +146,7 @@ def normalised_words(text: bytes) -> list[bytes]:
 
 
 class LicenceScanner:
-    """Finds the stretches of a text that are at least ``least`` like one of ``templates``."""
+    """Finds the stretches of a text that are at least ``least`` like one of ``templates``; short ones must be equal."""
 
     def __init__(self, templates: Mapping[str, list[str]] = TEMPLATES, least: float = LEAST_SIMILARITY):
         self.least, self.templates, self.starts = least, [], {}
@@ -122,6 +155,7 @@ class LicenceScanner:
                 words = normalised_words(notice.encode())
                 bigrams = Counter(zip(words, words[1:]))
                 size = sum(bigrams.values())
+                least = 1.0 if size <= SHORT_BIGRAMS else self.least
                 for bigram in bigrams:
                     self.starts.setdefault(bigram, []).append(len(self.templates))
                 self.templates.append((licence, bigrams, size, size * least / (2 - least), size * (2 - least) / least))
