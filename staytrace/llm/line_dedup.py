@@ -1,9 +1,9 @@
 """Near-duplicate lines within a few edits, by a segment-partition join.
 
 A line within T edits of another contains at least one of the other's T + 1 segments unchanged
-and nearly in place. Each line's segments are therefore indexed with its length, and each line
-probes the index with the few substrings that could be a segment of a line as long or a little
-shorter. Lines that meet are verified with banded bit-parallel edit distance. Texts stay where
+and nearly in place. Lines of about the same length have segments of the same size at the same
+places from their nearer end, so that few substrings of each line are enough for both of a pair
+to find each other. Lines that meet are verified by their edit distance. Texts stay where
 they are until then: only hashes are shuffled, and after that the lines that have met.
 """
 
@@ -27,121 +27,133 @@ EDITS = ((5, 1), (20, 2), (100, 3))
 SEED = 42
 #: Bits of the filter that picks the lines to fetch, and rows matched at a time.
 FILTER_BITS, BLOCK = 22, 1 << 20
-#: Places of the eight character counts in a 32-bit number.
-SHIFTS = np.arange(0, 32, 4, dtype=np.uint32)
+#: The bits of a sketch that stand for kinds of characters.
+BITS = np.uint32(1) << np.arange(32, dtype=np.uint32)
 
 
 def edits_allowed(length: int, steps: Sequence[tuple[int, int]] = EDITS) -> int:
     return max((edits for least, edits in steps if length >= least), default=0)
 
 
-def segments(length: int, count: int) -> list[tuple[int, int]]:
-    """``(start, length)`` of ``count`` segments of a line, as even as can be."""
-    cuts = [length * i // count for i in range(count + 1)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+def length_classes(length: int, steps: Sequence[tuple[int, int]] = EDITS) -> set[tuple[int, int]]:
+    """``(least length, edits)`` of the classes in which a line meets all others within the edits allowed.
 
-
-def probes(length: int, edits: int) -> Iterator[tuple[int, int, int, int]]:
-    """``(indexed length, segment, start, segment length)`` of substrings that find every line within ``edits``.
-
-    A match of segment i with i - 1 edits before it moves by at most so many characters; seen
-    from the end, the same holds for the edits after it.
+    A pair meets in the class of its longer line, so a line just below a class belongs to that one too.
+    """
+    found = set()
+    for longer in range(length, length + max(edits for _, edits in steps) + 1):
+        if longer - length <= (edits := edits_allowed(longer, steps)) > 0:
+            least = max(at for at, _ in steps if at <= longer)
+            while (more := least + max(1, least // 5)) <= longer:
+                least = more
+            found.add((least, edits))
+    return found
+
+
+def segments(length: int, least: int, edits: int) -> Iterator[tuple[int, int, int]]:
+    """``(segment, start, size)`` of a line's substrings, one of which every line within ``edits`` shares.
+
+    Of ``edits + 1`` segments, the first half lies at fixed places from the line's start and the
+    second half at fixed places from its end. One of the halves has fewer edits than segments, so
+    one of its segments is unchanged and has moved by at most the number of segments outside it.
+    It is cut shorter by so many characters and also taken that much later: whichever line
+    has it later then shares a substring with the other.
     """
-    for other in range(max(length - edits, edits + 1), length + 1):
-        more = length - other
-        for i, (start, size) in enumerate(segments(other, edits + 1)):
-            low, high = max(start - i, start + more - (edits - i), 0), min(start + i, start + more + (edits - i), length - size)
-            yield from ((other, i, at, size) for at in range(low, high + 1))
+    size = max(least - edits, 0) // (edits + 1)
+    for i in range(edits + 1):
+        moves = min(i, edits - i)
+        start = i * size if i <= edits - i else length - (edits - i + 1) * size
+        yield from ((i, start + by, max(size - moves, 0)) for by in range(moves + 1))
+
+
+def shared_run(a: str, i: int, b: str, j: int) -> int:
+    """How many characters of ``a`` from ``i`` on equal those of ``b`` from ``j`` on."""
+    low, high = 0, min(len(a) - i, len(b) - j)
+    if a[i:i + high] == b[j:j + high]:
+        return high
+    while high - low > 1:
+        middle = (low + high) // 2
+        if a[i + low:i + middle] == b[j + low:j + middle]:
+            low = middle
+        else:
+            high = middle
+    return low
 
 
 def edit_distance(a: str, b: str, most: int) -> int:
     """Levenshtein distance of ``a`` and ``b``, or ``most + 1`` if it is more than ``most``.
 
-    Column by column, bit vectors hold the differences between neighbouring cells of a band
-    of ``2 * most + 1`` diagonals.
+    For one more edit at a time, it is found how far into ``a`` each diagonal can be followed.
     """
     if abs(len(a) - len(b)) > most:
         return most + 1
-    width = 2 * most + 1
-    band, last = (1 << width) - 1, 1 << (width - 1)
-    places: dict[str, int] = {}
-    for row, char in enumerate(a, 1):
-        places[char] = places.get(char, 0) | 1 << (row + most)
-    down = (1 << most) - 1  # rows above the first cost more the further up, rows below it the further down
-    up = band ^ down
-    score = most
-    for column, char in enumerate(b, 1):
-        same = (places.get(char, 0) >> column) & band
-        free = ((((same & up) + up) ^ up) | same | down) & band
-        right, left = (down | ~(free | up)) & band, free & up
-        score += not free & last
-        up, down = (left | ~((free >> 1) | right)) & band, (free >> 1) & right
-    below = (band >> 1) & -(1 << (len(a) - len(b) + most))
-    score += (down & below).bit_count() - (up & below).bit_count()
-    return min(score, most + 1)
-
-
-def character_counts(line: str) -> int:
-    """How many characters of 8 kinds a line has, each count modulo 16, in four bits each."""
-    counts = np.bincount(np.frombuffer(line.encode("utf-32-le"), np.uint32) & 7, minlength=8)
-    return int(((counts & 15).astype(np.uint32) << SHIFTS).sum())
-
-
-def counts_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """At most the sum of differences between character counts; an edit changes it by two or less."""
-    apart = ((a[:, None] >> SHIFTS) - (b[:, None] >> SHIFTS)) & np.uint32(15)
-    return np.minimum(apart, np.uint32(16) - apart).sum(axis=1)
+    reach = {0: shared_run(a, 0, b, 0)}
+    for edits in range(most + 1):
+        if reach.get(len(b) - len(a)) == len(a):
+            return edits
+        before, reach = reach, {}
+        for by in range(-edits - 1, edits + 2):
+            at = min(max(before.get(by, -2) + 1, before.get(by + 1, -2) + 1, before.get(by - 1, -2)), len(a), len(b) - by)
+            if at >= max(0, -by):
+                reach[by] = at + shared_run(a, at, b, at + by)
+    return most + 1
+
+
+def sketch(line: str, span: int) -> tuple[int, int]:
+    """For 32 kinds of characters, whether a line's start and its end have an odd number of them.
+
+    Start and end are ``span`` characters together; the start is a third of them in the first
+    sketch and two thirds in the second. An edit changes at most two bits of each sketch.
+    """
+    bits = BITS[np.frombuffer(line.encode("utf-32-le"), np.uint32) & 31]
+    odd = lambda part: int(np.bitwise_xor.reduce(part))
+    first, second = span // 3, span - span // 3
+    return tuple(odd(bits[:cut]) << 32 | odd(bits[len(bits) - span + cut:]) for cut in (first, second))
 
 
 def _signatures(lines: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
-    """``signature, edits, line_id, counts``: hashes of what each line of ``lines`` (``line``) indexes and probes.
-
-    ``edits`` is zero for what is indexed, and the edits allowed to the line for what it probes.
-    A line is probed by longer ones, so one just below a step is indexed for both its sides.
-    """
+    """``signature, edits, line_id, early, late``: hashes of the segments of each line of ``lines`` (``line``), the edits they allow for, and its sketches."""
     most = max(edits for _, edits in steps)
 
-    def plan(length: int) -> list[tuple[int, int, int, int]]:
-        """``(edits, seed, start, size)`` of the substrings to hash."""
-        seed = lambda other, edits, segment: (other * (most + 1) + edits) * (most + 1) + segment
-        probed_by = {edits_allowed(n, steps) for n in range(length, length + most + 1) if n - length <= edits_allowed(n, steps)} - {0}
-        found = [(0, seed(length, edits, i), start, size) for edits in probed_by if length > edits for i, (start, size) in enumerate(segments(length, edits + 1))]
-        own = edits_allowed(length, steps)
-        return found + [(own, seed(other, own, i), start, size) for other, i, start, size in (probes(length, own) if own else ())]
+    def plan(length: int) -> list[tuple[int, int, list[tuple[int, int, int]]]]:
+        """``(edits, span, [(seed, start, end)])`` for each class of the length: the substrings to hash."""
+        return [(edits, max(least - edits, 0), [((least * (most + 1) + edits) * (most + 1) + i, start, start + size) for i, start, size in segments(length, least, edits)])
+                for least, edits in length_classes(length, steps)]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, plans = xxhash.xxh64_intdigest, {}
         for batch in batches:
-            found, edits, owner, counts = [], [], [], []
+            found, allowed, about = [], [], []
             for line in set(batch.column("line").to_pylist()):
                 if (n := len(line)) not in plans:
                     plans[n] = plan(n)
-                found += [digest(line[start:start + size].encode(), seed) for _, seed, start, size in plans[n]]
-                edits += [own for own, *_ in plans[n]]
-                owner += [digest(line.encode(), SEED)] * len(plans[n])
-                counts += [character_counts(line)] * len(plans[n])
-            signature, line_id = (pa.array(np.array(x, np.uint64).view(np.int64)) for x in (found, owner))
-            yield pa.RecordBatch.from_arrays([signature, pa.array(edits, pa.int8()), line_id, pa.array(np.array(counts, np.uint32).view(np.int32))], ["signature", "edits", "line_id", "counts"])
+                for edits, span, parts in plans[n]:
+                    found += [digest(line[start:end].encode(), seed) for seed, start, end in parts]
+                    allowed += [edits] * len(parts)
+                    about += [(digest(line.encode(), SEED), *sketch(line, span))] * len(parts)
+            longs = [np.array(found, np.uint64), *np.array(about, np.uint64).reshape(-1, 3).T]
+            signature, *rest = (pa.array(np.ascontiguousarray(x).view(np.int64)) for x in longs)
+            yield pa.RecordBatch.from_arrays([signature, pa.array(allowed, pa.int8()), *rest], ["signature", "edits", "line_id", "early", "late"])
 
-    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, counts int")
+    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, early long, late long")
 
 
 def _meetings(signatures: DataFrame) -> DataFrame:
-    """``a, b``: distinct pairs of lines of which one probes what the other indexes, with like character counts."""
+    """``a, b``: distinct pairs of lines that share a signature and have like sketches."""
 
     def matched(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, probe, line = (table[c].to_numpy() for c in ("signature", "edits", "line_id"))
-        order = np.lexsort((line, probe, key))
-        key, probe, line, counts = key[order], probe[order], line[order], table["counts"].to_numpy().view(np.uint32)[order]
-        new = np.append(True, (key[1:] != key[:-1]) | (probe[1:] != probe[:-1]) | (line[1:] != line[:-1]))[:len(key)]
-        key, probe, line, counts = key[new], probe[new], line[new], counts[new]
+        key, edits, line, early, late = (table[c].to_numpy() for c in ("signature", "edits", "line_id", "early", "late"))
+        order = np.lexsort((line, key))
+        order = order[np.append(True, (np.diff(key[order]) != 0) | (np.diff(line[order]) != 0))[:len(key)]]
+        key, edits, line, early, late = key[order], edits[order], line[order], early.view(np.uint64)[order], late.view(np.uint64)[order]
         at, step = np.arange(len(key)), 0
         while at.size:
             step += 1
             at = at[at + step < len(key)]
             at = at[key[at] == key[at + step]]
-            met = at[((probe[at] == 0) != (probe[at + step] == 0)) & (line[at] != line[at + step])]
-            met = met[counts_apart(counts[met], counts[met + step]) <= 2 * np.maximum(probe[met], probe[met + step])]
+            met = at
+            for bits in (early, late):
+                met = met[np.bitwise_count(bits[met] ^ bits[met + step]) <= 2 * edits[met]]
             if met.size:
                 ends = line[met], line[met + step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])

@@ -395,6 +395,21 @@ def test_line_links_match_brute_force(spark):
         assert line_dedup.edit_distance(a, b, 3) == min(edits(a, b), 4)
 
 
+def test_lines_of_a_crowded_group_meet_only_if_they_are_alike(spark):
+    """Lines of one origin share long segments, but most are far more than three edits apart."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
+    lines = set()
+    for _ in range(400):
+        line = [*words]
+        for at in rng.sample(range(60), 3):
+            line[at] = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+        lines |= {" ".join(line), " ".join(line)[:-1]}
+    signatures = line_dedup._signatures(spark.createDataFrame([(x,) for x in lines], "line string"), line_dedup.EDITS)
+    assert signatures.count() <= 12 * len(lines)
+    assert 400 <= line_dedup._meetings(signatures).count() <= 2 * len(lines)
+
+
 def test_duplicate_lines_are_cut_after_the_first(spark, odd_docs):
     long = "a line that is long enough to be compared"
     docs = spark.createDataFrame([(1, f"{long}\nshort"), (2, f"{long}!\n\nshort\nother"), (3, None), (4, "")], "doc_id long, text string")
