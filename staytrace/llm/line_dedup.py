@@ -3,8 +3,9 @@
 A line within T edits of another contains at least one of the other's T + 1 segments unchanged
 and nearly in place. Lines of about the same length have segments of the same size at the same
 places from their nearer end, so that few substrings of each line are enough for both of a pair
-to find each other. Lines that meet are verified by their edit distance. Texts stay where
-they are until then: only hashes are shuffled, and after that the lines that have met.
+to find each other. Crowded groups, such as copies of one line with a word changed here and there,
+are divided by where their lines depart from a central one, or by how they begin or end. Lines that meet are verified by
+their edit distance. Texts stay where they are until lines meet: before that, only hashes are shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ EDITS = ((5, 1), (20, 2), (100, 3))
 SEED = 42
 #: Bits of the filter that picks the lines to fetch, and rows matched at a time.
 FILTER_BITS, BLOCK = 22, 1 << 20
+#: Lines that share a segment are divided further if they are more than this. Their central line is
+#: looked for among so many of them, which has no influence on the links. A group may be divided so many times.
+CROWD, CANDIDATES, DIVISIONS = 64, 1024, 3
+#: Places of a central line are told apart by stretches of at least so many characters, and at most so many stretches.
+STRETCH, STRETCHES = 8, 64
 #: The bits of a sketch that stand for kinds of characters.
 BITS = np.uint32(1) << np.arange(32, dtype=np.uint32)
 
@@ -80,23 +86,47 @@ def shared_run(a: str, i: int, b: str, j: int) -> int:
     return low
 
 
-def edit_distance(a: str, b: str, most: int) -> int:
-    """Levenshtein distance of ``a`` and ``b``, or ``most + 1`` if it is more than ``most``.
+def followed(a: str, b: str) -> Iterator[dict[int, int]]:
+    """For no edit, one edit, two and so on: how far into ``a`` each diagonal can be followed.
 
-    For one more edit at a time, it is found how far into ``a`` each diagonal can be followed.
+    A diagonal is named by how much further on a place in ``b`` is than its place in ``a``.
     """
-    if abs(len(a) - len(b)) > most:
-        return most + 1
-    reach = {0: shared_run(a, 0, b, 0)}
-    for edits in range(most + 1):
-        if reach.get(len(b) - len(a)) == len(a):
-            return edits
-        before, reach = reach, {}
-        for by in range(-edits - 1, edits + 2):
+    reach, edits = {0: shared_run(a, 0, b, 0)}, 0
+    while True:
+        yield reach
+        before, reach, edits = reach, {}, edits + 1
+        for by in range(-edits, edits + 1):
             at = min(max(before.get(by, -2) + 1, before.get(by + 1, -2) + 1, before.get(by - 1, -2)), len(a), len(b) - by)
             if at >= max(0, -by):
                 reach[by] = at + shared_run(a, at, b, at + by)
-    return most + 1
+
+
+def edit_distance(a: str, b: str, most: int) -> int:
+    """Levenshtein distance of ``a`` and ``b``, or ``most + 1`` if it is more than ``most``."""
+    if abs(len(a) - len(b)) > most:
+        return most + 1
+    return next((edits for edits, reach in zip(range(most + 1), followed(a, b)) if reach.get(len(b) - len(a)) == len(a)), most + 1)
+
+
+def departures(line: str, centre: str, edits: int) -> range:
+    """Stretches of ``centre`` from where ``line`` first differs to where it has differed by more than ``edits``.
+
+    If another line is within ``edits`` of this one, it follows the centre with ``edits`` edits at
+    least as far as this one does with none, and the reverse. So both have a stretch in common.
+    """
+    ends = [max(at + by for by, at in reach.items()) for _, reach in zip(range(edits + 1), followed(line, centre))]
+    size = max(STRETCH, -(-len(centre) // STRETCHES))
+    return range(ends[0] // size, ends[-1] // size + 1)
+
+
+def openings(line: str, edits: int) -> list[int]:
+    """Hashes of short substrings from the start of ``line``, one of which every line within ``edits`` shares.
+
+    Of ``edits + 1`` segments, the first that has no more edits up to its end than segments before it
+    is unchanged, and has moved by at most their number. It is cut and repeated as in ``segments``.
+    """
+    size = 2 << edits
+    return [xxhash.xxh64_intdigest(line[i * size + by:(i + 1) * size + by - i].encode(), i) for i in range(edits + 1) for by in range(i + 1)]
 
 
 def sketch(line: str, span: int) -> tuple[int, int]:
@@ -135,28 +165,51 @@ def _signatures(lines: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame
             signature, *rest = (pa.array(np.ascontiguousarray(x).view(np.int64)) for x in longs)
             yield pa.RecordBatch.from_arrays([signature, pa.array(allowed, pa.int8()), *rest], ["signature", "edits", "line_id", "early", "late"])
 
-    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, early long, late long")
+    return lines.select("line").mapInArrow(each, "signature long, edits byte, line_id long, early long, late long").withColumn("passing", F.lit(0).cast("byte"))
 
 
-def _meetings(signatures: DataFrame) -> DataFrame:
-    """``a, b``: distinct pairs of lines that share a signature and have like sketches."""
+def _meetings(signatures: DataFrame, crowd: int | None = None) -> DataFrame:
+    """``a, b``: distinct pairs of lines that share a signature, have like sketches and have no bit of ``passing`` in common.
+
+    Signatures of more than ``crowd`` lines form no pairs. Each of their lines is a row without ``b``,
+    with its columns of ``signatures``, the ``size`` of the group and whether it is its ``central`` line.
+    """
+    schema = "a long, b long, signature long, edits byte, early long, late long, passing byte, size long, central boolean"
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def rows(a: np.ndarray, b: np.ndarray | None, *others: np.ndarray) -> pa.RecordBatch:
+        kinds = pa.int64(), pa.int64(), pa.int8(), pa.int64(), pa.int64(), pa.int8(), pa.int64(), pa.bool_()
+        columns = [pa.nulls(len(a), kind) if c is None else pa.array(c, kind) for c, kind in zip((b, *(others or [None] * 7)), kinds)]
+        return pa.RecordBatch.from_arrays([pa.array(a), *columns], names)
 
     def matched(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        key, edits, line, early, late = (table[c].to_numpy() for c in ("signature", "edits", "line_id", "early", "late"))
+        key, edits, line, early, late, passing = (table[c].to_numpy() for c in ("signature", "edits", "line_id", "early", "late", "passing"))
         order = np.lexsort((line, key))
         order = order[np.append(True, (np.diff(key[order]) != 0) | (np.diff(line[order]) != 0))[:len(key)]]
         key, edits, line, early, late = key[order], edits[order], line[order], early.view(np.uint64)[order], late.view(np.uint64)[order]
-        at, step = np.arange(len(key)), 0
+        passing = passing[order]
+        starts = np.flatnonzero(np.append(True, np.diff(key) != 0)[:len(key)])
+        sizes = np.diff(np.append(starts, len(key)))
+        crowded = np.repeat(sizes > (len(key) if crowd is None else crowd), sizes)
+        if crowded.any():
+            central = np.zeros(len(key), bool)
+            for start, size in zip(starts[crowded[starts]], sizes[crowded[starts]]):
+                some = slice(start, start + min(size, CANDIDATES))
+                bits = np.unpackbits(np.stack([early[some], late[some]], 1).view(np.uint8), axis=1)
+                central[start + np.argmin((bits != (2 * bits.sum(0) > len(bits))).sum(1))] = True
+            columns = key, edits, early.view(np.int64), late.view(np.int64), passing, np.repeat(sizes, sizes), central
+            yield rows(line[crowded], None, *(c[crowded] for c in columns))
+        at, step = np.flatnonzero(~crowded), 0
         while at.size:
             step += 1
             at = at[at + step < len(key)]
             at = at[key[at] == key[at + step]]
-            met = at
+            met = at[passing[at] & passing[at + step] == 0]
             for bits in (early, late):
                 met = met[np.bitwise_count(bits[met] ^ bits[met + step]) <= 2 * edits[met]]
             if met.size:
                 ends = line[met], line[met + step]
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+                yield rows(np.minimum(*ends), np.maximum(*ends))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -170,14 +223,47 @@ def _meetings(signatures: DataFrame) -> DataFrame:
         if held:
             yield from matched(pa.Table.from_batches(held))
 
-    return signatures.repartition("signature").sortWithinPartitions("signature").mapInArrow(each, "a long, b long").distinct()
+    return signatures.repartition("signature").sortWithinPartitions("signature").mapInArrow(each, schema).distinct()
+
+
+def _divided(crowded: DataFrame, texts: DataFrame, division: int = 0) -> DataFrame:
+    """Signatures that divide the groups of ``crowded`` without parting lines within the edits allowed.
+
+    Each group is divided in the way that leaves the fewest pairs: by where its lines depart from
+    the central one or by their openings, from the start or from the end. A group that would hardly
+    become smaller keeps its signature. Where a line has departed before, it has the bit of this
+    ``division`` in ``passing``: two such lines also meet where the later of them departs.
+    """
+    kept = ["signature", "edits", "line_id", "early", "late", "passing", "size"]
+    lines = crowded.withColumnRenamed("a", "line_id").join(texts, "line_id")
+    centres = lines.where("central").select("signature", F.col("line").alias("centre"))
+
+    def parts_of(line: str, centre: str, edits: int) -> list[tuple[int, int, int]]:
+        ways = departures(line, centre, edits), departures(line[::-1], centre[::-1], edits), openings(line, edits), openings(line[::-1], edits)
+        return [(way, part, way < 2 and part > parts[0]) for way, parts in enumerate(ways) for part in set(parts)]
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [parts_of(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("line", "centre", "edits")))]
+            rows = batch.select(kept).take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
+            ways, parts, later = np.array([x for xs in found for x in xs], np.uint64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ways.astype(np.int8)), pa.array(parts.astype(np.int64)), pa.array(later.astype(bool))], [*kept, "way", "part", "later"])
+
+    parts = stored(lines.join(centres, "signature").select(*kept, "line", "centre").mapInArrow(
+        each, "signature long, edits byte, line_id long, early long, late long, passing byte, size long, way byte, part long, later boolean"))
+    sizes = parts.groupBy("signature", "way", "part").agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if("later").alias("n_later"), F.first("size").alias("size"))
+    pairs = sizes.groupBy("signature", "way").agg((F.sum(F.col("n") * F.col("n") - F.col("n_later") * F.col("n_later")) / F.pow(F.first("size"), F.lit(2))).alias("share"))
+    best = pairs.groupBy("signature").agg(F.min(F.struct("share", "way")).alias("best")).select("signature", "best.*")
+    signature = F.when(F.col("share") < 0.7, F.xxhash64("signature", "way", "part")).otherwise(F.col("signature"))
+    passing = F.when((F.col("share") < 0.7) & F.col("later"), F.col("passing").bitwiseOR(F.lit(1 << division))).otherwise(F.col("passing"))
+    return parts.join(best, ["signature", "way"]).select(signature.alias("signature"), "edits", "line_id", "early", "late", passing.cast("byte").alias("passing")).distinct()
 
 
 def line_links(lines: DataFrame, steps: Sequence[tuple[int, int]] = EDITS) -> DataFrame:
     """``a, b``: hashes of all pairs of different lines of ``lines`` (``line``) within the edits that ``steps`` allow."""
     lines = lines.where(F.length("line") >= min(least - edits for least, edits in steps))
-    met = stored(_meetings(_signatures(lines, steps)))
-    ends = met.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    found = stored(_meetings(_signatures(lines, steps), CROWD))
+    ends = found.select(F.explode(F.array("a", "b")).alias("line_id")).where("line_id is not null").distinct()
     slot = lambda c: F.shiftrightunsigned(c, 64 - FILTER_BITS)
     wanted = np.zeros(1 << FILTER_BITS, bool)  # a filter of fixed size: it lets few other lines pass
     wanted[ends.select(slot("line_id").cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
@@ -188,7 +274,11 @@ def line_links(lines: DataFrame, steps: Sequence[tuple[int, int]] = EDITS) -> Da
 
     named = lines.select(F.xxhash64("line").alias("line_id"), "line")
     texts = stored(named.mapInArrow(fetched, "line_id long, line string").distinct().join(ends, "line_id"))
-    pairs = (met.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b"))
+    met = found.where("b is not null").select("a", "b")
+    for left in reversed(range(DIVISIONS)):
+        found = stored(_meetings(_divided(found.where("b is null"), texts, left), CROWD if left else None))
+        met = met.unionByName(found.where("b is not null").select("a", "b"))
+    pairs = met.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

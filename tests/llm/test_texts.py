@@ -410,6 +410,32 @@ def test_lines_of_a_crowded_group_meet_only_if_they_are_alike(spark):
     assert 400 <= line_dedup._meetings(signatures).count() <= 2 * len(lines)
 
 
+def test_crowded_groups_are_divided_without_losing_links(spark):
+    """Copies of one line with a word replaced differ in two places only, and lines with the same long end in one, but by far more than three edits."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+    words = [word() for _ in range(60)]
+    lines = {" ".join(words)}
+    for n in range(600):
+        at = rng.randrange(60)
+        line = " ".join([*words[:at], word(), *words[at + 1:]])
+        cut = rng.randrange(len(line))
+        lines |= {line, line[:cut] + rng.choice(["", "x", "yz"]) + line[cut + 1:]} if n % 4 == 0 else {line}
+    for _ in range(200):
+        start = " ".join(word() for _ in range(12))
+        cut = rng.randrange(len(start))
+        lines |= {f"{start} {' '.join(words[::-1])}", f"{start[:cut]}{start[cut + rng.randint(1, 3):]} {' '.join(words[::-1])}"}
+    lines = sorted(lines)
+    table = spark.createDataFrame([(x, xxhash.xxh64_intdigest(x, 42) - (1 << 64 if xxhash.xxh64_intdigest(x, 42) >> 63 else 0)) for x in lines], "line string, line_id long")
+    want = {frozenset((a, b)) for i, a in enumerate(lines) for b in lines[:i] if line_dedup.edit_distance(a, b, 3) <= 3}
+    name = {r.line_id: r.line for r in table.collect()}
+    assert {frozenset((name[a], name[b])) for a, b in rows_of(line_dedup.line_links(table))} == want and len(want) > 350
+
+    crowded = line_dedup._meetings(line_dedup._signatures(table, line_dedup.EDITS), line_dedup.CROWD).where("b is null")
+    size = lambda signatures: sum(n * n for _, n in rows_of(signatures.groupBy("signature").count()))
+    assert 0 < 4 * size(line_dedup._divided(crowded, table)) < size(crowded)
+
+
 def test_duplicate_lines_are_cut_after_the_first(spark, odd_docs):
     long = "a line that is long enough to be compared"
     docs = spark.createDataFrame([(1, f"{long}\nshort"), (2, f"{long}!\n\nshort\nother"), (3, None), (4, "")], "doc_id long, text string")
